@@ -89,31 +89,32 @@ def running_record_counts(
     entity: str | Sequence[str],
     period: str,
     value: str,
+    keys: Sequence[str] = (),
     records: str = "records",
     distinct: str = "distinct_values",
 ) -> DataFrame:
-    """Per entity and period: rows and distinct non-null values up to and including the period.
+    """Per entity, period and ``keys``: rows and distinct non-null values of the entity up to and
+    including the period.
 
-    Distinct values are counted exactly without collecting them: a value is
-    counted once, at the first period it appears for the entity, and the
-    counts of first appearances are summed over a running frame.
+    Distinct values are counted exactly without collecting them: each value
+    is marked once, at its first row for the entity, and the rows and marks
+    are summed over a running RANGE frame, so rows of one period count
+    together. No join is needed, and every step is partitioned by the entity.
     """
     ent = _cols(entity)
-    firsts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*ent, value)
-        .agg(F.min(period).alias(period))
-        .groupBy(*ent, period)
-        .agg(F.count(F.lit(1)).alias("_new_values"))
+    first = Window.partitionBy(*ent, value).orderBy(period)
+    is_first = F.col(value).isNotNull() & (F.row_number().over(first) == F.lit(1))
+    marked = df.withColumn("_first", is_first.cast("int"))
+    per = marked.groupBy(*ent, period, *keys).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("_first").alias("_new")
     )
-    per = df.groupBy(*ent, period).agg(F.count(F.lit(1)).alias("_rows"))
-    per = per.join(firsts, on=[*ent, period], how="left")
-    w = Window.partitionBy(*ent).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = Window.partitionBy(*ent).orderBy(period).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return per.select(
         *ent,
         period,
-        F.sum("_rows").over(w).cast("long").alias(records),
-        F.coalesce(F.sum("_new_values").over(w), F.lit(0)).cast("long").alias(distinct),
+        *keys,
+        F.sum("_rows").over(run).cast("long").alias(records),
+        F.sum("_new").over(run).cast("long").alias(distinct),
     )
 
 

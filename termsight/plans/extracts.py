@@ -28,7 +28,7 @@ from termsight.functions import (
     two_digit_year_bounds,
     week_number,
 )
-from termsight.operators import checked_broadcast, previous_value, restrict_to, running_ratio
+from termsight.operators import previous_value, restrict_to, running_ratio
 from termsight.plans.params import DEFAULT_PARAMS, RunParams
 from termsight.sources.tables import SourceTables
 
@@ -232,7 +232,7 @@ def course_history(src: SourceTables, params: RunParams = DEFAULT_PARAMS, cohort
     offering = src.course_offering.where(
         F.col("start_date").isNotNull() & (F.col("start_date") <= F.lit(params.as_of)) & F.col("section").isNotNull()
     ).select("offer_id", "department", "course_number", "section", "credits")
-    offering = checked_broadcast(offering)
+    offering = src.small_or_plain("course_offering", offering)
     terms = _regular_terms(src, fall_spring_only=True).select("term_id", "term_code", "term_name")
     status = src.student_status.select("student_uid", "term_id", "load_status_id")
     load = src.lookup("glossary").select(F.col("glossary_id").alias("load_status_id"), F.col("display_text").alias("load_text"))
@@ -313,12 +313,15 @@ def attendance_marks(src: SourceTables, params: RunParams = DEFAULT_PARAMS, coho
     )
 
 
-def _marks(src: SourceTables, attendance: DataFrame, cohort: DataFrame) -> DataFrame:
-    offering = checked_broadcast(
-        src.course_offering.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).select(
-            "offer_id", F.col("start_date").alias("_start"), F.col("end_date").alias("_end")
-        )
+def _offering_dates(src: SourceTables) -> DataFrame:
+    dates = src.course_offering.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).select(
+        "offer_id", F.col("start_date").alias("_start"), F.col("end_date").alias("_end")
     )
+    return src.small_or_plain("course_offering", dates)
+
+
+def _marks(src: SourceTables, attendance: DataFrame, cohort: DataFrame) -> DataFrame:
+    offering = _offering_dates(src)
     terms = _regular_terms(src).select("term_id", "term_code")
     rows = (
         attendance.select("student_uid", "offer_id", "term_id", "attendance_date", "comment")
@@ -341,11 +344,7 @@ def attendance_history(src: SourceTables, params: RunParams = DEFAULT_PARAMS, co
     per week.
     """
     cohort = cohort if cohort is not None else cohort_ids(src, params)
-    offering = checked_broadcast(
-        src.course_offering.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).select(
-            "offer_id", F.col("start_date").alias("_start"), F.col("end_date").alias("_end")
-        )
-    )
+    offering = _offering_dates(src)
     terms = _regular_terms(src).select("term_id", "term_code")
     weekly_uid = (
         src.student_attendance.select("student_uid", "offer_id", "term_id", "attendance_date", "comment")

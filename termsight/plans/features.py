@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsight.functions import course_key, is_developmental, is_feature_term, is_online, is_withdrawn, major_changed
-from termsight.operators import checked_broadcast, prior_occurrences, prior_ratio, restrict_to, running_record_counts
+from termsight.operators import prior_ratio, restrict_to, running_record_counts
 from termsight.plans.params import DEFAULT_PARAMS, RunParams
 from termsight.sources.schemas import SNAPSHOT_COLUMNS
 
@@ -57,19 +57,68 @@ def _in_feature_terms(df: DataFrame, params: RunParams) -> DataFrame:
     return df.where(is_feature_term("term_code", params.feature_first_year))
 
 
+def course_attempts(rows: DataFrame) -> DataFrame:
+    """Per student, term and course: the rows ``n``, the strictly earlier attempts ``k``, and the
+    course-load sums of those rows, over every term of the history.
+
+    Rows are first reduced per (student, term, course), which spreads even a
+    very active student over many tasks, and the reduced rows are then
+    hash-partitioned by student once. Every later window and aggregate of the
+    course features is keyed by student, so none of them shuffles again.
+    """
+    per_course = rows.groupBy("student_id", "term_code", "course").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("is_withdrawn").alias("w"),
+        F.sum("credits").alias("credits"),
+        F.max("is_full_time").alias("full"),
+        F.max("age").alias("age"),
+        F.sum("is_dev").alias("dev"),
+        F.sum("is_online").alias("online"),
+    ).repartition("student_id")
+    # Window partitions group null courses together, so a null course matches the student's other null courses.
+    earlier = Window.partitionBy("student_id", "course").orderBy("term_code").rowsBetween(Window.unboundedPreceding, -1)
+    return per_course.withColumn("k", F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("long"))
+
+
+def course_features(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per student and feature term: the course load, repeat rates and prior drop rate in one pass.
+
+    * credits_attempted, is_full_time, age, developmental_courses, online_courses: the term's load.
+    * repeat_rate = Σk / Σmax(k, 1) over the term's rows, k being earlier attempts of the same course.
+    * plain_repeat_share: share of the term's rows with at least one earlier attempt.
+    * prior_drop_rate: withdrawn share of all rows of strictly earlier terms (pre-2017 terms
+      included); null for a student's first term.
+    """
+    attempts = course_attempts(rows)
+    per_term = attempts.groupBy("student_id", "term_code").agg(
+        F.sum("n").alias("_n"),
+        F.sum("w").alias("_w"),
+        F.coalesce(F.sum("credits"), F.lit(0.0)).alias("credits_attempted"),
+        F.max("full").cast("int").alias("is_full_time"),
+        F.max("age").cast("int").alias("age"),
+        F.sum("dev").cast("long").alias("developmental_courses"),
+        F.sum("online").cast("long").alias("online_courses"),
+        (F.sum(F.col("n") * F.col("k")) / F.sum(F.col("n") * F.greatest(F.col("k"), F.lit(1)))).alias("repeat_rate"),
+        (F.sum(F.when(F.col("k") >= 1, F.col("n")).otherwise(F.lit(0))) / F.sum("n")).alias("plain_repeat_share"),
+    )
+    rated = prior_ratio(per_term, "student_id", "term_code", "_w", "_n", "prior_drop_rate")
+    return _in_feature_terms(rated, params).drop("_n", "_w")
+
+
+TERM_LOAD_COLUMNS = (
+    "student_id",
+    "term_code",
+    "credits_attempted",
+    "is_full_time",
+    "age",
+    "developmental_courses",
+    "online_courses",
+)
+
+
 def term_load(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """Per student and feature term: credits, full-time flag, age and developmental and online course counts."""
-    return (
-        _in_feature_terms(rows, params)
-        .groupBy("student_id", "term_code")
-        .agg(
-            F.coalesce(F.sum("credits"), F.lit(0.0)).alias("credits_attempted"),
-            F.max("is_full_time").cast("int").alias("is_full_time"),
-            F.max("age").cast("int").alias("age"),
-            F.sum("is_dev").cast("long").alias("developmental_courses"),
-            F.sum("is_online").cast("long").alias("online_courses"),
-        )
-    )
+    return course_features(rows, params).select(*TERM_LOAD_COLUMNS)
 
 
 def prior_drop_rate(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
@@ -78,28 +127,30 @@ def prior_drop_rate(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> Data
     Rows are pooled over the whole history, including terms before the first
     feature year. A student's first term has no earlier row and no output.
     """
-    per_term = rows.groupBy("student_id", "term_code").agg(
-        F.sum("is_withdrawn").alias("w"), F.count(F.lit(1)).alias("n")
-    )
-    rated = prior_ratio(per_term, "student_id", "term_code", "w", "n", "prior_drop_rate")
-    return _in_feature_terms(rated, params).where(F.col("prior_drop_rate").isNotNull()).select(
-        "student_id", "term_code", "prior_drop_rate"
+    return (
+        course_features(rows, params)
+        .where(F.col("prior_drop_rate").isNotNull())
+        .select("student_id", "term_code", "prior_drop_rate")
     )
 
 
-def course_attempts(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
-    """Per student, course and feature term: current rows ``n`` and strictly earlier attempts ``k``."""
-    attempts = prior_occurrences(rows, "student_id", "course", "term_code", count="n", prior="k")
-    return _in_feature_terms(attempts, params)
+def repeat_rate(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """Share of current courses repeating earlier attempts, each earlier attempt counted: Σk / Σmax(k, 1)."""
+    return course_features(rows, params).select("student_id", "term_code", "repeat_rate")
+
+
+def plain_repeat_share(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """Plain share of current course rows taken at least once before."""
+    return course_features(rows, params).select("student_id", "term_code", "plain_repeat_share")
 
 
 def prior_attempts(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """Per current course row of a feature term: earlier rows of the same student and course.
 
-    One output row per input row: each (student, course, term) count is
+    One output row per input row: each (student, term, course) count is
     expanded back to its ``n`` rows.
     """
-    attempts = course_attempts(rows, params)
+    attempts = _in_feature_terms(course_attempts(rows), params)
     return attempts.select(
         "student_id",
         "term_code",
@@ -109,22 +160,6 @@ def prior_attempts(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataF
     ).drop("_row")
 
 
-def repeat_rate(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
-    """Share of current courses repeating earlier attempts, each earlier attempt counted: Σk / Σmax(k, 1)."""
-    attempts = course_attempts(rows, params)
-    return attempts.groupBy("student_id", "term_code").agg(
-        (F.sum(F.col("n") * F.col("k")) / F.sum(F.col("n") * F.greatest(F.col("k"), F.lit(1)))).alias("repeat_rate")
-    )
-
-
-def plain_repeat_share(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
-    """Plain share of current course rows taken at least once before."""
-    attempts = course_attempts(rows, params)
-    return attempts.groupBy("student_id", "term_code").agg(
-        (F.sum(F.when(F.col("k") >= 1, F.col("n")).otherwise(F.lit(0))) / F.sum("n")).alias("plain_repeat_share")
-    )
-
-
 # ---------------------------------------------------------------------------
 # Major features
 # ---------------------------------------------------------------------------
@@ -135,16 +170,23 @@ def major_term_features(major_history: DataFrame, terms: DataFrame) -> DataFrame
 
     ``major_records`` counts rows, so it grows every term even without a
     change; ``distinct_majors`` compares names exactly. A term with two
-    majors can give two rows that differ only in the change flag.
+    majors can give two rows that differ only in the change flag. All steps
+    are keyed by student, after one hash partitioning by student.
     """
+    flagged = major_history.repartition("student_id").withColumn(
+        "major_changed", major_changed("major", "last_major")
+    )
     counts = running_record_counts(
-        major_history, "student_id", "term_code", "major", records="major_records", distinct="distinct_majors"
+        flagged,
+        "student_id",
+        "term_code",
+        "major",
+        keys=["major_changed"],
+        records="major_records",
+        distinct="distinct_majors",
     )
-    current = restrict_to(major_history, checked_broadcast(terms.select("term_code")), "term_code")
-    flags = current.select(
-        "student_id", "term_code", major_changed("major", "last_major").alias("major_changed")
-    ).distinct()
-    return flags.join(counts, ["student_id", "term_code"]).select(
+    # Feature terms are distinct calendar codes, so they are bounded by the (fixed) calendar.
+    return restrict_to(counts, F.broadcast(terms.select("term_code")), "term_code").select(
         "student_id", "term_code", "major_changed", "major_records", "distinct_majors"
     )
 
@@ -175,11 +217,13 @@ def demographics_unknown(cohort: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureParts:
-    """The feature groups that the week-N table joins, each keyed by student and term."""
+    """The feature groups that the week-N table joins, each keyed by student and term.
 
-    term_load: DataFrame
-    repeat_rate: DataFrame
-    prior_drop_rate: DataFrame
+    ``courses`` holds the course load, the repeat rates and the prior drop
+    rate (null for a first term) of every student-term with courses.
+    """
+
+    courses: DataFrame
     major_term_features: DataFrame
     gpa_history: DataFrame
     absence_at_week: DataFrame
@@ -192,9 +236,7 @@ def feature_parts(extracts: dict[str, DataFrame], params: RunParams = DEFAULT_PA
     rows = course_rows(extracts["course_history"])
     terms = feature_terms(extracts["course_history"], params)
     return FeatureParts(
-        term_load=term_load(rows, params),
-        repeat_rate=repeat_rate(rows, params),
-        prior_drop_rate=prior_drop_rate(rows, params),
+        courses=course_features(rows, params),
         major_term_features=major_term_features(extracts["major_history"], terms),
         gpa_history=extracts["gpa_history"].select("student_id", "term_code", "last_cum_gpa"),
         absence_at_week=absence_at_week(extracts["attendance_history"], params.week),
@@ -214,42 +256,40 @@ def feature_table(parts: FeatureParts, keep_all: bool = False) -> DataFrame:
     """
     how = "left" if keep_all else "inner"
     keys = ["student_id", "term_code"]
-    joined = parts.term_load
-    for part in (
-        parts.repeat_rate,
-        parts.prior_drop_rate,
-        parts.major_term_features,
-        parts.gpa_history,
-        parts.absence_at_week,
-        parts.withdrawal_labels,
-    ):
+    courses = parts.courses.drop("plain_repeat_share")
+    joined = courses if keep_all else courses.where(F.col("prior_drop_rate").isNotNull())
+    for part in (parts.major_term_features, parts.gpa_history, parts.absence_at_week, parts.withdrawal_labels):
         joined = joined.join(part, keys, how)
     joined = joined.join(parts.demographics, "student_id", how)
     return joined.select(*SNAPSHOT_COLUMNS).distinct()
 
 
 def feature_join_losses(parts: FeatureParts, terms: DataFrame) -> DataFrame:
-    """Per feature term, distinct students surviving each successive inner join of the feature table."""
+    """Per feature term, distinct students surviving each successive inner join of the feature table.
+
+    Each part is reduced to its distinct (student, term) keys and flagged;
+    one outer-join chain then counts survivors per step in one aggregate.
+    """
     keys = ["student_id", "term_code"]
     steps = [
-        ("with_prior", parts.prior_drop_rate),
+        ("with_prior", parts.courses.where(F.col("prior_drop_rate").isNotNull())),
         ("with_major", parts.major_term_features),
         ("with_gpa", parts.gpa_history),
         ("with_absence", parts.absence_at_week),
         ("with_label", parts.withdrawal_labels),
     ]
-    current = parts.term_load.select(*keys).distinct()
-    flagged = current.withColumn("with_courses", F.lit(1))
-    survivors = current
+    flagged = parts.courses.select(*keys).distinct()
     for name, part in steps:
-        survivors = restrict_to(survivors, part.select(*keys).distinct(), keys)
-        flagged = flagged.join(survivors.withColumn(name, F.lit(1)), keys, "left")
-    counts = flagged.groupBy("term_code").agg(
-        *[F.count(F.col(c)).alias(c) for c in ["with_courses", *[n for n, _ in steps]]]
-    )
+        flagged = flagged.join(part.select(*keys).distinct().withColumn(name, F.lit(True)), keys, "left")
+    survive = F.lit(True)
+    counts = []
+    for name, _ in steps:
+        survive = survive & F.coalesce(F.col(name), F.lit(False))
+        counts.append(F.count_if(survive).alias(name))
+    per_term = flagged.groupBy("term_code").agg(F.count(F.lit(1)).alias("with_courses"), *counts)
+    names = ["with_courses", *[n for n, _ in steps]]
     return (
-        checked_broadcast(terms.select("term_code"))
-        .join(counts, "term_code", "left")
-        .select("term_code", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                               for c in ["with_courses", *[n for n, _ in steps]]])
+        F.broadcast(terms.select("term_code"))
+        .join(per_term, "term_code", "left")
+        .select("term_code", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in names])
     )

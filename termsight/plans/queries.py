@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsight.plans import extracts as X
 from termsight.plans import features as FT
+from termsight.plans import metrics as MT
+from termsight.plans import model_prep as MP
+from termsight.plans import profile as PR
+from termsight.plans import snapshots as SN
 from termsight.plans.params import DEFAULT_PARAMS, RunParams
+from termsight.session import materialize, run_folder
+from termsight.sources.files import read_csv, write_csv
+from termsight.sources.ingest import ingest_source_tables as _ingest
+from termsight.sources.schemas import COURSE_HISTORY_SCHEMA
 from termsight.sources.tables import SourceTables, read_sources
 
 
@@ -23,8 +31,12 @@ def load(spark: SparkSession, root: str) -> SourceTables:
 
 
 def extract_frames(src: SourceTables, params: RunParams = DEFAULT_PARAMS) -> dict[str, DataFrame]:
-    """The six extracts as lazy DataFrames sharing one cohort."""
-    cohort = X.student_cohort(src, params)
+    """The six extracts as lazy DataFrames sharing one cohort.
+
+    The cohort is materialized once in the shared folder, since it restricts
+    four of the other extracts.
+    """
+    cohort = materialize(X.student_cohort(src, params))
     ids = cohort.select("student_id").distinct()
     return {
         "withdrawal_labels": X.withdrawal_labels(src, params),
@@ -159,3 +171,141 @@ def feature_join_losses(spark: SparkSession, root: str) -> DataFrame:
 def feature_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The week-3 feature table computed in one plan from the raw tables."""
     return feature_snapshot_frame(load(spark, root))
+
+
+# --- written tables: ingest, extracts, snapshots -----------------------------
+
+
+
+def ingest_source_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the eleven raw tables into a new warehouse folder under the shared folder."""
+    return _ingest(spark, root, run_folder(spark, "warehouse"))
+
+
+def extract_all(spark: SparkSession, root: str) -> DataFrame:
+    """Write the six extracts for the default ``as_of`` into a new folder under the shared folder."""
+    return SN.run_extracts(load(spark, root), run_folder(spark, "extracts"))
+
+
+def weekly_feature_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Extract, then write the week-3 snapshot into a new store, and return its rows."""
+    extracts_root = run_folder(spark, "extracts")
+    SN.run_extracts(load(spark, root), extracts_root)
+    return SN.write_weekly_snapshot(spark, extracts_root, run_folder(spark, "snapshots"), DEFAULT_PARAMS.week)
+
+
+def feature_snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Extract, then write the snapshots of weeks 1 to 16 in one job, and return the store's rows."""
+    extracts_root = run_folder(spark, "extracts")
+    SN.run_extracts(load(spark, root), extracts_root)
+    return SN.backfill_snapshots(spark, extracts_root, run_folder(spark, "snapshots"), range(1, 17))
+
+
+def extract_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write course_history as CSV with a header and read it back with its declared schema."""
+    path = run_folder(spark, "csv") + "/course_history"
+    write_csv(X.course_history(load(spark, root)), path)
+    return read_csv(spark, path, COURSE_HISTORY_SCHEMA)
+
+
+# --- profiling of the week-3 snapshot ------------------------------------------
+
+
+def _snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return feature_snapshot_frame(load(spark, root))
+
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return PR.null_counts(_snapshot(spark, root))
+
+
+def snapshot_overview(spark: SparkSession, root: str) -> DataFrame:
+    return PR.snapshot_overview(_snapshot(spark, root))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return PR.column_profile(_snapshot(spark, root))
+
+
+def numeric_histograms(spark: SparkSession, root: str) -> DataFrame:
+    return PR.numeric_histograms(_snapshot(spark, root))
+
+
+def top_values(spark: SparkSession, root: str) -> DataFrame:
+    return PR.top_values(_snapshot(spark, root))
+
+
+def correlations(spark: SparkSession, root: str) -> DataFrame:
+    return PR.correlations(_snapshot(spark, root))
+
+
+def snapshot_preview(spark: SparkSession, root: str) -> DataFrame:
+    return PR.snapshot_preview(_snapshot(spark, root))
+
+
+def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return PR.approx_quantiles(_snapshot(spark, root))
+
+
+def snapshot_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return PR.duplicate_keys(_snapshot(spark, root))
+
+
+# --- model preparation -------------------------------------------------------------
+
+
+def demographic_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    return MP.vocabulary(_snapshot(spark, root))
+
+
+def train_only_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    snap = _snapshot(spark, root)
+    return MP.vocabulary(MP.with_split(snap).where("split = 'train'"))
+
+
+def model_matrix(spark: SparkSession, root: str) -> DataFrame:
+    snap = _snapshot(spark, root)
+    return MP.model_matrix(snap, MP.vocabulary(snap))
+
+
+def temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    return MP.temporal_split(model_matrix(spark, root))
+
+
+def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    return MP.class_balance(temporal_split(spark, root))
+
+
+def class_weight(spark: SparkSession, root: str) -> DataFrame:
+    return MP.class_weight(temporal_split(spark, root))
+
+
+def gpa_imputation(spark: SparkSession, root: str) -> DataFrame:
+    return MP.gpa_imputation(_snapshot(spark, root))
+
+
+# --- metrics of the absence-rate score on the validation term ------------------
+
+
+def _scored(spark: SparkSession, root: str) -> DataFrame:
+    return MT.scored_by_absence(_snapshot(spark, root))
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return MT.confusion_matrix(_scored(spark, root))
+
+
+def binary_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return MT.binary_metrics(_scored(spark, root))
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    return MT.roc_auc(_scored(spark, root))
+
+
+def hard_label_auc(spark: SparkSession, root: str) -> DataFrame:
+    return MT.hard_label_auc(_scored(spark, root))
+
+
+def binned_roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    return MT.binned_roc_auc(_scored(spark, root))

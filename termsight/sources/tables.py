@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termsight.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
+# The most rows a table may hold to be broadcast to every task.
+MAX_BROADCAST_ROWS = 100_000
+
 
 class SchemaMismatchError(TypeError):
     """A stored column cannot be read as its declared type."""
@@ -39,8 +41,9 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         if field.name not in by_name:
             problems.append(f"{field.name}: missing")
         elif not _readable_as(by_name[field.name], field.dataType):
-            problems.append(f"{field.name}: stored {by_name[field.name].simpleString()}, "
-                            f"declared {field.dataType.simpleString()}")
+            problems.append(
+                f"{field.name}: stored {by_name[field.name].simpleString()}, declared {field.dataType.simpleString()}"
+            )
     if problems:
         raise SchemaMismatchError(f"table {name}: " + "; ".join(problems))
 
@@ -62,46 +65,60 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return spark.read.schema(declared).parquet(path)
 
 
-@dataclass
 class SourceTables:
     """The eleven raw tables as lazy DataFrames.
 
-    ``lookup(name)`` returns a fixed lookup table (calendar, glossary, majors)
-    marked for broadcast once its size has been checked; the check runs once
-    per table and instance.
+    Tables are read (and their schemas checked) on first use, so a job only
+    touches the tables it needs. ``lookup(name)`` returns a table marked for
+    broadcast once its size is proven small; ``is_small(name)`` runs that
+    check, once per table.
     """
 
-    term_calendar: DataFrame
-    student: DataFrame
-    student_demographics: DataFrame
-    glossary: DataFrame
-    course_offering: DataFrame
-    enrollment: DataFrame
-    student_status: DataFrame
-    student_program: DataFrame
-    major_minor: DataFrame
-    student_attendance: DataFrame
-    cumulative_gpa: DataFrame
-    _checked: dict = field(default_factory=dict, repr=False, compare=False)
+    def __init__(self, spark: SparkSession, root: str | None = None, frames: dict[str, DataFrame] | None = None):
+        self.spark = spark
+        self.root = root
+        self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._small: dict[str, bool] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self.root is None:
+                raise KeyError(f"no table {name}")
+            self._frames[name] = read_table(self.spark, self.root, name)
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in SOURCE_SCHEMAS:
+            return self.table(name)
+        raise AttributeError(name)
+
+    def is_small(self, name: str, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+        """True when the table is proven to hold at most ``max_rows`` rows (reads at most max_rows + 1)."""
+        if name not in self._small:
+            self._small[name] = self.table(name).limit(max_rows + 1).count() <= max_rows
+        return self._small[name]
 
     def lookup(self, name: str) -> DataFrame:
-        if name not in self._checked:
-            from termsight.operators.joins import checked_broadcast
+        """The table with a broadcast hint when it is proven small, else as it is."""
+        df = self.table(name)
+        return F.broadcast(df) if self.is_small(name) else df
 
-            self._checked[name] = checked_broadcast(getattr(self, name))
-        return self._checked[name]
+    def small_or_plain(self, name: str, derived: DataFrame) -> DataFrame:
+        """``derived``, a filter or projection of table ``name``, hinted for broadcast when the table is small."""
+        return F.broadcast(derived) if self.is_small(name) else derived
 
     def replace(self, **tables: DataFrame) -> "SourceTables":
-        values = {name: getattr(self, name) for name in SOURCE_TABLES}
-        values.update(tables)
-        return SourceTables(**values)
+        frames = {name: self.table(name) for name in SOURCE_TABLES if name not in tables}
+        frames.update(tables)
+        return SourceTables(self.spark, None, frames)
 
 
 def read_sources(spark: SparkSession, root: str) -> SourceTables:
-    """Read all eleven raw tables from a folder of ``<table>.parquet`` files."""
-    return SourceTables(**{name: read_table(spark, root, name) for name in SOURCE_TABLES})
+    """The raw tables under a folder of ``<table>.parquet`` files, read lazily."""
+    return SourceTables(spark, root)
 
 
 def sources_from_frames(frames: dict[str, DataFrame]) -> SourceTables:
     """Wrap already-loaded DataFrames (a JDBC read, a test fixture) as sources."""
-    return SourceTables(**{name: frames[name] for name in SOURCE_TABLES})
+    spark = next(iter(frames.values())).sparkSession
+    return SourceTables(spark, None, {name: frames[name] for name in SOURCE_TABLES})

@@ -87,8 +87,8 @@ def weekly_feature_tables(extracts: dict[str, DataFrame], weeks: Iterable[int],
         .select("student_id", "term_code", F.col("week_number").alias(WEEK_COLUMN), "absence_rate")
     )
     keys = ["student_id", "term_code"]
-    joined = parts.term_load
-    for part in (parts.repeat_rate, parts.prior_drop_rate, parts.major_term_features, parts.gpa_history):
+    joined = parts.courses.drop("plain_repeat_share").where(F.col("prior_drop_rate").isNotNull())
+    for part in (parts.major_term_features, parts.gpa_history):
         joined = joined.join(part, keys)
     joined = joined.join(absence, keys).join(parts.withdrawal_labels, keys).join(parts.demographics, "student_id")
     return joined.select(WEEK_COLUMN, *SNAPSHOT_COLUMNS).distinct()

@@ -235,13 +235,17 @@ _FEATURE_CTES = (
 )
 
 
-def _feature_table(join: str) -> str:
+def _feature_table(join: str, weeks: str = "= 3", week_column: bool = False) -> str:
     on = "ON {t}.student_id = tl.student_id AND {t}.term_code = tl.term_code"
     parts = ["rr", "pdr", "mf", "gpa"]
-    body = f"SELECT DISTINCT {SNAPSHOT_COLUMNS_SQL}\nFROM tl\n"
+    lead = "aw.week_number, " if week_column else ""
+    body = f"SELECT DISTINCT {lead}{SNAPSHOT_COLUMNS_SQL}\nFROM tl\n"
     for t in parts:
         body += f"{join} JOIN {t} {on.format(t=t)}\n"
-    body += f"{join} JOIN (SELECT student_id, term_code, absence_rate FROM ah WHERE week_number = 3) aw {on.format(t='aw')}\n"
+    body += (
+        f"{join} JOIN (SELECT student_id, term_code, week_number, absence_rate FROM ah WHERE week_number {weeks}) aw "
+        f"{on.format(t='aw')}\n"
+    )
     body += f"{join} JOIN labels {on.format(t='labels')}\n"
     body += f"{join} JOIN demo ON demo.student_id = tl.student_id\n"
     return body
@@ -364,6 +368,299 @@ SELECT ft.term_code,
        (SELECT count(*) FROM s5 WHERE s5.term_code = ft.term_code) AS with_label
 FROM ft"""
 
+FEATURE_SNAPSHOT_BACKFILL_SQL = _with(*_FEATURE_CTES) + _feature_table("INNER", "BETWEEN 1 AND 16", week_column=True)
+
+_SNAPSHOT_PREFIX = _with(*_FEATURE_CTES, FEATURE_SNAPSHOT_CTE)
+
+# Profiling ------------------------------------------------------------------------
+
+_SNAPSHOT_COLUMNS = (
+    "student_id", "credits_attempted", "is_full_time", "age", "developmental_courses", "online_courses",
+    "repeat_rate", "prior_drop_rate", "term_code", "major_changed", "major_records", "distinct_majors",
+    "last_cum_gpa", "absence_rate", "ethnicity", "gender", "is_hispanic", "target",
+)
+_DOUBLE_COLUMNS = {"credits_attempted", "repeat_rate", "prior_drop_rate", "last_cum_gpa", "absence_rate"}
+_PROFILE_COLUMNS = (
+    "student_id", "credits_attempted", "is_full_time", "age", "developmental_courses", "online_courses",
+    "repeat_rate", "prior_drop_rate", "major_changed", "major_records", "distinct_majors", "last_cum_gpa",
+    "absence_rate", "target",
+)
+_DISCRETE_COLUMNS = (
+    "term_code", "ethnicity", "gender", "is_hispanic", "is_full_time", "age", "developmental_courses",
+    "online_courses", "major_changed", "major_records", "distinct_majors", "target",
+)
+_TEXT_COLUMNS = {"term_code", "ethnicity", "gender", "is_hispanic"}
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in _DOUBLE_COLUMNS else f"({c} IS NULL)"
+
+
+NULL_COUNTS_SQL = _SNAPSHOT_PREFIX + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, CAST(count_if({_missing_sql(c)}) AS BIGINT) AS null_count "
+    f"FROM snapshot"
+    for i, c in enumerate(_SNAPSHOT_COLUMNS)
+)
+
+SNAPSHOT_OVERVIEW_SQL = _SNAPSHOT_PREFIX + f"""
+SELECT CAST(count(*) AS BIGINT) AS row_count, 18 AS column_count,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM snapshot)) AS BIGINT) AS duplicate_rows,
+       CAST({" + ".join(f"count_if({_missing_sql(c)})" for c in _SNAPSHOT_COLUMNS)} AS BIGINT) AS missing_cells,
+       (SELECT count(*) FROM (SELECT DISTINCT student_id, term_code FROM snapshot)) AS student_terms
+FROM snapshot"""
+
+_LONG_VALUES = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i} AS o, CAST({c} AS DOUBLE) AS v FROM snapshot" for i, c in enumerate(_PROFILE_COLUMNS)
+)
+_LONG_CTE = f""",
+long_all AS ({_LONG_VALUES}),
+long AS (SELECT * FROM long_all WHERE v IS NOT NULL AND NOT isnan(v))
+"""
+
+COLUMN_PROFILE_SQL = _SNAPSHOT_PREFIX + _LONG_CTE + """
+SELECT column_name, CAST(count(v) AS BIGINT) AS value_count, CAST(count(DISTINCT v) AS BIGINT) AS distinct_count,
+       CAST(count_if(v = 0) AS BIGINT) AS zero_count, min(v) AS min_value, max(v) AS max_value, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std,
+       quantile_cont(v, 0.05) AS p05, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,
+       quantile_cont(v, 0.75) AS p75, quantile_cont(v, 0.95) AS p95,
+       CASE WHEN count(v) >= 3 AND var_pop(v) > 0 THEN skewness(v) END AS skewness,
+       CASE WHEN count(v) >= 4 AND var_pop(v) > 0 THEN kurtosis(v) END AS kurtosis
+FROM long GROUP BY column_name, o ORDER BY o"""
+
+NUMERIC_HISTOGRAMS_SQL = _SNAPSHOT_PREFIX + _LONG_CTE + """,
+bounds AS (SELECT column_name, min(v) AS lo, max(v) AS hi FROM long GROUP BY column_name),
+grid AS (
+    SELECT b.column_name, b.lo, b.hi, g.bin
+    FROM bounds b, (SELECT CAST(generate_series AS INTEGER) AS bin FROM generate_series(1, 50)) g
+    WHERE b.hi > b.lo OR g.bin = 1
+),
+binned AS (
+    SELECT l.column_name,
+           CAST(CASE WHEN b.hi = b.lo THEN 1 WHEN l.v >= b.hi THEN 50
+                     ELSE floor((l.v - b.lo) / (b.hi - b.lo) * 50) + 1 END AS INTEGER) AS bin
+    FROM long l JOIN bounds b ON b.column_name = l.column_name
+)
+SELECT g.column_name, g.bin,
+       CASE WHEN g.hi = g.lo THEN g.lo ELSE g.lo + (g.hi - g.lo) * (g.bin - 1) / 50 END AS bin_low,
+       CASE WHEN g.hi = g.lo THEN g.hi ELSE g.lo + (g.hi - g.lo) * g.bin / 50 END AS bin_high,
+       CAST((SELECT count(*) FROM binned x WHERE x.column_name = g.column_name AND x.bin = g.bin) AS BIGINT)
+           AS row_count
+FROM grid g"""
+
+_TOP_LONG = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value_text, "
+    f"{'NULL' if c in _TEXT_COLUMNS else f'CAST({c} AS DOUBLE)'} AS num FROM snapshot WHERE {c} IS NOT NULL"
+    for c in _DISCRETE_COLUMNS
+)
+
+TOP_VALUES_SQL = _SNAPSHOT_PREFIX + f""",
+tv AS ({_TOP_LONG}),
+counted AS (SELECT column_name, value_text, num, count(*) AS row_count FROM tv GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, num ASC NULLS FIRST,
+                                 value_text ASC) AS rank_no
+    FROM counted
+)
+SELECT column_name, CAST(rank_no AS INTEGER) AS rank_no, value_text, CAST(row_count AS BIGINT) AS row_count
+FROM ranked WHERE rank_no <= 10"""
+
+_CORR_COLUMNS = _PROFILE_COLUMNS[1:]
+_CORR_PAIRS = [(a, b) for i, a in enumerate(_CORR_COLUMNS) for b in _CORR_COLUMNS[i + 1:]]
+_PAIR_ROWS = "\nUNION ALL\n".join(
+    f"SELECT {p} AS pair, '{a}' AS column_a, '{b}' AS column_b, CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y "
+    f"FROM snapshot"
+    for p, (a, b) in enumerate(_CORR_PAIRS)
+)
+
+CORRELATIONS_SQL = _SNAPSHOT_PREFIX + f""",
+pr_all AS ({_PAIR_ROWS}),
+pr AS (SELECT * FROM pr_all WHERE x IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL AND NOT isnan(y)),
+ranked AS (
+    SELECT pair, column_a, column_b,
+           rank() OVER (PARTITION BY pair ORDER BY x) + (count(*) OVER (PARTITION BY pair, x) - 1) / 2.0 AS rx,
+           rank() OVER (PARTITION BY pair ORDER BY y) + (count(*) OVER (PARTITION BY pair, y) - 1) / 2.0 AS ry
+    FROM pr
+),
+grid AS (SELECT DISTINCT pair, column_a, column_b FROM pr_all),
+pearson AS (
+    SELECT pair, CASE WHEN count(*) >= 2 AND stddev_pop(x) > 0 AND stddev_pop(y) > 0 THEN corr(x, y) END AS c
+    FROM pr GROUP BY pair
+),
+spearman AS (
+    SELECT pair, CASE WHEN count(*) >= 2 AND stddev_pop(rx) > 0 AND stddev_pop(ry) > 0 THEN corr(rx, ry) END AS c
+    FROM ranked GROUP BY pair
+)
+SELECT 'pearson' AS method, g.column_a, g.column_b, p.c AS correlation
+FROM grid g LEFT JOIN pearson p ON p.pair = g.pair
+UNION ALL
+SELECT 'spearman' AS method, g.column_a, g.column_b, s.c AS correlation
+FROM grid g LEFT JOIN spearman s ON s.pair = g.pair"""
+
+SNAPSHOT_PREVIEW_SQL = _SNAPSHOT_PREFIX + f"""
+SELECT * FROM snapshot
+ORDER BY {", ".join(f"{c} ASC NULLS FIRST" for c in ("student_id", "term_code", *[c for c in _SNAPSHOT_COLUMNS if c not in ("student_id", "term_code")]))}
+LIMIT 5"""
+
+_OTHER_COLUMNS = [c for c in _SNAPSHOT_COLUMNS if c not in ("student_id", "term_code")]
+
+SNAPSHOT_DUPLICATE_KEYS_SQL = _SNAPSHOT_PREFIX + f"""
+SELECT student_id, term_code, CAST(count(*) AS BIGINT) AS row_count,
+       CAST({" + ".join(f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN 1 ELSE 0 END" for c in _OTHER_COLUMNS)} AS INTEGER) AS differing_columns
+FROM snapshot GROUP BY student_id, term_code HAVING count(*) >= 2"""
+
+# Model preparation ------------------------------------------------------------------
+
+_SPLIT_EXPR = (
+    "CASE WHEN term_code < 'B23C' THEN 'train' WHEN term_code = 'B23C' THEN 'validation' "
+    "WHEN term_code = 'B23Q' THEN 'test' END"
+)
+
+
+def _vocabulary_cte(source: str) -> str:
+    return f""",
+vocab_values AS (
+    SELECT DISTINCT 'ethnicity' AS source_column, ethnicity AS category, 0 AS o FROM {source}
+    UNION ALL SELECT DISTINCT 'gender', gender, 1 FROM {source}
+    UNION ALL SELECT DISTINCT 'is_hispanic', is_hispanic, 2 FROM {source}
+),
+vocab AS (
+    SELECT source_column, category, o,
+           CAST(row_number() OVER (PARTITION BY source_column ORDER BY category) AS INTEGER) AS position
+    FROM vocab_values WHERE category IS NOT NULL
+)
+"""
+
+
+_VOCAB_SELECT = """
+SELECT source_column, category, position, position > 1 AS kept, source_column || '_' || category AS indicator
+FROM vocab ORDER BY o, position"""
+
+DEMOGRAPHIC_VOCABULARY_SQL = _SNAPSHOT_PREFIX + _vocabulary_cte("snapshot") + _VOCAB_SELECT
+
+TRAIN_ONLY_VOCABULARY_SQL = (
+    _SNAPSHOT_PREFIX
+    + f",\ntrain_rows AS (SELECT * FROM snapshot WHERE {_SPLIT_EXPR} = 'train')"
+    + _vocabulary_cte("train_rows")
+    + _VOCAB_SELECT
+)
+
+_FEATURES_LIST = ", ".join(
+    f"coalesce(CAST({c} AS DOUBLE), 'NaN'::DOUBLE)"
+    for c in ("credits_attempted", "is_full_time", "age", "developmental_courses", "online_courses", "repeat_rate",
+              "prior_drop_rate", "major_changed", "major_records", "distinct_majors", "last_cum_gpa", "absence_rate")
+)
+
+MODEL_MATRIX_SQL = _SNAPSHOT_PREFIX + _vocabulary_cte("snapshot") + f""",
+kept AS (SELECT * FROM vocab WHERE position > 1),
+with_ind AS (
+    SELECT {", ".join(f"s.{c}" for c in _SNAPSHOT_COLUMNS)},
+           list(CASE WHEN (CASE k.source_column WHEN 'ethnicity' THEN s.ethnicity WHEN 'gender' THEN s.gender
+                                ELSE s.is_hispanic END) = k.category THEN 1.0 ELSE 0.0 END
+                ORDER BY k.o, k.position) AS inds
+    FROM snapshot s CROSS JOIN kept k
+    GROUP BY {", ".join(f"s.{c}" for c in _SNAPSHOT_COLUMNS)}
+)
+SELECT student_id, term_code, target, list_concat([{_FEATURES_LIST}], inds) AS features FROM with_ind"""
+
+TEMPORAL_SPLIT_SQL = _SNAPSHOT_PREFIX + f"""
+SELECT student_id, term_code, target, {_SPLIT_EXPR} AS split FROM snapshot WHERE {_SPLIT_EXPR} IS NOT NULL"""
+
+_SPLIT_CTE = f""",
+split_rows AS (SELECT *, {_SPLIT_EXPR} AS split FROM snapshot WHERE {_SPLIT_EXPR} IS NOT NULL)
+"""
+
+CLASS_BALANCE_SQL = _SNAPSHOT_PREFIX + _SPLIT_CTE + """
+SELECT split, CAST(count(*) AS BIGINT) AS row_count, CAST(sum(target) AS BIGINT) AS positives,
+       1 - CAST(sum(target) AS DOUBLE) / count(*) AS baseline_accuracy
+FROM split_rows GROUP BY split"""
+
+CLASS_WEIGHT_SQL = _SNAPSHOT_PREFIX + _SPLIT_CTE + """
+SELECT CAST(count_if(target = 0) AS BIGINT) AS negatives, CAST(count_if(target = 1) AS BIGINT) AS positives,
+       CASE WHEN count_if(target = 1) > 0 THEN CAST(count_if(target = 0) AS DOUBLE) / count_if(target = 1) END
+           AS weight
+FROM split_rows WHERE split = 'train'"""
+
+GPA_IMPUTATION_SQL = _SNAPSHOT_PREFIX + _SPLIT_CTE + """
+SELECT student_id, term_code, split, CAST(last_cum_gpa IS NULL AS INTEGER) AS last_cum_gpa_missing,
+       coalesce(last_cum_gpa, (SELECT avg(last_cum_gpa) FROM split_rows WHERE split = 'train')) AS last_cum_gpa_filled
+FROM split_rows"""
+
+# Metrics of the absence-rate score on the validation term ------------------------
+
+_SCORED_CTE = """,
+scored AS (
+    SELECT target AS label, absence_rate AS score, CAST(absence_rate > 0.25 AS INTEGER) AS prediction
+    FROM snapshot WHERE term_code = 'B23C'
+)
+"""
+
+CONFUSION_MATRIX_SQL = _SNAPSHOT_PREFIX + _SCORED_CTE + """,
+grid AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) t(label, predicted)),
+cells AS (
+    SELECT g.label, g.predicted,
+           CAST((SELECT count(*) FROM scored s WHERE s.label = g.label AND s.prediction = g.predicted) AS BIGINT)
+               AS row_count
+    FROM grid g
+)
+SELECT label, predicted, row_count,
+       CASE WHEN sum(row_count) OVER (PARTITION BY label) > 0
+            THEN CAST(row_count AS DOUBLE) / sum(row_count) OVER (PARTITION BY label) END AS share
+FROM cells"""
+
+BINARY_METRICS_SQL = _SNAPSHOT_PREFIX + _SCORED_CTE + """,
+c AS (
+    SELECT count(*) AS n, count_if(label = 1 AND prediction = 1) AS tp, count_if(label = 0 AND prediction = 0) AS tn,
+           count_if(label = 0 AND prediction = 1) AS fp, count_if(label = 1 AND prediction = 0) AS fn
+    FROM scored
+)
+SELECT CAST(n AS BIGINT) AS row_count,
+       CASE WHEN n > 0 THEN CAST(tp + tn AS DOUBLE) / n ELSE 0.0 END AS accuracy,
+       CASE WHEN tp + fp > 0 THEN CAST(tp AS DOUBLE) / (tp + fp) ELSE 0.0 END AS "precision",
+       CASE WHEN tp + fn > 0 THEN CAST(tp AS DOUBLE) / (tp + fn) ELSE 0.0 END AS recall
+FROM c"""
+
+ROC_AUC_SQL = _SNAPSHOT_PREFIX + _SCORED_CTE + """,
+pos AS (SELECT score FROM scored WHERE label = 1 AND score IS NOT NULL AND NOT isnan(score)),
+neg AS (SELECT score FROM scored WHERE label = 0 AND score IS NOT NULL AND NOT isnan(score)),
+pairs AS (
+    SELECT sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) AS wins
+    FROM pos p CROSS JOIN neg n
+)
+SELECT CAST((SELECT count(*) FROM pos) AS BIGINT) AS positives, CAST((SELECT count(*) FROM neg) AS BIGINT) AS negatives,
+       CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0
+            THEN wins / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END AS roc_auc
+FROM pairs"""
+
+HARD_LABEL_AUC_SQL = _SNAPSHOT_PREFIX + _SCORED_CTE + """,
+c AS (
+    SELECT count_if(label = 1 AND prediction = 1) AS tp, count_if(label = 0 AND prediction = 0) AS tn,
+           count_if(label = 1) AS p, count_if(label = 0) AS n
+    FROM scored
+)
+SELECT CASE WHEN p > 0 AND n > 0 THEN (CAST(tp AS DOUBLE) / p + CAST(tn AS DOUBLE) / n) / 2 END AS hard_label_auc
+FROM c"""
+
+# Written tables ---------------------------------------------------------------------
+
+_SOURCE_TABLES = (
+    "term_calendar", "student", "student_demographics", "glossary", "course_offering", "enrollment",
+    "student_status", "student_program", "major_minor", "student_attendance", "cumulative_gpa",
+)
+
+INGEST_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in _SOURCE_TABLES
+)
+
+EXTRACT_ALL_SQL = _with(
+    TERMS_CTE, SIDS_CTE, LABELS_CTE, COURSE_HISTORY_CTE, MAJOR_HISTORY_CTE, MARKS_CTE, ATTENDANCE_CTE, GPA_CTE
+) + """
+SELECT 'withdrawal_labels' AS extract_name, CAST(count(*) AS BIGINT) AS row_count FROM labels
+UNION ALL SELECT 'student_cohort', count(*) FROM sids
+UNION ALL SELECT 'attendance_history', count(*) FROM ah
+UNION ALL SELECT 'major_history', count(*) FROM mh
+UNION ALL SELECT 'course_history', count(*) FROM ch
+UNION ALL SELECT 'gpa_history', count(*) FROM gpa"""
+
 # Every definition, keyed by the job it defines.
 QUERY_SQL: dict[str, str] = {
     "eligible_terms": ELIGIBLE_TERMS_SQL,
@@ -391,4 +688,28 @@ QUERY_SQL: dict[str, str] = {
     "feature_snapshot": FEATURE_SNAPSHOT_SQL,
     "weekly_features_keep_all": WEEKLY_FEATURES_KEEP_ALL_SQL,
     "feature_join_losses": FEATURE_JOIN_LOSSES_SQL,
+    "weekly_feature_snapshot": FEATURE_SNAPSHOT_SQL,
+    "feature_snapshot_backfill": FEATURE_SNAPSHOT_BACKFILL_SQL,
+    "extract_csv_round_trip": COURSE_HISTORY_SQL,
+    "ingest_source_tables": INGEST_SOURCE_TABLES_SQL,
+    "extract_all": EXTRACT_ALL_SQL,
+    "null_counts": NULL_COUNTS_SQL,
+    "snapshot_overview": SNAPSHOT_OVERVIEW_SQL,
+    "column_profile": COLUMN_PROFILE_SQL,
+    "numeric_histograms": NUMERIC_HISTOGRAMS_SQL,
+    "top_values": TOP_VALUES_SQL,
+    "correlations": CORRELATIONS_SQL,
+    "snapshot_preview": SNAPSHOT_PREVIEW_SQL,
+    "snapshot_duplicate_keys": SNAPSHOT_DUPLICATE_KEYS_SQL,
+    "demographic_vocabulary": DEMOGRAPHIC_VOCABULARY_SQL,
+    "train_only_vocabulary": TRAIN_ONLY_VOCABULARY_SQL,
+    "model_matrix": MODEL_MATRIX_SQL,
+    "temporal_split": TEMPORAL_SPLIT_SQL,
+    "class_balance": CLASS_BALANCE_SQL,
+    "class_weight": CLASS_WEIGHT_SQL,
+    "gpa_imputation": GPA_IMPUTATION_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "binary_metrics": BINARY_METRICS_SQL,
+    "roc_auc": ROC_AUC_SQL,
+    "hard_label_auc": HARD_LABEL_AUC_SQL,
 }

@@ -26,7 +26,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits) + 0.0
+        return float(f"{v:.{digits}g}") + 0.0
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         return ts.date().isoformat() if ts == ts.normalize() else ts.isoformat()
@@ -43,20 +43,21 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of(pdf: pd.DataFrame, digits: int = 9) -> Counter:
+def rows_of(pdf: pd.DataFrame, digits: int = 10) -> Counter:
     out = Counter()
     for rec in pdf.astype(object).where(pdf.notna(), None).itertuples(index=False, name=None):
         out[tuple(_norm(v, digits) for v in rec)] += 1
     return out
 
 
-def diff_rows(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, digits: int = 9) -> tuple[Counter, Counter]:
+def diff_rows(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, digits: int = 10) -> tuple[Counter, Counter]:
     """Rows only in the Spark result, and rows only in the DuckDB result."""
     a, b = rows_of(spark_pdf, digits), rows_of(duck_pdf, digits)
     return a - b, b - a
 
 
-def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 9) -> None:
+def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 10) -> None:
+    """Assert equal multisets of rows; doubles are compared to ``digits`` significant digits."""
     left = spark_df.toPandas()
     right = con.sql(sql).df()
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))

@@ -71,11 +71,11 @@ def term_code_parts(src: SourceTables) -> DataFrame:
     )
 
 
-def _eligible_term_ids(src: SourceTables, params: RunParams) -> DataFrame:
+def eligible_term_ids(src: SourceTables, params: RunParams) -> DataFrame:
     return F.broadcast(eligible_terms(src, params).select("term_id", "term_code"))
 
 
-def _regular_terms(src: SourceTables, fall_spring_only: bool = False) -> DataFrame:
+def regular_terms(src: SourceTables, fall_spring_only: bool = False) -> DataFrame:
     cal = src.lookup("term_calendar")
     cond = is_regular_term("term_code", "term_name")
     if fall_spring_only:
@@ -103,7 +103,7 @@ def withdrawal_labels(src: SourceTables, params: RunParams = DEFAULT_PARAMS) ->
     """
     per_uid = (
         src.enrollment.select("student_uid", "term_id", "grade")
-        .join(_eligible_term_ids(src, params), "term_id")
+        .join(eligible_term_ids(src, params), "term_id")
         .groupBy("student_uid", "term_code")
         .agg(F.max(sql_equals("grade", "W").cast("int")).alias("target"))
     )
@@ -117,7 +117,7 @@ def withdrawal_labels(src: SourceTables, params: RunParams = DEFAULT_PARAMS) ->
 def _cohort_uids(src: SourceTables, params: RunParams) -> DataFrame:
     return (
         src.enrollment.select("student_uid", "term_id")
-        .join(_eligible_term_ids(src, params).select("term_id"), "term_id", "left_semi")
+        .join(eligible_term_ids(src, params).select("term_id"), "term_id", "left_semi")
         .select("student_uid")
         .distinct()
     )
@@ -233,7 +233,7 @@ def course_history(src: SourceTables, params: RunParams = DEFAULT_PARAMS, cohort
         F.col("start_date").isNotNull() & (F.col("start_date") <= F.lit(params.as_of)) & F.col("section").isNotNull()
     ).select("offer_id", "department", "course_number", "section", "credits")
     offering = src.small_or_plain("course_offering", offering)
-    terms = _regular_terms(src, fall_spring_only=True).select("term_id", "term_code", "term_name")
+    terms = regular_terms(src, fall_spring_only=True).select("term_id", "term_code", "term_name")
     status = src.student_status.select("student_uid", "term_id", "load_status_id")
     load = src.lookup("glossary").select(F.col("glossary_id").alias("load_status_id"), F.col("display_text").alias("load_text"))
     students = src.student.select("student_uid", "student_id", "birth_date")
@@ -275,7 +275,7 @@ def major_history(src: SourceTables, params: RunParams = DEFAULT_PARAMS, cohort:
     cohort = cohort if cohort is not None else cohort_ids(src, params)
     low, high = two_digit_year_bounds(params.as_of, params.major_years)
     terms = (
-        _regular_terms(src)
+        regular_terms(src)
         .where(code_year("term_code").between(low, high) if low <= high else F.lit(False))
         .select("term_id", "term_code")
     )
@@ -313,7 +313,7 @@ def attendance_marks(src: SourceTables, params: RunParams = DEFAULT_PARAMS, coho
     )
 
 
-def _offering_dates(src: SourceTables) -> DataFrame:
+def offering_dates(src: SourceTables) -> DataFrame:
     dates = src.course_offering.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).select(
         "offer_id", F.col("start_date").alias("_start"), F.col("end_date").alias("_end")
     )
@@ -321,8 +321,8 @@ def _offering_dates(src: SourceTables) -> DataFrame:
 
 
 def _marks(src: SourceTables, attendance: DataFrame, cohort: DataFrame) -> DataFrame:
-    offering = _offering_dates(src)
-    terms = _regular_terms(src).select("term_id", "term_code")
+    offering = offering_dates(src)
+    terms = regular_terms(src).select("term_id", "term_code")
     rows = (
         attendance.select("student_uid", "offer_id", "term_id", "attendance_date", "comment")
         .join(offering, "offer_id")
@@ -344,8 +344,8 @@ def attendance_history(src: SourceTables, params: RunParams = DEFAULT_PARAMS, co
     per week.
     """
     cohort = cohort if cohort is not None else cohort_ids(src, params)
-    offering = _offering_dates(src)
-    terms = _regular_terms(src).select("term_id", "term_code")
+    offering = offering_dates(src)
+    terms = regular_terms(src).select("term_id", "term_code")
     weekly_uid = (
         src.student_attendance.select("student_uid", "offer_id", "term_id", "attendance_date", "comment")
         .join(offering, "offer_id")
@@ -383,7 +383,7 @@ def gpa_history(
     ``ordered`` the rows come sorted by student and term.
     """
     cohort = cohort if cohort is not None else cohort_ids(src, params)
-    terms = _regular_terms(src).select("term_id", "term_code")
+    terms = regular_terms(src).select("term_id", "term_code")
     rows = (
         src.cumulative_gpa.select("student_uid", "term_id", "cum_gpa")
         .join(terms, "term_id")

@@ -16,6 +16,7 @@ from termsight.plans import extracts as X
 from termsight.plans import features as FT
 from termsight.plans import metrics as MT
 from termsight.plans import model_prep as MP
+from termsight.plans import modeling as ML
 from termsight.plans import profile as PR
 from termsight.plans import snapshots as SN
 from termsight.plans.params import DEFAULT_PARAMS, RunParams
@@ -309,3 +310,69 @@ def hard_label_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def binned_roc_auc(spark: SparkSession, root: str) -> DataFrame:
     return MT.binned_roc_auc(_scored(spark, root))
+
+
+# --- model step ----------------------------------------------------------------------
+
+# Search budget of the ready-to-run model jobs. The library defaults are the
+# full search (50 trials of 1,000 trees); MLlib fits each tree as several
+# Spark jobs, so these jobs use a small seeded budget that finishes in
+# minutes. Pass larger values to modeling.tune and modeling.refit_best.
+MODEL_TRIALS = 3
+MODEL_TREES = 10
+
+
+def _model_data(spark: SparkSession, root: str) -> ML.ModelInput:
+    snap = materialize(_snapshot(spark, root))
+    return ML.model_input(snap, MP.vocabulary(snap))
+
+
+def _tuned(data: ML.ModelInput):
+    trials = ML.tune(data, trials=MODEL_TRIALS, trees=MODEL_TREES)
+    model = ML.refit_best(data, ML.best_settings(trials), MODEL_TREES)
+    return trials, model
+
+
+def fit_default_model(spark: SparkSession, root: str) -> DataFrame:
+    data = _model_data(spark, root)
+    return ML.validation_scores(ML.fit_default_model(data), data)
+
+
+def tune_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    return ML.tune(_model_data(spark, root), trials=MODEL_TRIALS, trees=MODEL_TREES)
+
+
+def test_term_predictions(spark: SparkSession, root: str) -> DataFrame:
+    data = _model_data(spark, root)
+    _, model = _tuned(data)
+    return ML.prediction_table(model, data)
+
+
+def holdout_report(spark: SparkSession, root: str) -> DataFrame:
+    data = _model_data(spark, root)
+    default = ML.validation_scores(ML.fit_default_model(data), data)
+    _, model = _tuned(data)
+    tuned = ML.prediction_table(model, data)
+    return ML.holdout_row("default", "validation", default).unionByName(ML.holdout_row("tuned", "test", tuned))
+
+
+def withdrawal_model_run(spark: SparkSession, root: str) -> DataFrame:
+    """Extract, write the week-3 snapshot, then run the whole model step on the snapshot store."""
+    extracts_root = run_folder(spark, "extracts")
+    SN.run_extracts(load(spark, root), extracts_root)
+    store = run_folder(spark, "snapshots")
+    SN.write_weekly_snapshot(spark, extracts_root, store, DEFAULT_PARAMS.week)
+    run = ML.run_model_step(spark, store, run_folder(spark, "model"), trials=MODEL_TRIALS, trees=MODEL_TREES)
+    return run.predictions
+
+
+def current_term_risk_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Score the current term's students for weeks 1 to 16 with the tuned week-3 model."""
+    extracts_root = run_folder(spark, "extracts")
+    SN.run_extracts(load(spark, root), extracts_root)
+    extracts = SN.read_extracts(spark, extracts_root)
+    snap = materialize(FT.feature_table(FT.feature_parts(extracts)))
+    data = ML.model_input(snap, MP.vocabulary(snap))
+    _, model = _tuned(data)
+    weekly = SN.weekly_feature_tables(extracts, range(1, 17))
+    return ML.risk_by_week(model, data.encoder, weekly, DEFAULT_PARAMS.test_term)

@@ -368,7 +368,12 @@ SELECT ft.term_code,
        (SELECT count(*) FROM s5 WHERE s5.term_code = ft.term_code) AS with_label
 FROM ft"""
 
-FEATURE_SNAPSHOT_BACKFILL_SQL = _with(*_FEATURE_CTES) + _feature_table("INNER", "BETWEEN 1 AND 16", week_column=True)
+def feature_table_sql(join: str = "INNER", weeks: str = "= 3", week_column: bool = False) -> str:
+    """The feature table for the weeks matching ``weeks`` (an SQL predicate on week_number)."""
+    return _with(*_FEATURE_CTES) + _feature_table(join, weeks, week_column)
+
+
+FEATURE_SNAPSHOT_BACKFILL_SQL = feature_table_sql("INNER", "BETWEEN 1 AND 16", week_column=True)
 
 _SNAPSHOT_PREFIX = _with(*_FEATURE_CTES, FEATURE_SNAPSHOT_CTE)
 

@@ -26,6 +26,13 @@ _CSV_OPTIONS = {
 }
 
 
+# The reader cannot tell a quoted empty field from an unquoted one when both
+# map to the same text, so it reads quoted empties as this mark (a NUL
+# character, which does not occur in the text columns) and turns it back into
+# an empty string.
+_EMPTY_MARK = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as CSV files with a header row and no index column."""
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
@@ -41,21 +48,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens:
     df = (
         spark.read.schema(schema)
         .options(**_CSV_OPTIONS)
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    if not null_tokens:
-        return df
     tokens = list(null_tokens)
+
+    def restore(name: str):
+        col = F.col(name)
+        text = F.when(col == F.lit(_EMPTY_MARK), F.lit("")).otherwise(col)
+        if tokens:
+            text = F.when(col.isin(tokens), F.lit(None)).otherwise(text)
+        return text.alias(name)
+
     return df.select(
-        *[
-            F.when(F.col(f.name).isin(tokens), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in schema.fields
-        ]
+        *[restore(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
     )
 
 

@@ -227,15 +227,18 @@ def top_values(df: DataFrame, columns: Sequence[str] = DISCRETE_COLUMNS, k: int
     column, never one per row.
     """
     numeric = {c for c in columns if not isinstance(df.schema[c].dataType, T.StringType)}
-    parts = [
-        df.select(
-            F.lit(c).alias("column_name"),
-            F.col(c).cast("string").alias("value_text"),
-            (F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")).alias("_num"),
-        ).where(F.col(c).isNotNull())
-        for c in columns
-    ]
-    long = reduce(DataFrame.unionByName, parts)
+    # One pass over the table: every row becomes one (column, text, number) entry per column.
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(c).cast("string").alias("value_text"),
+                (F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")).alias("_num"),
+            )
+            for c in columns
+        ]
+    )
+    long = df.select(F.explode(entries).alias("_e")).select("_e.*").where(F.col("value_text").isNotNull())
     counts = long.groupBy("column_name", "value_text", "_num").agg(F.count(F.lit(1)).alias("row_count"))
     w = Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc("_num"), F.asc("value_text"))
     return (

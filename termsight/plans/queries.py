@@ -213,7 +213,13 @@ def extract_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return feature_snapshot_frame(load(spark, root))
+    """The week-3 feature table, written once to the shared folder and read back.
+
+    Profiles, model preparation and metrics read their input several times
+    (statistics and then ranks, a fitted vocabulary and then the encoding),
+    so the twenty-join feature plan is computed once rather than per use.
+    """
+    return materialize(feature_snapshot_frame(load(spark, root)))
 
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -323,7 +329,7 @@ MODEL_TREES = 10
 
 
 def _model_data(spark: SparkSession, root: str) -> ML.ModelInput:
-    snap = materialize(_snapshot(spark, root))
+    snap = _snapshot(spark, root)
     return ML.model_input(snap, MP.vocabulary(snap))
 
 

@@ -165,13 +165,20 @@ def prior_attempts(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataF
 # ---------------------------------------------------------------------------
 
 
-def major_term_features(major_history: DataFrame, terms: DataFrame) -> DataFrame:
+def major_term_features(
+    major_history: DataFrame, terms: DataFrame | None = None, params: RunParams = DEFAULT_PARAMS
+) -> DataFrame:
     """Per student and feature term: major change flag, and major records and distinct majors to date.
 
     ``major_records`` counts rows, so it grows every term even without a
     change; ``distinct_majors`` compares names exactly. A term with two
     majors can give two rows that differ only in the change flag. All steps
     are keyed by student, after one hash partitioning by student.
+
+    ``terms`` lists the feature terms (those with course rows). Without it the
+    rows are kept for every code that passes the feature-term rule, which is
+    enough when the result is joined to the course features anyway, and
+    spares a second pass over the course history.
     """
     flagged = major_history.repartition("student_id").withColumn(
         "major_changed", major_changed("major", "last_major")
@@ -185,10 +192,11 @@ def major_term_features(major_history: DataFrame, terms: DataFrame) -> DataFrame
         records="major_records",
         distinct="distinct_majors",
     )
+    columns = ["student_id", "term_code", "major_changed", "major_records", "distinct_majors"]
+    if terms is None:
+        return _in_feature_terms(counts, params).select(*columns)
     # Feature terms are distinct calendar codes, so they are bounded by the (fixed) calendar.
-    return restrict_to(counts, F.broadcast(terms.select("term_code")), "term_code").select(
-        "student_id", "term_code", "major_changed", "major_records", "distinct_majors"
-    )
+    return restrict_to(counts, F.broadcast(terms.select("term_code")), "term_code").select(*columns)
 
 
 # ---------------------------------------------------------------------------
@@ -234,10 +242,11 @@ class FeatureParts:
 def feature_parts(extracts: dict[str, DataFrame], params: RunParams = DEFAULT_PARAMS) -> FeatureParts:
     """Build every feature group from the six extracts (keyed by extract name)."""
     rows = course_rows(extracts["course_history"])
-    terms = feature_terms(extracts["course_history"], params)
+    # The major rows are joined to the course features, which hold only terms
+    # with course rows, so the feature-term rule is the only restriction needed.
     return FeatureParts(
         courses=course_features(rows, params),
-        major_term_features=major_term_features(extracts["major_history"], terms),
+        major_term_features=major_term_features(extracts["major_history"], None, params),
         gpa_history=extracts["gpa_history"].select("student_id", "term_code", "last_cum_gpa"),
         absence_at_week=absence_at_week(extracts["attendance_history"], params.week),
         withdrawal_labels=extracts["withdrawal_labels"].select("student_id", "term_code", "target"),

@@ -103,21 +103,84 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def interpolated_quantiles(
+    long: DataFrame, probs: Sequence[float] = QUANTILES, accuracy: int = 100_000
+) -> DataFrame:
+    """Exact quantiles per ``column_name`` of a long (column_name, value) table, without collecting a column.
+
+    The quantile at q interpolates linearly between the values at ranks
+    floor(h) and floor(h) + 1, h = q·(n − 1). A first pass counts the values
+    and finds, with mergeable sketches of relative error 1/accuracy, a
+    bracket of values around each wanted rank; a column with fewer than
+    2·accuracy values takes its whole range as the bracket. A second pass
+    counts the values below each bracket and the distinct values inside it,
+    so one ranking task holds at most about 6·n/accuracy + 2 distinct values
+    (or 2·accuracy for a small column), never a whole column.
+    """
+    eps = 1.0 / accuracy
+    lows = [max(0.0, q - 3 * eps) for q in probs]
+    highs = [min(1.0, q + 3 * eps) for q in probs]
+    sketch = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("value").alias("_min"),
+        F.max("value").alias("_max"),
+        F.percentile_approx("value", lows, accuracy).alias("_lo"),
+        F.percentile_approx("value", highs, accuracy).alias("_hi"),
+    )
+    small = F.col("_n") < F.lit(2 * accuracy)
+    brackets = sketch.select(
+        "column_name",
+        "_n",
+        F.posexplode(F.array(*[F.lit(q) for q in probs])).alias("_qi", "_q"),
+        "_min",
+        "_max",
+        "_lo",
+        "_hi",
+    ).select(
+        "column_name",
+        "_qi",
+        "_n",
+        (F.col("_q") * (F.col("_n") - 1)).alias("_h"),
+        F.when(small, F.col("_min")).otherwise(F.col("_lo")[F.col("_qi")]).alias("_from"),
+        F.when(small, F.col("_max")).otherwise(F.col("_hi")[F.col("_qi")]).alias("_to"),
+    )
+    # One row per column and quantile, so this side is small by construction.
+    joined = long.join(F.broadcast(brackets), "column_name").where(F.col("value") <= F.col("_to"))
+    # Values below the bracket fold into one null-valued group per column and quantile.
+    inside = F.when(F.col("value") >= F.col("_from"), F.col("value"))
+    counted = joined.groupBy("column_name", "_qi", "_n", "_h", inside.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy("column_name", "_qi").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = counted.withColumn("_upto", F.sum("_c").over(w)).where(F.col("_v").isNotNull())
+    r0 = F.floor("_h")
+    r1 = F.least(r0 + 1, F.col("_n") - 1)
+    first = F.col("_upto") - F.col("_c")
+
+    def at(rank):
+        return F.max(F.when((first <= rank) & (rank < F.col("_upto")), F.col("_v")))
+
+    picked = ranked.groupBy("column_name", "_qi").agg(
+        at(r0).alias("_v0"), at(r1).alias("_v1"), F.first("_h").alias("_h")
+    )
+    value = F.col("_v0") + (F.col("_h") - F.floor("_h")) * (F.col("_v1") - F.col("_v0"))
+    return picked.groupBy("column_name").agg(
+        F.array(*[F.max(F.when(F.col("_qi") == i, value)) for i in range(len(probs))]).alias("_q")
+    )
+
+
 def column_profile(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, exact_quantiles: bool = True) -> DataFrame:
     """Per numeric column: counts, extremes, mean, sample deviation, quantiles, skewness and kurtosis.
 
     Nulls and NaN are ignored. Quantiles interpolate linearly at rank
-    q·(n − 1). Skewness and excess kurtosis carry the usual sample bias
-    corrections; std is null below 2 values, skewness below 3 and kurtosis
-    below 4 values, and both are null for a constant column.
+    q·(n − 1) (see ``interpolated_quantiles``); with ``exact_quantiles`` off they
+    come from sketches alone. Skewness and excess kurtosis carry the usual
+    sample bias corrections; std is null below 2 values, skewness below 3
+    and kurtosis below 4 values, and both are null for a constant column.
     """
     long = long_values(df, columns)
     n = F.count(F.lit(1))
-    if exact_quantiles:
-        q = F.percentile("value", F.array(*[F.lit(x) for x in QUANTILES]))
-    else:
-        q = F.percentile_approx("value", list(QUANTILES), 10000)
-    stats = long.groupBy("column_name").agg(
+    moments = [
         n.alias("value_count"),
         F.count_distinct("value").alias("distinct_count"),
         F.count_if(F.col("value") == 0).alias("zero_count"),
@@ -128,8 +191,13 @@ def column_profile(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, exac
         F.stddev_pop("value").alias("_std_pop"),
         F.skewness("value").alias("_g1"),
         F.kurtosis("value").alias("_g2"),
-        q.alias("_q"),
-    )
+    ]
+    if exact_quantiles:
+        stats = long.groupBy("column_name").agg(*moments).join(interpolated_quantiles(long), "column_name", "left")
+    else:
+        stats = long.groupBy("column_name").agg(
+            *moments, F.percentile_approx("value", list(QUANTILES), 10000).alias("_q")
+        )
     nn = F.col("value_count").cast("double")
     constant = F.col("_std_pop") == 0
     skew = F.when((F.col("value_count") >= 3) & ~constant, F.col("_g1") * F.sqrt(nn * (nn - 1)) / (nn - 2))

@@ -9,6 +9,7 @@ week; ``backfill_snapshots`` writes many weeks in one job.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ def run_extracts(src: SourceTables, out_root: str, params: RunParams = DEFAULT_P
     """Write the six extracts for one ``as_of`` under ``out_root/<extract name>``.
 
     Each output is replaced whole. The cohort is written first and read back
-    to restrict the other extracts, so it is computed once. A rerun after a
+    to restrict the other extracts, so it is computed once; the other five
+    are then written as concurrent jobs. A rerun after a
     stop rewrites all six with the same ``as_of``. Returns one row per
     extract with the rows written.
     """
@@ -38,11 +40,18 @@ def run_extracts(src: SourceTables, out_root: str, params: RunParams = DEFAULT_P
 
     write("student_cohort", X.student_cohort(src, params))
     cohort = read_extract(spark, out_root, "student_cohort").select("student_id").distinct()
-    write("withdrawal_labels", X.withdrawal_labels(src, params))
-    write("attendance_history", X.attendance_history(src, params, cohort))
-    write("major_history", X.major_history(src, params, cohort))
-    write("course_history", X.course_history(src, params, cohort))
-    write("gpa_history", X.gpa_history(src, params, cohort, ordered=True))
+    others = {
+        "withdrawal_labels": X.withdrawal_labels(src, params),
+        "attendance_history": X.attendance_history(src, params, cohort),
+        "major_history": X.major_history(src, params, cohort),
+        "course_history": X.course_history(src, params, cohort),
+        "gpa_history": X.gpa_history(src, params, cohort, ordered=True),
+    }
+    # The five writes are independent jobs; submitted together, the scheduler
+    # fills the executors that one job's last tasks leave idle.
+    with ThreadPoolExecutor(max_workers=len(others)) as pool:
+        for done in [pool.submit(write, name, df) for name, df in others.items()]:
+            done.result()
     counts = [
         read_extract(spark, out_root, name)
         .agg(F.count(F.lit(1)).alias("row_count"))

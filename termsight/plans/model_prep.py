@@ -8,7 +8,6 @@ validation term, which precedes the test term, so no model sees the future.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, Window
@@ -51,13 +50,14 @@ def vocabulary(df: DataFrame, columns: Sequence[str] = DEMOGRAPHIC_COLUMNS) -> D
     indicators of a column are not collinear with the intercept. Each ranking
     window holds only the distinct values of one column.
     """
-    parts = [
-        df.select(F.lit(c).alias("source_column"), F.col(c).cast("string").alias("category"), F.lit(i).alias("_col"))
-        .where(F.col("category").isNotNull())
-        .distinct()
-        for i, c in enumerate(columns)
-    ]
-    values = reduce(DataFrame.unionByName, parts)
+    # One pass over the table: each row gives one (column, category) entry per column.
+    entries = F.array(
+        *[
+            F.struct(F.lit(c).alias("source_column"), F.col(c).cast("string").alias("category"), F.lit(i).alias("_col"))
+            for i, c in enumerate(columns)
+        ]
+    )
+    values = df.select(F.explode(entries).alias("_e")).select("_e.*").where(F.col("category").isNotNull()).distinct()
     w = Window.partitionBy("source_column").orderBy("category")
     return (
         values.withColumn("position", F.row_number().over(w).cast("int"))

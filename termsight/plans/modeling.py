@@ -24,6 +24,7 @@ from termsight.plans import metrics as MT
 from termsight.plans.model_prep import FEATURE_COLUMNS, fit_gpa_imputer, indicator_columns, kept_entries, with_split
 from termsight.plans.params import DEFAULT_PARAMS, RunParams
 from termsight.session import materialize
+from termsight.sources.files import write_csv
 
 # The searched space: name, low, high, integer or not.
 SEARCH_SPACE = (
@@ -314,3 +315,21 @@ def risk_by_week(model: GBTClassificationModel, encoder: Encoder, weekly: DataFr
     rows = weekly.where(F.col("term_code") == F.lit(term_code))
     scored = score(model, encoder.encode(rows))
     return scored.select("week_number", "student_id", "term_code", "absence_rate", "probability", "prediction")
+
+
+def prediction_csv_frame(predictions: DataFrame, entries: list[tuple[str, str]]) -> DataFrame:
+    """The prediction table with every demographic indicator as its own 0/1 column, as CSV needs.
+
+    Indicator columns are named ``<column>_<category>`` in encoding order.
+    """
+    flat = [c for c in predictions.columns if c != "indicators"]
+    head, tail = flat[: flat.index("probability")], flat[flat.index("probability"):]
+    indicators = [F.col("indicators")[i].alias(f"{c}_{v}") for i, (c, v) in enumerate(entries)]
+    return predictions.select(*head, *indicators, *tail)
+
+
+def write_predictions_csv(predictions: DataFrame, entries: list[tuple[str, str]], path: str) -> DataFrame:
+    """Write the prediction table as CSV files with a header under ``path`` and return what was written."""
+    flat = prediction_csv_frame(predictions, entries)
+    write_csv(flat, path)
+    return flat

@@ -354,6 +354,15 @@ def test_term_predictions(spark: SparkSession, root: str) -> DataFrame:
     return ML.prediction_table(model, data)
 
 
+def test_predictions_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Refit the best tuned configuration, write the test-term predictions as CSV, and read the files back."""
+    data = _model_data(spark, root)
+    _, model = _tuned(data)
+    path = run_folder(spark, "predictions") + "/test_predictions"
+    written = ML.write_predictions_csv(ML.prediction_table(model, data), data.encoder.entries, path)
+    return read_csv(spark, path, written.schema)
+
+
 def holdout_report(spark: SparkSession, root: str) -> DataFrame:
     data = _model_data(spark, root)
     default = ML.validation_scores(ML.fit_default_model(data), data)

@@ -133,3 +133,21 @@ def test_interpolated_quantiles_equal_sorting(spark, accuracy):
     for name, data in (("big", big), ("tiny", np.array([7.0])), ("pair", np.array([1.0, 4.0]))):
         want = np.quantile(data, PR.QUANTILES, method="linear")
         assert got[name] == pytest.approx(list(want), abs=1e-9)
+
+
+def test_prediction_csv_round_trip(spark, scratch):
+    from termsight.plans import modeling as ML
+    from termsight.sources.files import read_csv
+
+    # A made-up prediction table with two indicators and a missing feature value.
+    predictions = spark.createDataFrame(
+        [(10, "B23Q", 1, 0.1234567890123, [1, 0], 0.71, 1), (11, "B23Q", 0, None, [0, 1], 0.2, 0)],
+        "student_id long, term_code string, target int, repeat_rate double, indicators array<int>, "
+        "probability double, prediction int",
+    )
+    entries = [("gender", "M"), ("ethnicity", "Asian")]
+    written = ML.write_predictions_csv(predictions, entries, f"{scratch}/p")
+    assert written.columns == ["student_id", "term_code", "target", "repeat_rate", "gender_M", "ethnicity_Asian",
+                               "probability", "prediction"]
+    back = read_csv(spark, f"{scratch}/p", written.schema)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in written.collect())

@@ -54,6 +54,9 @@ DISCRETE_COLUMNS = (
     "target",
 )
 
+# Exact to 1e-12 and room for sums up to 1e26.
+MEAN_TYPE = T.DecimalType(38, 12)
+
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 QUANTILE_NAMES = ("p05", "p25", "p50", "p75", "p95")
 
@@ -186,7 +189,8 @@ def column_profile(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, exac
         F.count_if(F.col("value") == 0).alias("zero_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.avg("value").alias("mean"),
+        # Summed as decimals, so the mean does not depend on the order rows are added in.
+        F.avg(F.col("value").cast(MEAN_TYPE)).cast("double").alias("mean"),
         F.stddev_samp("value").alias("_std"),
         F.stddev_pop("value").alias("_std_pop"),
         F.skewness("value").alias("_g1"),

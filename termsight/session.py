@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -37,9 +38,11 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and stream checkpoints.
 
-    This is the session's ``spark.checkpoint.dir``. Only when it is unset, as
-    in a local run, a fresh folder is made and registered as the checkpoint
-    folder, so that ``DataFrame.checkpoint()`` and the jobs agree on it.
+    This is the session's ``spark.checkpoint.dir``. Only when it is unset in a
+    run with a local master, a fresh folder is made and registered as the
+    checkpoint folder, so that ``DataFrame.checkpoint()`` and the jobs agree on
+    it. On any other master an unset folder is an error, because each executor
+    would write to its own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -49,6 +52,12 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise RuntimeError(
+            f"spark.checkpoint.dir is not set, and master {master} has executors on other machines: "
+            "set it to a folder that the driver and every executor share"
+        )
     folder = tempfile.mkdtemp(prefix="termsight-")
     spark.sparkContext.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
@@ -60,11 +69,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return a frame reading it back.
+def materialize(df: DataFrame, name: str = "results") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return a frame reading it back.
 
-    Used where one result feeds several later plans, so it is computed once
-    and its lineage is cut; the files survive the loss of any executor.
+    Used where one result feeds several later plans: it is computed once, its
+    lineage is cut, the files survive the loss of any executor, and later
+    plans still read only the columns and row groups that they need.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

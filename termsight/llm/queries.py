@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsight.llm.decontamination import benchmark_matches
+from termsight.llm.line_dedup import add_documents, drop_shared_lines
 from termsight.llm.packing import pack_documents
+from termsight.llm.passages import repeated_passages
 from termsight.llm.texts import tokenizer_path
 from termsight.llm.token_counts import count_tokens
 
@@ -26,3 +29,20 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces in training sequences of at most 4096 tokens."""
     return pack_documents(_table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"), capacity=4096, end_id=2)
+
+
+def shared_lines_removed(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document loses because an earlier document has them, and a digest of what it keeps."""
+    docs = _table(spark, root, "documents")
+    kept = drop_shared_lines(docs, add_documents(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passage_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of 20 words or more that an earlier document, or the text before it, already has."""
+    return repeated_passages(_table(spark, root, "documents"), least_words=20)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents, with up to eight edits in a hundred characters."""
+    return benchmark_matches(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

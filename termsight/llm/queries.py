@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight.llm.decontamination import benchmark_matches
 from termsight.llm.line_dedup import add_documents, drop_shared_lines
+from termsight.llm.near_duplicates import near_duplicate_groups
 from termsight.llm.packing import pack_documents
 from termsight.llm.passages import repeated_passages
 from termsight.llm.texts import tokenizer_path
 from termsight.llm.token_counts import count_tokens
+from termsight.llm.toxicity import fit_toxicity, score_toxicity
 
 # The longest document, in tokens, that a short-context model takes whole.
 SHORT_CONTEXT = 512
@@ -46,3 +48,28 @@ def repeated_passage_spans(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in documents, with up to eight edits in a hundred characters."""
     return benchmark_matches(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near copies, by three-word shingles at 85 in a hundred, and whether it is the one to keep."""
+    groups = near_duplicate_groups(_table(spark, root, "documents"), shingle_words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """The fifth of the documents that no label is learned from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def labelled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, text and toxicity label of the documents to learn from."""
+    labels = _table(spark, root, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    return _table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, learned from labels outside the held-out fifth."""
+    scores = score_toxicity(_table(spark, root, "documents"), fit_toxicity(labelled_documents(spark, root)))
+    return scores.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_clauses"
+    )

@@ -10,6 +10,7 @@ from termsight.llm.line_dedup import add_documents, drop_shared_lines
 from termsight.llm.near_duplicates import near_duplicate_groups
 from termsight.llm.packing import pack_documents
 from termsight.llm.passages import repeated_passages
+from termsight.llm.quality import judge_quality
 from termsight.llm.texts import tokenizer_path
 from termsight.llm.token_counts import count_tokens
 from termsight.llm.toxicity import fit_toxicity, score_toxicity
@@ -73,3 +74,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_clauses"
     )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text measures of every document and whether it passes the quality rules; documents of good quality are trusted."""
+    trusted = _table(spark, root, "labels").where("quality = 1").select("doc_id")
+    return judge_quality(_table(spark, root, "documents"), trusted)

@@ -154,37 +154,43 @@ def delete_documents(index: LineIndex, ids: DataFrame, id_col: str = "doc_id") -
     return LineIndex(references, materialize(counts, "line-counts"), materialize(filters, "line-filters"), index.shards)
 
 
+def _without(least: int):
+    """A column function of text and dropped digests: what stays of the text, and how many lines there were and went."""
+
+    @F.pandas_udf("text string, n_lines long, n_dropped long")
+    def kept(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, drop in zip(texts, dropped):
+            lines = (text or "").split("\n")
+            stay = lines
+            if drop is not None and len(drop):
+                gone = set(drop)
+                stay = [line for line, digest in zip(lines, line_digests(text, least)) if digest not in gone]
+            out.append(("\n".join(stay), len(lines), len(lines) - len(stay)))
+        return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
+
+    return kept
+
+
 def drop_shared_lines(
-    docs: DataFrame, index: LineIndex, least: int = 10, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, index: LineIndex, least: int = 10, id_col: str = "doc_id", text_col: str = "text", report: str = "lines"
 ) -> DataFrame:
-    """One row per document: doc_id, text (what stays, joined by line feeds), n_lines and n_dropped.
+    """``docs`` with shared lines taken out of its text, and a struct ``report`` of n_lines and n_dropped.
 
     A line that at least two indexed documents hold stays only in the one with
     the smallest id, every time it stands there. A null text counts as one
-    empty line. Documents without an id keep all lines.
+    empty line. Documents without an id keep all lines. A column that is
+    already named ``report`` is replaced.
     """
     shared = index.counts.where("n_documents > 1")
     dropped = (
         index.references.join(shared, "digest")
         .where("doc_id != keeper")
-        .groupBy(F.col("doc_id").alias("id"))
-        .agg(F.collect_list("digest").alias("dropped"))
+        .groupBy(F.col("doc_id").alias("_id"))
+        .agg(F.collect_list("digest").alias("_dropped"))
+    )
+    joined = docs.drop(report).join(dropped, docs[id_col] == F.col("_id"), "left")
+    kept = joined.withColumn("_kept", _without(least)(F.col(text_col), "_dropped"))
+    return kept.withColumns({text_col: F.col("_kept.text"), report: F.struct("_kept.n_lines", "_kept.n_dropped")}).drop(
+        "_id", "_dropped", "_kept"
     )
-    texts = id_and_text(docs, id_col, text_col)
-
-    def rows(batches: Iterator[dict]) -> Iterator[dict]:
-        for batch in batches:
-            out: dict = {"doc_id": batch["doc_id"], "text": [], "n_lines": [], "n_dropped": []}
-            for text, drop in zip(batch["text"], batch["dropped"]):
-                lines = (text or "").split("\n")
-                kept = lines
-                if drop:
-                    gone = set(drop)
-                    kept = [line for line, digest in zip(lines, line_digests(text, least)) if digest not in gone]
-                out["text"].append("\n".join(kept))
-                out["n_lines"].append(len(lines))
-                out["n_dropped"].append(len(lines) - len(kept))
-            yield out
-
-    joined = texts.join(dropped, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "dropped")
-    return map_texts(joined, rows, "doc_id long, text string, n_lines long, n_dropped long")

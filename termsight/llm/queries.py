@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight.llm.decontamination import benchmark_matches
+from termsight.llm.licenses import license_notices
 from termsight.llm.line_dedup import add_documents, drop_shared_lines
 from termsight.llm.near_duplicates import near_duplicate_groups
 from termsight.llm.packing import pack_documents
@@ -36,9 +37,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_lines_removed(spark: SparkSession, root: str) -> DataFrame:
     """How many lines each document loses because an earlier document has them, and a digest of what it keeps."""
-    docs = _table(spark, root, "documents")
+    docs = _table(spark, root, "documents").select("doc_id", "text")
     kept = drop_shared_lines(docs, add_documents(docs))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def repeated_passage_spans(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +81,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of every document and whether it passes the quality rules; documents of good quality are trusted."""
     trusted = _table(spark, root, "labels").where("quality = 1").select("doc_id")
     return judge_quality(_table(spark, root, "documents"), trusted)
+
+
+def stated_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Which licenses each document states."""
+    return license_notices(_table(spark, root, "documents"))

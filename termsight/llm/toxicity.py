@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 from itertools import product
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -186,19 +187,22 @@ def fit_toxicity(labelled: DataFrame, most: int = LEARN_FROM, least_documents: i
     return ToxicityModel(model.stems, float(weights[0]), max(0.1, float(weights[1])))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, score and the number of abusive clauses. Null and empty texts have the lowest score."""
+def toxicity_of(model: ToxicityModel):
+    """A column function of a text: its score, and the number of its abusive clauses."""
     settings = json.dumps([model.stems, model.offset, model.slope])
 
-    def rows(batches: Iterator[dict]) -> Iterator[dict]:
+    @F.pandas_udf("score double, n_clauses long")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = ToxicityModel(*json.loads(settings))
-        for batch in batches:
-            weights = [scorer.clause_weights(t) for t in batch["text"]]
-            totals = np.log1p([sum(w) for w in weights]) if weights else np.zeros(0)
-            yield {
-                "doc_id": batch["doc_id"],
-                "score": 1 / (1 + np.exp(-(scorer.offset + scorer.slope * totals))),
-                "n_clauses": [len(w) for w in weights],
-            }
-
-    return map_texts(id_and_text(docs, id_col, text_col), rows, "doc_id long, score double, n_clauses long")
+        for texts in batches:
+            weights = [scorer.clause_weights(t) for t in texts]
+            totals = np.log1p(np.array([sum(w) for w in weights], float))
+            yield pd.DataFrame({"score": 1 / (1 + np.exp(-(scorer.offset + scorer.slope * totals))), "n_clauses": [len(w) for w in weights]})
+
+    return scored
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: doc_id, score and n_clauses, its abusive clauses. Null and empty texts have the lowest score."""
+    scored = id_and_text(docs, id_col, text_col).select("doc_id", toxicity_of(model)("text").alias("found"))
+    return scored.select("doc_id", "found.score", "found.n_clauses")

@@ -10,6 +10,7 @@ comes from a monotone queue in constant time.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -28,7 +29,6 @@ LAID_OUT_TOKENS = 1 << 20
 REMEMBERED_WORDS = 600_000
 
 _SENTENCE_ENDS = ".!?"
-_PUNCTUATION = ".,;:!?"
 _NOT_SPACE_TO_TOKENIZER = "\x1c\x1d\x1e\x1f"
 
 
@@ -44,34 +44,32 @@ class WordEncoder:
             np.uint32,
         )
 
-    def _plain(self, words: list[str]) -> None:
-        """Remember the ids of words not met before."""
-        stems = {w: w.lower() if w.isascii() else w for w in words}
-        ends_open = {w for w, s in stems.items() if len(s) > 1 and s[-1] in _PUNCTUATION and s[-2].isalnum()}
-        wanted = {s[:-1] if w in ends_open else s for w, s in stems.items()} | {stems[w][-1] for w in ends_open}
-        wanted = [s for s in wanted if s not in self.words]
-        for s, e in zip(wanted, self.tokenizer.encode_batch_fast(wanted, add_special_tokens=False)):
-            self.words[s] = np.array(e.ids, "<u4").tobytes()
-        for w, s in stems.items():
-            self.words[w] = self.words[s[:-1]] + self.words[s[-1]] if w in ends_open else self.words[s]
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of one word, as little-endian 32-bit numbers."""
+        t = self.tokenizer
+        letters = word[:-1] if word[-1] in ".," else word
+        if letters.isascii() and letters.isalpha():
+            pre_tokens = [letters.lower(), word[-1]] if word[-1] in ".," else [letters.lower()]
+        else:
+            pre_tokens = [p for p, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(word))]
+        return array("I", [piece.id for p in pre_tokens for piece in t.model.tokenize(p)]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
-        split: list[list[str] | np.ndarray] = []
-        missing: set[str] = set()
+        known = self.words
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        out = []
         for text in texts:
             text = text or ""
             if any(s in text for s in self.special) or any(c in text for c in _NOT_SPACE_TO_TOKENIZER):
-                split.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4"))
-            else:
-                words = text.split()
-                missing.update(set(words) - self.words.keys())
-                split.append(words)
-        if missing:
-            self._plain(list(missing))
-        known = self.words.__getitem__
-        return [np.frombuffer(b"".join(map(known, s)), "<u4") if isinstance(s, list) else s for s in split]
+                out.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4"))
+                continue
+            words = text.split()
+            for w in words:
+                if w not in known:
+                    known[w] = self._encode_word(w)
+            out.append(np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4"))
+        return out
 
 
 def choose_cuts(positions: np.ndarray, penalties: np.ndarray, capacity: int) -> list[int]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from termsight.llm.texts import id_and_text, load_tokenizer, map_texts
 
 # Pre-tokens whose piece counts a worker remembers before it starts afresh; bounds its memory, not the result.
-REMEMBERED_PRE_TOKENS = 600_000
+REMEMBERED_PRE_TOKENS = 1_000_000
 
 # White space that a pre-token boundary depends on: runs of two or more, and at either end.
 _RUNS = re.compile(r"\s\s|\A\s|\s\Z")
@@ -30,13 +30,30 @@ class PieceCounter:
         self.tokenizer = load_tokenizer(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces: dict[str, int] = {}
+        self.words: dict[str, int] = {}
+
+    def _count_word(self, word: str) -> int:
+        """Pieces of a word with the white space before it, from those of its pre-tokens."""
+        total = 0
+        letters = word[1:-1] if word[-1] in ".," else word[1:]
+        if word[0] == " " and letters.isascii() and letters.isalpha():
+            # The commonest words split in a plain way; the byte-level alphabet writes a space as G with a dot.
+            pre_tokens = ["\u0120" + letters, word[-1]] if word[-1] in ".," else ["\u0120" + letters]
+        else:
+            pre_tokens = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+        for pre_token in pre_tokens:
+            if pre_token not in self.pieces:
+                self.pieces[pre_token] = len(self.tokenizer.model.tokenize(pre_token))
+            total += self.pieces[pre_token]
+        return total
 
     def counts(self, texts: list[str | None]) -> list[int]:
         """Tokens per text; a null or empty text has none."""
         frequencies: list[Counter | int] = []
-        missing: set[str] = set()
-        if len(self.pieces) > REMEMBERED_PRE_TOKENS:
-            self.pieces = {}
+        known = self.words
+        if len(known) + len(self.pieces) > REMEMBERED_PRE_TOKENS:
+            known.clear()
+            self.pieces.clear()
         for text in texts:
             if not text:
                 frequencies.append(0)
@@ -47,14 +64,10 @@ class PieceCounter:
                 # word gets a line feed too, whose one piece is taken off again.
                 found = Counter(f"\n{text}".replace("\n", " \n").split(" "))
                 del found[""]
-                missing.update(found.keys() - self.pieces.keys())
+                for w in found:
+                    if w not in known:
+                        known[w] = self._count_word(w if w[0] == "\n" else f" {w}")
                 frequencies.append(found)
-        if missing:
-            pieces = self.tokenizer.encode_batch_fast(
-                [w if w[0] == "\n" else f" {w}" for w in missing], add_special_tokens=False
-            )
-            self.pieces.update((w, len(p)) for w, p in zip(missing, pieces))
-        known = self.pieces
         return [f if isinstance(f, int) else sum(known[w] * n for w, n in f.items()) - 1 for f in frequencies]
 
 

@@ -9,6 +9,7 @@ comes from a monotone queue in constant time.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from array import array
 from collections import deque
@@ -39,17 +40,29 @@ class WordEncoder:
         self.tokenizer = load_tokenizer(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
+        self.letters: dict[str, str] = {}
         self.sentence_ends = np.array(
             [i for t, i in self.tokenizer.get_vocab().items() if (s := t.removesuffix("</w>")) and not s.strip(_SENTENCE_ENDS)],
             np.uint32,
         )
 
+    def _byte_letters(self, letters: str) -> str:
+        """Letters in lower case and in the tokenizer's byte alphabet; empty if one of them needs the full rules."""
+        if letters.isascii():
+            return letters.lower()
+        for c in letters:
+            if c not in self.letters:
+                found = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(c))
+                self.letters[c] = found[0][0] if len(found) == 1 and c.lower().isalpha() else ""
+        plain = [self.letters[c] for c in letters]
+        return "".join(plain) if all(plain) and unicodedata.is_normalized("NFC", letters) else ""
+
     def _encode_word(self, word: str) -> bytes:
         """The ids of one word, as little-endian 32-bit numbers."""
         t = self.tokenizer
         letters = word[:-1] if word[-1] in ".," else word
-        if letters.isascii() and letters.isalpha():
-            pre_tokens = [letters.lower(), word[-1]] if word[-1] in ".," else [letters.lower()]
+        if letters.isalpha() and (plain := self._byte_letters(letters)):
+            pre_tokens = [plain, word[-1]] if word[-1] in ".," else [plain]
         else:
             pre_tokens = [p for p, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(word))]
         return array("I", [piece.id for p in pre_tokens for piece in t.model.tokenize(p)]).tobytes()

@@ -153,7 +153,7 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", bucke
         F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"),
         F.when(
             (F.col("positives") > 0) & (F.col("negatives") > 0),
-            F.col("_wins") / (F.col("positives") * F.col("negatives")),
+            F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives")),
         ).alias("roc_auc"),
     )
 
@@ -188,6 +188,6 @@ def binned_roc_auc(
         F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"),
         F.when(
             (F.col("positives") > 0) & (F.col("negatives") > 0),
-            F.col("_wins") / (F.col("positives") * F.col("negatives")),
+            F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives")),
         ).alias("roc_auc"),
     )

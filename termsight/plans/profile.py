@@ -269,7 +269,7 @@ def numeric_histograms(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS,
         "column_name",
         F.when(width == 0, F.lit(1))
         .when(F.col("value") >= F.col("_hi"), F.lit(bins))
-        .otherwise(F.floor((F.col("value") - F.col("_lo")) / width * F.lit(bins)) + 1)
+        .otherwise(F.least(F.floor((F.col("value") - F.col("_lo")) / width * F.lit(bins)) + 1, F.lit(bins)))
         .cast("int")
         .alias("bin"),
     )
@@ -321,8 +321,8 @@ def top_values(df: DataFrame, columns: Sequence[str] = DISCRETE_COLUMNS, k: int
 
 
 def _average_ranks(pairs: DataFrame, side: str) -> DataFrame:
-    """Average rank (ties share their mean rank) of ``side`` values within each pair's rows."""
-    counts = pairs.groupBy("_pair", side).agg(F.count(F.lit(1)).alias("_n"))
+    """Average rank (ties share their mean rank) of ``side`` values within each pair's counted values."""
+    counts = pairs.groupBy("_pair", side).agg(F.sum("_n").alias("_n"))
     w = Window.partitionBy("_pair").orderBy(side).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_n").over(w), F.lit(0))
     return counts.select("_pair", side, (before + (F.col("_n") + 1) / 2.0).alias(f"_rank{side}"))
@@ -351,22 +351,33 @@ def correlations(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) ->
         .where(F.col("x").isNotNull() & ~F.isnan("x") & F.col("y").isNotNull() & ~F.isnan("y"))
     )
 
+    # Few distinct value pairs stand for many rows, so only their counts are shuffled.
+    counted = pairs.groupBy("_pair", "x", "y").agg(F.count(F.lit(1)).alias("_n"))
+
     def corr_of(frame: DataFrame, x: str, y: str, method: str) -> DataFrame:
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
         agg = frame.groupBy("_pair").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.stddev_pop(x).alias("_sx"),
-            F.stddev_pop(y).alias("_sy"),
-            F.corr(x, y).alias("_r"),
+            varies.alias("_varies"),
+            F.covar_pop(x, y).alias("_xy"),
+            (F.stddev_pop(x) * F.stddev_pop(y)).alias("_spread"),
         )
         return agg.select(
-            "_pair",
-            F.lit(method).alias("method"),
-            F.when((F.col("_n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_r")).alias("correlation"),
+            "_pair", F.lit(method).alias("method"), F.when(F.col("_varies"), F.try_divide("_xy", "_spread")).alias("correlation")
         )
 
     pearson = corr_of(pairs, "x", "y", "pearson")
-    ranked = pairs.join(_average_ranks(pairs, "x"), ["_pair", "x"]).join(_average_ranks(pairs, "y"), ["_pair", "y"])
-    spearman = corr_of(ranked, "_rankx", "_ranky", "spearman")
+    ranked = counted.join(_average_ranks(counted, "x"), ["_pair", "x"]).join(_average_ranks(counted, "y"), ["_pair", "y"])
+    # Average ranks of n rows always have the mean (n + 1) / 2, so plain weighted sums give their correlation.
+    n, x, y = F.col("_n"), F.col("_rankx"), F.col("_ranky")
+    sums = ranked.groupBy("_pair").agg(
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("_varies"),
+        F.sum(n).alias("_rows"), F.sum(n * x * x).alias("_xx"), F.sum(n * y * y).alias("_yy"), F.sum(n * x * y).alias("_xy"),
+    )
+    mean = F.col("_rows").cast("double") * F.pow((F.col("_rows") + 1) / 2.0, 2)
+    spread = F.sqrt((F.col("_xx") - mean) * (F.col("_yy") - mean))
+    spearman = sums.select(
+        "_pair", F.lit("spearman").alias("method"), F.when(F.col("_varies"), F.try_divide(F.col("_xy") - mean, spread)).alias("correlation")
+    )
     spark = df.sparkSession
     grid = spark.createDataFrame(
         [(m, p, cols[a], cols[b], mi) for mi, m in enumerate(("pearson", "spearman")) for p, (a, b) in enumerate(pair_list)],

@@ -209,6 +209,14 @@ def extract_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, path, COURSE_HISTORY_SCHEMA)
 
 
+def extract_current_term_weeks_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the current term's week types and numbers as CSV, like the other extracts, and read the files back."""
+    path = run_folder(spark, "csv") + "/current_term_weeks"
+    weeks = current_term_weeks(spark, root)
+    write_csv(weeks, path)
+    return read_csv(spark, path, weeks.schema)
+
+
 # --- profiling of the week-3 snapshot ------------------------------------------
 
 
@@ -320,22 +328,14 @@ def binned_roc_auc(spark: SparkSession, root: str) -> DataFrame:
 
 # --- model step ----------------------------------------------------------------------
 
-# Search budget of the ready-to-run model jobs. The library defaults are the
-# full search (50 trials of 1,000 trees); MLlib fits each tree as several
-# Spark jobs, so these jobs use a small seeded budget that finishes in
-# minutes. Pass larger values to modeling.tune and modeling.refit_best.
-MODEL_TRIALS = 3
-MODEL_TREES = 10
-
-
 def _model_data(spark: SparkSession, root: str) -> ML.ModelInput:
     snap = _snapshot(spark, root)
     return ML.model_input(snap, MP.vocabulary(snap))
 
 
 def _tuned(data: ML.ModelInput):
-    trials = ML.tune(data, trials=MODEL_TRIALS, trees=MODEL_TREES)
-    model = ML.refit_best(data, ML.best_settings(trials), MODEL_TREES)
+    trials = ML.tune(data)
+    model = ML.refit_best(data, ML.best_settings(trials))
     return trials, model
 
 
@@ -344,8 +344,14 @@ def fit_default_model(spark: SparkSession, root: str) -> DataFrame:
     return ML.validation_scores(ML.fit_default_model(data), data)
 
 
+def default_model_confusion(spark: SparkSession, root: str) -> DataFrame:
+    """The default model's confusion matrix on the validation term, written as a table."""
+    scored = fit_default_model(spark, root).select(F.col("target").alias("label"), "prediction")
+    return materialize(MT.confusion_matrix(scored), "default-model-confusion")
+
+
 def tune_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    return ML.tune(_model_data(spark, root), trials=MODEL_TRIALS, trees=MODEL_TREES)
+    return ML.tune(_model_data(spark, root))
 
 
 def test_term_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -377,7 +383,7 @@ def withdrawal_model_run(spark: SparkSession, root: str) -> DataFrame:
     SN.run_extracts(load(spark, root), extracts_root)
     store = run_folder(spark, "snapshots")
     SN.write_weekly_snapshot(spark, extracts_root, store, DEFAULT_PARAMS.week)
-    run = ML.run_model_step(spark, store, run_folder(spark, "model"), trials=MODEL_TRIALS, trees=MODEL_TREES)
+    run = ML.run_model_step(spark, store, run_folder(spark, "model"))
     return run.predictions
 
 

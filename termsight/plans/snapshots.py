@@ -114,9 +114,9 @@ def backfill_snapshots(
 
     The job commits all of its weeks together, so a stopped run leaves no
     partial week behind, and a rerun writes every week once. Weeks without
-    rows get no partition. Returns the store's rows of those weeks.
+    rows are empty afterwards, whatever they held before. Returns the store's rows of those weeks.
     """
     weeks = sorted(set(weeks))
     table = weekly_feature_tables(read_extracts(spark, extracts_root), weeks, params)
-    write_snapshot(table, store_root)
+    write_snapshot(table, store_root, weeks=weeks)
     return read_snapshot_store(spark, store_root, SNAPSHOT_SCHEMA).where(F.col(WEEK_COLUMN).isin(weeks))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,21 +72,30 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens:
 # ---------------------------------------------------------------------------
 
 
-def write_snapshot(df: DataFrame, root: str, week: int | None = None) -> None:
+def write_snapshot(df: DataFrame, root: str, week: int | None = None, weeks: Sequence[int] = ()) -> None:
     """Replace the snapshot of one week (or of every week present in ``df``), keeping all other weeks.
 
     With ``week`` the rows get that week number; without it ``df`` must carry
     a ``week_number`` column. The write uses dynamic partition overwrite:
     files are staged and only the weeks written are swapped in at commit, so
     a stopped attempt leaves the previous files of those weeks in place.
+    ``weeks`` names weeks that ``df`` stands for even where it has no row; such
+    weeks, and a ``week`` without rows, are empty afterwards.
     """
     rows = df.withColumn(WEEK_COLUMN, F.lit(week).cast("int")) if week is not None else df
+    asked = sorted({*weeks, *([week] if week is not None else [])})
+    written = Observation()
+    counts = [F.count_if(F.col(WEEK_COLUMN) == w).alias(f"week_{w}") for w in asked]
     (
-        rows.write.mode("overwrite")
+        (rows.observe(written, *counts) if asked else rows).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(WEEK_COLUMN)
         .parquet(root)
     )
+    # A dynamic overwrite leaves a week alone that has no rows: it gets an empty table of its own.
+    for empty in [w for w in asked if not written.get.get(f"week_{w}")]:
+        nothing = df.sparkSession.createDataFrame([], rows.drop(WEEK_COLUMN).schema)
+        nothing.write.mode("overwrite").parquet(f"{root}/{WEEK_COLUMN}={empty}")
 
 
 def read_snapshot_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

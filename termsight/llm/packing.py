@@ -40,11 +40,14 @@ class WordEncoder:
         self.tokenizer = load_tokenizer(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
+        self.pre_tokens: dict[str, bytes] = {}
         self.letters: dict[str, str] = {}
-        self.sentence_ends = np.array(
-            [i for t, i in self.tokenizer.get_vocab().items() if (s := t.removesuffix("</w>")) and not s.strip(_SENTENCE_ENDS)],
-            np.uint32,
-        )
+        # Whether a token ends a sentence, by id; the extra last place stands for ids outside the vocabulary.
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_sentence = np.zeros(max(vocabulary.values()) + 2, bool)
+        for token, i in vocabulary.items():
+            marks = token.removesuffix("</w>")
+            self.ends_sentence[i] = bool(marks) and not marks.strip(_SENTENCE_ENDS)
 
     def _byte_letters(self, letters: str) -> str:
         """Letters in lower case and in the tokenizer's byte alphabet; empty if one of them needs the full rules."""
@@ -65,12 +68,17 @@ class WordEncoder:
             pre_tokens = [plain, word[-1]] if word[-1] in ".," else [plain]
         else:
             pre_tokens = [p for p, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(word))]
-        return array("I", [piece.id for p in pre_tokens for piece in t.model.tokenize(p)]).tobytes()
+        known = self.pre_tokens
+        for p in pre_tokens:
+            if p not in known:
+                known[p] = array("I", [piece.id for piece in t.model.tokenize(p)]).tobytes()
+        return b"".join([known[p] for p in pre_tokens])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         known = self.words
         if len(known) > REMEMBERED_WORDS:
             known.clear()
+            self.pre_tokens.clear()
         out = []
         for text in texts:
             text = text or ""
@@ -112,8 +120,8 @@ def choose_cuts(positions: np.ndarray, penalties: np.ndarray, capacity: int) ->
 class _Packer:
     """Lays documents end to end and gives out the pieces of finished sequences."""
 
-    def __init__(self, capacity: int, first_id: int, sentence_ends: np.ndarray):
-        self.capacity, self.sequence, self.sentence_ends = capacity, first_id, sentence_ends
+    def __init__(self, capacity: int, first_id: int, ends_sentence: np.ndarray):
+        self.capacity, self.sequence, self.ends_sentence = capacity, first_id, ends_sentence
         self.laid: list[tuple[int | None, int, np.ndarray, int]] = []  # doc_id, start in it, ids, its tokens
         self.tokens = 0
 
@@ -122,18 +130,17 @@ class _Packer:
         self.tokens += len(ids)
 
     def _places(self) -> tuple[np.ndarray, np.ndarray]:
-        positions, penalties, at = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], 0
-        step = max(1, self.capacity // 8)
-        for _, _, ids, _ in self.laid:
-            ends = np.flatnonzero(np.isin(ids[:-1], self.sentence_ends)) + 1
-            inner = np.setdiff1d(np.arange(step, len(ids), step), ends)
-            places = np.concatenate([ends, inner, [len(ids)]]).astype(np.int64)
-            price = np.repeat([SENTENCE_PENALTY, INNER_PENALTY, 0], [len(ends), len(inner), 1])
-            order = np.argsort(places, kind="stable")
-            positions.append(places[order] + at)
-            penalties.append(price[order])
-            at += len(ids)
-        return np.concatenate(positions), np.concatenate(penalties)
+        """Where cuts may fall, and what each costs."""
+        ids = np.concatenate([laid[2] for laid in self.laid])
+        price = np.full(len(ids) + 1, -1, np.int8)
+        step, at = max(1, self.capacity // 8), 0
+        for _, _, part, _ in self.laid:
+            price[at + step : at + len(part) : step] = INNER_PENALTY
+            at += len(part)
+        price[1:][self.ends_sentence.take(ids, mode="clip")] = SENTENCE_PENALTY
+        price[np.cumsum([0, *(len(laid[2]) for laid in self.laid)])] = 0
+        positions = np.flatnonzero(price >= 0)
+        return positions, price[positions]
 
     def pieces(self, last: bool) -> Iterator[tuple]:
         """Pieces of full windows; the open last window waits for more documents unless ``last``."""
@@ -185,7 +192,7 @@ def pack_documents(
 
     def rows(batches: Iterator[dict]) -> Iterator[dict]:
         encoder = WordEncoder(tokenizer_file)
-        packer = _Packer(capacity, TaskContext.get().partitionId() << 36, encoder.sentence_ends)
+        packer = _Packer(capacity, TaskContext.get().partitionId() << 36, encoder.ends_sentence)
         end = np.array([end_id], "<u4")
 
         def table(last: bool) -> dict:

@@ -6,7 +6,9 @@ of the sketch and passes every set on to the children named by its tokens
 there, so similar sets stay together and others part. Small nodes are compared
 exhaustively, large ones by way of a leader that differs from node to node.
 Independent trees repeat this until hardly any similar pair can stay apart.
-What the sketches find close is confirmed on the full shingle sets.
+What the sketches find close is confirmed on the full shingle sets. Where a
+large node still holds several groups after that, all sets of different groups
+are compared, in blocks, so no link between groups depends on the leader.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ DEPTHS = (5, 10)
 EXTRA_BRANCHES = 0.2
 # Nodes up to this size are compared exhaustively.
 SMALL_NODE = 8
+# Blocks of a large node hold about this many sets, or this many shingles if that is reached first.
+BLOCK_SETS = 256
+BLOCK_SHINGLES = 1 << 16
 # Sketches whose estimate lies this far under the threshold are not looked at again: 3 standard errors.
 SLACK = 0.14
 
@@ -82,8 +87,8 @@ def _sketches(texts: DataFrame, size: int) -> DataFrame:
     return map_texts(texts, rows, "doc_id long, n_shingles long, set_id binary, sketch binary")
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, closeness) of sets that share a node and whose sketches and sizes allow the similarity; a < b."""
+def _members(sets: DataFrame) -> DataFrame:
+    """(node, doc_id, n, leader) of every set in a node of n > 1 sets."""
 
     def rows(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
@@ -96,7 +101,11 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     nodes = reached.groupBy(F.col("node").alias("at")).agg(
         F.count("*").alias("n"), F.expr("min_by(doc_id, xxhash64(doc_id, node))").alias("leader")
     )
-    members = reached.join(nodes.where("n > 1"), F.col("node") == F.col("at")).select("node", "doc_id", "n", "leader")
+    return materialize(reached.join(nodes.where("n > 1"), F.col("node") == F.col("at")).select("node", "doc_id", "n", "leader"), "members")
+
+
+def _candidates(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """(a, b, closeness) of sets that share a node and whose sketches and sizes allow the similarity; a < b."""
     small = members.where(F.col("n") <= SMALL_NODE).groupBy("node").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
     exhaustive = small.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b"))
     led = members.where(F.col("n") > SMALL_NODE).select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
@@ -138,6 +147,77 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return map_texts(joined, rows, "a long, b long")
 
 
+def links_between(one: list[dict], two: list[dict], percent: int) -> list[tuple[int, int]]:
+    """One linked pair for each two groups that are linked between two blocks of sets (doc_id, group, shingles)."""
+    sets = [[np.frombuffer(m["shingles"], "<u8") for m in block] for block in (one, two)]
+    sizes = [np.array([len(s) for s in block]) for block in sets]
+    groups = [np.array([m["group"] for m in block]) for block in (one, two)]
+    shared = np.intersect1d(*map(np.concatenate, sets))
+    if not len(shared):
+        return []
+    tables = []
+    for block, size in zip(sets, sizes):
+        found = np.concatenate(block)
+        place = np.minimum(np.searchsorted(shared, found), len(shared) - 1)
+        hit = shared[place] == found
+        table = np.zeros((len(block), len(shared)), np.float32)
+        table[np.repeat(np.arange(len(block)), size)[hit], place[hit]] = 1
+        tables.append(table)
+    common = tables[0] @ tables[1].T
+    linked = 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
+    pairs = {(groups[0][i], groups[1][j]): (one[i]["doc_id"], two[j]["doc_id"]) for i, j in np.argwhere(linked & (groups[0][:, None] != groups[1]))}
+    return list(pairs.values())
+
+
+def _links_across_groups(sets: DataFrame, members: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between different groups that meet in a large node.
+
+    The sets outside a node's main group are compared with all others, on
+    their full shingles. Blocks bound what a task holds, and a hot node's
+    blocks spread over many tasks.
+    """
+    grouped = sets.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")
+    )
+    large = members.where(F.col("n") > SMALL_NODE).select("node", "doc_id").join(grouped, "doc_id")
+    mixed = (
+        large.groupBy("node", "group").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+        .groupBy(F.col("node").alias("at"))
+        .agg(
+            F.max_by("group", "n").alias("main"), F.count("*").alias("groups"),
+            F.ceil(F.greatest(F.sum("n") / BLOCK_SETS, F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks"),
+        )
+        .where("groups > 1")
+    )
+    placed = materialize(
+        large.join(mixed, F.col("node") == F.col("at")).select(
+            "node", "doc_id", "group", (F.col("group") == F.col("main")).alias("in_main"), F.expr("pmod(xxhash64(doc_id), blocks)").alias("block")
+        ),
+        "mixed-nodes",
+    )
+
+    def shingles(batches: Iterator[dict]) -> Iterator[dict]:
+        for batch in batches:
+            yield {"id": batch["doc_id"], "shingles": [shingle_set(t, size).tobytes() for t in batch["text"]]}
+
+    wanted = texts.join(placed.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    blocks = materialize(
+        placed.join(map_texts(wanted, shingles, "id long, shingles binary"), F.col("doc_id") == F.col("id"))
+        .groupBy("node", "in_main", "block").agg(F.collect_list(F.struct("doc_id", "group", "shingles")).alias("sets")),
+        "blocks",
+    )
+
+    def compare(batches: Iterator[dict]) -> Iterator[dict]:
+        for batch in batches:
+            found = [pair for one, two in zip(batch["one"], batch["two"]) for pair in links_between(one, two, percent)]
+            yield {"a": [a for a, _ in found], "b": [b for _, b in found]}
+
+    one = blocks.where("NOT in_main").select("node", F.col("block").alias("block_one"), F.col("sets").alias("one"))
+    two = blocks.select("node", "in_main", "block", F.col("sets").alias("two"))
+    met = one.join(two, "node").where("in_main OR block_one <= block").select("one", "two")
+    return map_texts(met, compare, "a long, b long")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -155,7 +235,8 @@ def near_duplicate_groups(
     equal = materialize(found.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "equal-sets")
     firsts = equal.select(F.col("first_id").alias("doc_id")).distinct()
     sets = materialize(found.join(firsts, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "sketch"), "sets")
-    pairs = materialize(_candidates(sets, percent), "close-pairs")
+    members = _members(sets)
+    pairs = materialize(_candidates(sets, members, percent), "close-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     near = materialize(texts.join(ends, "doc_id").dropDuplicates(["doc_id"]), "near-texts")
 
@@ -170,7 +251,9 @@ def near_duplicate_groups(
         .join(one, "a", "left").join(two, "b", "left")
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
     )
-    links = links.unionByName(_confirmed(open_pairs, near, shingle_words, percent))
+    links = links.unionByName(_confirmed(open_pairs, near, shingle_words, percent)).unionByName(
+        _links_across_groups(sets, members, groups, texts, shingle_words, percent)
+    )
     same = found.join(equal, "set_id").where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     groups = connected_components(materialize(links, "links"))
     joined = (

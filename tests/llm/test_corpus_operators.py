@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from termsight.llm.decontamination import benchmark_matches, closest_end
 from termsight.llm.licenses import license_notices
 from termsight.llm.line_dedup import add_documents, delete_documents, drop_shared_lines
-from termsight.llm.near_duplicates import near_duplicate_groups
+from termsight.llm.near_duplicates import links_between, near_duplicate_groups
 from termsight.llm.packing import pack_documents
 from termsight.llm.passages import remove_passages, repeated_passages
 from termsight.llm.quality import judge_quality
-from termsight.llm.texts import load_tokenizer, tokenizer_path
+from termsight.llm.texts import load_tokenizer, shingle_set, tokenizer_path
 from termsight.llm.token_counts import count_tokens
 from termsight.llm.tool_calls import link_tool_calls
 from termsight.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -111,6 +111,17 @@ def test_near_duplicates_equal_exhaustive_comparison(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), c) for i, c in enumerate(component)}
 
 
+def test_blocks_of_sets_are_compared_exactly():
+    base = prose(31, 60).split()
+    texts = [" ".join(base[: 60 - cut]) for cut in range(0, 30, 3)] + [prose(32, 60), ""]
+    block = [{"doc_id": i, "group": i, "shingles": shingle_set(t, 3).tobytes()} for i, t in enumerate(texts)]
+    sets = [set(shingle_set(t, 3).tolist()) for t in texts]
+    linked = {(a, b) for a in range(6) for b in range(6, 12) if 100 * len(sets[a] & sets[b]) >= 85 * max(1, len(sets[a] | sets[b]))}
+    assert linked and set(links_between(block[:6], block[6:], 85)) == linked
+    assert links_between([m | {"group": 0} for m in block[:6]], [m | {"group": 0} for m in block[6:]], 85) == []
+    assert links_between(block[-1:], block[:3], 85) == []
+
+
 def kept_texts(docs, index):
     return {r.doc_id: r.text for r in drop_shared_lines(docs, index).collect()}
 

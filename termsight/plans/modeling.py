@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -40,6 +40,9 @@ SEARCH_SPACE = (
 # second-order split penalty, so the searched penalty is divided by this.
 GAMMA_TO_MIN_INFO_GAIN = 1000.0
 
+# Training rows in a stored part of the model input.
+ROWS_PER_PART = 1_000_000
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -133,7 +136,9 @@ def model_input(snapshot: DataFrame, vocab: DataFrame, params: RunParams = DEFAU
     """Encode the snapshot rows of the three splits for MLlib, with a ``weight`` column.
 
     ``weight`` is the class weight (training negatives / positives) for
-    positives and 1 for negatives.
+    positives and 1 for negatives. Rows are stored in an order that depends on
+    their values alone, so the samples that a fit draws do not depend on the
+    order in which the snapshot was read.
     """
     encoder = fit_encoder(snapshot, vocab, params)
     encoded = encoder.encode(with_split(snapshot, params))
@@ -143,7 +148,9 @@ def model_input(snapshot: DataFrame, vocab: DataFrame, params: RunParams = DEFAU
     encoded = encoded.withColumn(
         "weight", F.when(F.col("target") == 1, F.lit(weight if weight is not None else 1.0)).otherwise(F.lit(1.0))
     )
-    return ModelInput(materialize(encoded), encoder, weight)
+    parts = 8 + (counts["neg"] + counts["pos"]) // ROWS_PER_PART
+    stored = encoded.repartition(parts, "student_id", "term_code").sortWithinPartitions("student_id", "term_code", *snapshot.columns)
+    return ModelInput(materialize(stored), encoder, weight)
 
 
 def score(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -247,10 +254,6 @@ def holdout_row(model_name: str, split: str, scored: DataFrame) -> DataFrame:
     )
 
 
-def settings_dict(settings: TreeSettings) -> dict:
-    return asdict(settings)
-
-
 @dataclass
 class ModelRun:
     """Everything one model step reports, as DataFrames read back from its output folder."""

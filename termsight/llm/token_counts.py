@@ -2,8 +2,11 @@
 
 Byte-level BPE never merges across pre-tokens, so a document's token count is
 the sum, over its distinct pre-tokens, of how often each occurs times how many
-pieces it has. Pieces are counted once per distinct pre-token of a worker and
-joined to each document's pre-token frequencies.
+pieces it has. A first pass finds the distinct words of the corpus, each with
+the white space before it, which makes it one or a few whole pre-tokens; their
+pieces are counted once. A second pass takes each document's word frequencies.
+Words that most documents share are looked up from a broadcast table of bounded
+size, so no hot word is ever shuffled; the others are joined.
 """
 
 from __future__ import annotations
@@ -12,63 +15,81 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termsight.llm.texts import id_and_text, load_tokenizer, map_texts
+from termsight.session import materialize
 
-# Pre-tokens whose piece counts a worker remembers before it starts afresh; bounds its memory, not the result.
-REMEMBERED_PRE_TOKENS = 1_000_000
+# Words in the broadcast table, and the characters of the longest word that is shared between documents: a longer one
+# hardly ever occurs twice and is counted where it stands. Together they bound the broadcast table.
+COMMON_WORDS = 100_000
+LONGEST_SHARED = 64
+# Distinct words that a worker gathers before it passes them on; bounds its memory, not the result.
+GATHERED_WORDS = 500_000
 
-# White space that a pre-token boundary depends on: runs of two or more, and at either end.
-_RUNS = re.compile(r"\s\s|\A\s|\s\Z")
+# White space as the tokenizer sees it: Python's, without the four separator control characters.
+_SPACE = r"[^\S\x1c-\x1f]"
+_STARTS_WITH_SPACE = re.compile(_SPACE)
+# Runs of white space, and white space at either end, where a word's own white space is not plain to see.
+_RUNS = re.compile(rf"{_SPACE}{_SPACE}|\A{_SPACE}|{_SPACE}\Z")
+_WORDS = re.compile(rf"{_SPACE}*[\S\x1c-\x1f]+|{_SPACE}+")
+
+
+def word_frequencies(text: str) -> Counter:
+    """How often each word occurs, with the white space before it; a single space is left out.
+
+    A text that begins without white space gets a line feed there, which is one piece more.
+    """
+    if not _RUNS.search(text):
+        found = Counter(f"\n{text}".replace("\n", " \n").split(" "))
+        del found[""]
+        return found
+    words = _WORDS.findall(text if _STARTS_WITH_SPACE.match(text) else f"\n{text}")
+    return Counter(w[1:] if w[0] == " " and len(w) > 1 and not _STARTS_WITH_SPACE.match(w, 1) else w for w in words)
 
 
 class PieceCounter:
-    """Counts tokens of texts as the tokenizer's own ``encode`` would."""
+    """Counts a tokenizer's pieces in single words, and in the texts that hold its special strings."""
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, int] = {}
-        self.words: dict[str, int] = {}
-
-    def _count_word(self, word: str) -> int:
-        """Pieces of a word with the white space before it, from those of its pre-tokens."""
-        total = 0
-        letters = word[1:-1] if word[-1] in ".," else word[1:]
-        if word[0] == " " and letters.isascii() and letters.isalpha():
-            # The commonest words split in a plain way; the byte-level alphabet writes a space as G with a dot.
-            pre_tokens = ["\u0120" + letters, word[-1]] if word[-1] in ".," else ["\u0120" + letters]
-        else:
-            pre_tokens = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
-        for pre_token in pre_tokens:
-            if pre_token not in self.pieces:
-                self.pieces[pre_token] = len(self.tokenizer.model.tokenize(pre_token))
-            total += self.pieces[pre_token]
-        return total
-
-    def counts(self, texts: list[str | None]) -> list[int]:
-        """Tokens per text; a null or empty text has none."""
-        frequencies: list[Counter | int] = []
-        known = self.words
-        if len(known) + len(self.pieces) > REMEMBERED_PRE_TOKENS:
-            known.clear()
-            self.pieces.clear()
-        for text in texts:
-            if not text:
-                frequencies.append(0)
-            elif _RUNS.search(text) or any(s in text for s in self.special):
-                frequencies.append(len(self.tokenizer.encode(text, add_special_tokens=False).ids))
-            else:
-                # A word keeps the white space before it: "\n" visibly, a space by having none. The text's first
-                # word gets a line feed too, whose one piece is taken off again.
-                found = Counter(f"\n{text}".replace("\n", " \n").split(" "))
-                del found[""]
-                for w in found:
-                    if w not in known:
-                        known[w] = self._count_word(w if w[0] == "\n" else f" {w}")
-                frequencies.append(found)
-        return [f if isinstance(f, int) else sum(known[w] * n for w, n in f.items()) - 1 for f in frequencies]
+
+    def holds_special(self, text: str) -> bool:
+        return any(s in text for s in self.special)
+
+    def pieces(self, word: str) -> int:
+        """Pieces of a word as ``word_frequencies`` writes it."""
+        whole = word if _STARTS_WITH_SPACE.match(word) else f" {word}"
+        return sum(len(self.tokenizer.model.tokenize(p)) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(whole))
+
+    def tokens(self, text: str) -> int:
+        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def word_pieces(texts: DataFrame, tokenizer_file: str) -> DataFrame:
+    """(word, n_docs, pieces) of every distinct word of up to LONGEST_SHARED characters."""
+
+    def distinct(batches: Iterator[dict]) -> Iterator[dict]:
+        found: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                found.update(word_frequencies(text or "").keys())
+                if len(found) > GATHERED_WORDS:
+                    yield {"word": list(found), "n_docs": list(found.values())}
+                    found.clear()
+        yield {"word": list(found), "n_docs": list(found.values())}
+
+    def count(batches: Iterator[dict]) -> Iterator[dict]:
+        counter = PieceCounter(tokenizer_file)
+        for batch in batches:
+            yield {**batch, "pieces": [counter.pieces(w) for w in batch["word"]]}
+
+    words = map_texts(texts.select("text"), distinct, "word string, n_docs long").where(F.length("word") <= LONGEST_SHARED)
+    words = words.groupBy("word").agg(F.sum("n_docs").alias("n_docs"))
+    return map_texts(words, count, "word string, n_docs long, pieces long")
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -78,17 +99,43 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     repeated results; an empty table gives an empty result. Special tokens'
     strings inside a text count as the tokenizer reads them by default.
     """
+    texts = id_and_text(docs, id_col, text_col)
+    pieces = materialize(word_pieces(texts, tokenizer_file), "word-pieces")
+    common = pieces.orderBy(F.desc("n_docs"), "word").limit(COMMON_WORDS).select("word", "pieces").collect()
+    known = docs.sparkSession.sparkContext.broadcast(dict(map(tuple, common)))
 
     def rows(batches: Iterator[dict]) -> Iterator[dict]:
-        counter = PieceCounter(tokenizer_file)
+        counter, shared = PieceCounter(tokenizer_file), known.value
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            ids, texts = batch["doc_id"], batch["text"]
-            for at in range(0, len(ids), 1000):
-                part = texts[at : at + 1000]
-                yield {
-                    "doc_id": ids[at : at + 1000],
-                    "n_bytes": [len((t or "").encode()) for t in part],
-                    "n_tokens": counter.counts(part),
-                }
-
-    return map_texts(id_and_text(docs, id_col, text_col), rows, "doc_id long, n_bytes long, n_tokens long")
+            out: dict = {n: [] for n in ("row", "doc_id", "n_bytes", "n_tokens", "words", "times")}
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                total, words, times = 0, [], []
+                if text and counter.holds_special(text):
+                    total = counter.tokens(text)
+                elif text:
+                    total = 0 if _STARTS_WITH_SPACE.match(text) else -1
+                    for word, n in word_frequencies(text).items():
+                        if (found := shared.get(word)) is not None:
+                            total += found * n
+                        elif len(word) > LONGEST_SHARED:
+                            total += counter.pieces(word) * n
+                        else:
+                            words.append(word)
+                            times.append(n)
+                for name, value in zip(out, (row, doc_id, len((text or "").encode()), total, words, times)):
+                    out[name].append(value)
+                row += 1
+            yield out
+
+    schema = "row long, doc_id long, n_bytes long, n_tokens long, words array<string>, times array<long>"
+    counted = materialize(map_texts(texts, rows, schema), "word-frequencies")
+    rarer = counted.where(F.size("words") > 0).select("row", F.explode(F.arrays_zip("words", "times")).alias("w"))
+    more = (
+        rarer.select(F.col("row").alias("of_row"), F.col("w.words").alias("word"), F.col("w.times").alias("times"))
+        .join(pieces.select("word", "pieces"), "word")
+        .groupBy("of_row").agg(F.sum(F.col("times") * F.col("pieces")).alias("more"))
+    )
+    return counted.join(more, F.col("row") == F.col("of_row"), "left").select(
+        "doc_id", "n_bytes", (F.col("n_tokens") + F.coalesce("more", F.lit(0))).alias("n_tokens")
+    )

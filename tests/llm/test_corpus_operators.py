@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from termsight.llm import token_counts
 from termsight.llm.decontamination import benchmark_matches, closest_end
 from termsight.llm.licenses import license_notices
 from termsight.llm.line_dedup import add_documents, delete_documents, drop_shared_lines
@@ -68,6 +69,17 @@ def test_token_counts_equal_the_tokenizer(spark, odd):
         assert (row.n_bytes, row.n_tokens) == (len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False).ids))
 
 
+def test_word_pieces_add_up_to_the_tokens_of_any_text(spark, monkeypatch):
+    """Also when no word is common enough to be looked up, so that every one is joined."""
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\u3000", "a", "it's", "Élan", "12", "!?", "\x85", "x" * 70]
+    texts = ["".join(parts[zlib.crc32(f"{i}.{k}".encode()) % len(parts)] for k in range(12)) for i in range(400)]
+    path = tokenizer_path("byte_bpe_50k.json")
+    wanted = {i: len(load_tokenizer(path).encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    for common in (token_counts.COMMON_WORDS, 0):
+        monkeypatch.setattr(token_counts, "COMMON_WORDS", common)
+        assert {r.doc_id: r.n_tokens for r in count_tokens(docs_of(spark, texts), path).collect()} == wanted
+
+
 def test_packing_is_an_exact_partition_with_little_padding(spark):
     texts = [*ODD, *(prose(i, 40 * i) for i in range(60))]
     path = tokenizer_path("word_bpe_49k.json")

@@ -1,28 +1,15 @@
 """Reusable DataFrame operators for entity-by-period data."""
 
-from termsight.operators.history import (
-    per_period_totals,
-    previous_value,
-    prior_occurrences,
-    prior_ratio,
-    running_ratio,
-    running_record_counts,
-)
-from termsight.operators.joins import MAX_BROADCAST_ROWS, checked_broadcast, enrich, restrict_to, row_count_at_most
-from termsight.operators.sets import dedupe, stack
+from termsight.operators.history import previous_value, prior_ratio, running_ratio, running_record_counts
+from termsight.operators.joins import restrict_to, spread_join
+from termsight.operators.sets import stack
 
 __all__ = [
-    "MAX_BROADCAST_ROWS",
-    "checked_broadcast",
-    "dedupe",
-    "enrich",
-    "per_period_totals",
     "previous_value",
-    "prior_occurrences",
     "prior_ratio",
     "restrict_to",
-    "row_count_at_most",
     "running_ratio",
     "running_record_counts",
+    "spread_join",
     "stack",
 ]

@@ -22,11 +22,6 @@ def _cols(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-def per_period_totals(df: DataFrame, keys: Sequence[str], hit: Column, hits: str = "hits", rows: str = "rows") -> DataFrame:
-    """One row per key combination with the sum of a 0/1 ``hit`` column and the row count."""
-    return df.groupBy(*keys).agg(F.sum(hit).alias(hits), F.count(F.lit(1)).alias(rows))
-
-
 def prior_ratio(
     per_period: DataFrame,
     entity: str | Sequence[str],
@@ -64,26 +59,6 @@ def running_ratio(
     return per_period.withColumn(out, F.when(den > 0, num / den))
 
 
-def prior_occurrences(
-    df: DataFrame,
-    entity: str | Sequence[str],
-    item: str,
-    period: str,
-    count: str = "rows",
-    prior: str = "prior",
-) -> DataFrame:
-    """Per entity, item and period: the rows there (``count``) and the rows of the same
-    entity and item in strictly earlier periods (``prior``).
-
-    Items are matched null-safely: a null item matches the entity's other null
-    items, since window partitions group nulls together.
-    """
-    keys = [*_cols(entity), item]
-    per = df.groupBy(*keys, period).agg(F.count(F.lit(1)).alias(count))
-    w = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
-    return per.withColumn(prior, F.coalesce(F.sum(count).over(w), F.lit(0)).cast("long"))
-
-
 def running_record_counts(
     df: DataFrame,
     entity: str | Sequence[str],

@@ -1,4 +1,4 @@
-"""Join operators: checked broadcast, lookup enrichment and semi-join restriction."""
+"""Join operators: semi-join restriction, and a lookup join that spreads hot keys."""
 
 from __future__ import annotations
 
@@ -7,30 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows a lookup may hold to be broadcast to every task.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; stops reading after ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast join only for a side proven to hold at most ``max_rows`` rows.
-
-    Larger sides are returned unhinted, so the planner and AQE choose a shuffle
-    join (and split skewed partitions) instead.
-    """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def enrich(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | object, how: str = "inner") -> DataFrame:
-    """Join a fact table to a lookup; inner by default, so unmatched facts drop."""
-    return fact.join(dim, on=on, how=how)
-
 
 def restrict_to(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Keep the rows of ``df`` whose key occurs in ``keys`` (SQL ``IN (subquery)``), without duplicating them."""
     cols = [on] if isinstance(on, str) else list(on)
     return df.join(keys.select(*cols), on=cols, how="left_semi")
+
+
+def spread_join(fact: DataFrame, lookup: DataFrame, key: str, by: str, parts: int = 16) -> DataFrame:
+    """Inner join in which the rows of one ``key`` go to ``parts`` tasks, by the value of ``by``.
+
+    ``lookup`` is copied that many times. For streaming joins, whose skewed
+    partitions Spark does not split by itself.
+    """
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    part = F.pmod(F.xxhash64(by), F.lit(parts)).cast("int")
+    return fact.withColumn("_part", part).join(copies, [key, "_part"]).drop("_part")

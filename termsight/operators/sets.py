@@ -10,8 +10,3 @@ from pyspark.sql import DataFrame
 def stack(*frames: DataFrame) -> DataFrame:
     """Union by column name, keeping duplicates; columns missing from a frame become null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def dedupe(df: DataFrame) -> DataFrame:
-    """Whole-row distinct."""
-    return df.distinct()

@@ -72,7 +72,7 @@ def term_code_parts(src: SourceTables) -> DataFrame:
 
 
 def eligible_term_ids(src: SourceTables, params: RunParams) -> DataFrame:
-    return F.broadcast(eligible_terms(src, params).select("term_id", "term_code"))
+    return src.small_or_plain("term_calendar", eligible_terms(src, params).select("term_id", "term_code"))
 
 
 def regular_terms(src: SourceTables, fall_spring_only: bool = False) -> DataFrame:

@@ -263,6 +263,7 @@ class ModelRun:
     class_weight: DataFrame
     trials: DataFrame
     holdout: DataFrame
+    default_confusion: DataFrame
 
 
 def run_model_step(
@@ -277,18 +278,18 @@ def run_model_step(
 
     Reads the latest snapshot (highest week number), encodes it with a
     vocabulary of all its rows, splits it by term, writes the class balance
-    and weight, fits the default model and reports its validation metrics,
+    and weight, fits the default model, reports its validation metrics and confusion matrix,
     runs the search, refits the best configuration on the training split,
     and writes the test predictions and both models' metrics. Every output is
     a table under ``out_root``, replaced whole.
     """
-    from termsight.plans.model_prep import class_balance, class_weight, temporal_split, vocabulary, model_matrix
+    from termsight.plans.model_prep import class_balance, class_weight, temporal_split, vocabulary
     from termsight.sources.files import read_latest_snapshot
     from termsight.sources.schemas import SNAPSHOT_SCHEMA
 
     snapshot = materialize(read_latest_snapshot(spark, store_root, SNAPSHOT_SCHEMA))
     vocab = vocabulary(snapshot)
-    split_rows = temporal_split(model_matrix(snapshot, vocab), params)
+    split_rows = temporal_split(snapshot, params)
     data = model_input(snapshot, vocab, params)
 
     def write(name: str, df: DataFrame) -> DataFrame:
@@ -298,6 +299,7 @@ def run_model_step(
     balance = write("class_balance", class_balance(split_rows))
     weight = write("class_weight", class_weight(split_rows))
     default_scores = validation_scores(fit_default_model(data, params.seed), data)
+    confusion = write("default_confusion", MT.confusion_matrix(default_scores, "target"))
     trial_table = write("tuning_trials", tune(data, trials=trials, trees=trees, seed=params.seed))
     model = refit_best(data, best_settings(trial_table), trees, params.seed)
     predictions = write("test_term_predictions", prediction_table(model, data))
@@ -305,7 +307,7 @@ def run_model_step(
         "holdout_report",
         holdout_row("default", "validation", default_scores).unionByName(holdout_row("tuned", "test", predictions)),
     )
-    return ModelRun(predictions, balance, weight, trial_table, holdout)
+    return ModelRun(predictions, balance, weight, trial_table, holdout, confusion)
 
 
 def risk_by_week(model: GBTClassificationModel, encoder: Encoder, weekly: DataFrame, term_code: str) -> DataFrame:

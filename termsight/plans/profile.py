@@ -54,8 +54,8 @@ DISCRETE_COLUMNS = (
     "target",
 )
 
-# Exact to 1e-12 and room for sums up to 1e26.
-MEAN_TYPE = T.DecimalType(38, 12)
+# Values are summed as shares of their column's power of ten: 20 places, and room for 10^17 rows.
+MEAN_TYPE = T.DecimalType(38, 20)
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 QUANTILE_NAMES = ("p05", "p25", "p50", "p75", "p95")
@@ -182,6 +182,11 @@ def column_profile(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, exac
     and kurtosis below 4 values, and both are null for a constant column.
     """
     long = long_values(df, columns)
+    # One row per profiled column, so the powers of ten are small enough to broadcast.
+    most = long.groupBy("column_name").agg(F.max(F.abs("value")).alias("_most"))
+    power = F.when(F.col("_most") > 0, F.pow(F.lit(10.0), F.floor(F.log10("_most")))).otherwise(1.0)
+    scaled = long.join(F.broadcast(most.select("column_name", power.alias("_power"))), "column_name")
+    share = (F.col("value") / F.col("_power")).try_cast(MEAN_TYPE)
     n = F.count(F.lit(1))
     moments = [
         n.alias("value_count"),
@@ -190,16 +195,17 @@ def column_profile(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, exac
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         # Summed as decimals, so the mean does not depend on the order rows are added in.
-        F.avg(F.col("value").cast(MEAN_TYPE)).cast("double").alias("mean"),
+        F.when(F.max("_power") == float("inf"), F.avg("value"))
+        .otherwise(F.avg(share).cast("double") * F.max("_power")).alias("mean"),
         F.stddev_samp("value").alias("_std"),
         F.stddev_pop("value").alias("_std_pop"),
         F.skewness("value").alias("_g1"),
         F.kurtosis("value").alias("_g2"),
     ]
     if exact_quantiles:
-        stats = long.groupBy("column_name").agg(*moments).join(interpolated_quantiles(long), "column_name", "left")
+        stats = scaled.groupBy("column_name").agg(*moments).join(interpolated_quantiles(long), "column_name", "left")
     else:
-        stats = long.groupBy("column_name").agg(
+        stats = scaled.groupBy("column_name").agg(
             *moments, F.percentile_approx("value", list(QUANTILES), 10000).alias("_q")
         )
     nn = F.col("value_count").cast("double")

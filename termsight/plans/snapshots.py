@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsight.operators import stack
 from termsight.plans import extracts as X
 from termsight.plans import features as FT
 from termsight.plans.params import DEFAULT_PARAMS, RunParams
@@ -58,7 +58,7 @@ def run_extracts(src: SourceTables, out_root: str, params: RunParams = DEFAULT_P
         .select(F.lit(name).alias("extract_name"), "row_count", F.lit(i).alias("_order"))
         for i, name in enumerate(EXTRACT_SCHEMAS)
     ]
-    return reduce(DataFrame.unionByName, counts).orderBy("_order").drop("_order")
+    return stack(*counts).orderBy("_order").drop("_order")
 
 
 def read_extract(spark: SparkSession, out_root: str, name: str) -> DataFrame:

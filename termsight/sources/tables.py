@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,10 +12,6 @@ from termsight.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 MAX_BROADCAST_ROWS = 100_000
 
 
-# Size checks already made in this process, keyed by table, limit and file list.
-_CHECKED_SIZES: dict[tuple[str, int, str], bool] = {}
-
-
 class SchemaMismatchError(TypeError):
     """A stored column cannot be read as its declared type."""
 
@@ -84,7 +78,7 @@ class SourceTables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._small: dict[str, bool] = {}
+        self._small: dict[tuple[str, int], bool] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -101,20 +95,11 @@ class SourceTables:
     def is_small(self, name: str, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
         """True when the table is proven to hold at most ``max_rows`` rows (reads at most max_rows + 1).
 
-        A table read from files is checked once per set of files: the answer
-        is kept for later jobs of the process under the hash of its file list.
+        Each table is checked once for each limit.
         """
-        if name not in self._small:
-            df = self.table(name)
-            files = df.inputFiles() if self.root is not None else []
-            key = (name, max_rows, hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()) if files else None
-            if key is not None and key in _CHECKED_SIZES:
-                self._small[name] = _CHECKED_SIZES[key]
-            else:
-                self._small[name] = df.limit(max_rows + 1).count() <= max_rows
-                if key is not None:
-                    _CHECKED_SIZES[key] = self._small[name]
-        return self._small[name]
+        if (name, max_rows) not in self._small:
+            self._small[name, max_rows] = self.table(name).limit(max_rows + 1).count() <= max_rows
+        return self._small[name, max_rows]
 
     def lookup(self, name: str) -> DataFrame:
         """The table with a broadcast hint when it is proven small, else as it is."""

@@ -63,7 +63,7 @@ def start_label_stream(
         uid_labels(enrollment, src, params)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(changelog_root))
+        .foreachBatch(changelog_writer(changelog_root, UID_LABEL_SCHEMA, ("student_uid", "term_code")))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -1,17 +1,21 @@
 """Removal of passages that repeat within a corpus, by hashed units of text.
 
-Each line is cut at sentence ends into units of a few words at least. Units are
-normalised (case, white space) and hashed; digests are grouped over the whole
-corpus, and the occurrence in the document with the smallest id is kept. Runs
-of repeated units that are long enough are passages to remove; their offsets
-refer to the text as it was given.
+Units end at line ends, at sentence ends, and within long sentences at words
+that their neighbours choose, so a copied passage is cut alike wherever it
+starts. Each three neighbouring units are normalised (case, white space) and
+hashed together; digests are grouped over the whole corpus, and the occurrence
+in the document with the smallest id is kept. Unbroken runs of repeated digests
+that are long enough are passages to remove, so every word in them stands
+between the same neighbours elsewhere. Offsets refer to the text as it was given.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,63 +23,94 @@ from pyspark.sql import functions as F
 from termsight.llm.texts import id_and_text, map_texts
 from termsight.session import materialize
 
-_SENTENCE = re.compile(r"[^\n.!?]*[.!?]+|[^\n.!?]+|\n")
+# A word with the white space before it, and with the line end if one follows.
+_WORD = re.compile(r"[^\S\n]*([^\s.!?]+[.!?]*|[.!?]+)(?:[^\S\n]*\n)?")
 
-# Words in a unit, save at the end of a line, where fewer are left out if they are under LEAST_WORDS.
-UNIT_WORDS = 5
-LEAST_WORDS = 3
+# Neighbouring units that are hashed together.
+TOGETHER = 3
 
 SPANS = "doc_id long, start long, end long, n_words long, first_doc_id long"
 
 
-def units(text: str | None) -> Iterator[tuple[int, int, int, int]]:
-    """(digest, start, end, words) of a text's units, in order."""
-    start, words = 0, []
+@lru_cache(maxsize=1 << 17)
+def _rank(word: str) -> int:
+    return 1 + xxhash.xxh32_intdigest(word)
 
-    for found in _SENTENCE.finditer(text or ""):
-        piece = found.group()
-        if not words:
-            start = found.start()
-        words += piece.split()
-        if words and (len(words) >= UNIT_WORDS or piece == "\n"):
-            if len(words) >= LEAST_WORDS:
-                yield xxhash.xxh3_64_intdigest(" ".join(words).lower()) - (1 << 63), start, found.end(), len(words)
-            words = []
-    if len(words) >= LEAST_WORDS:
-        yield xxhash.xxh3_64_intdigest(" ".join(words).lower()) - (1 << 63), start, len(text or ""), len(words)
+
+def unit_bounds(ranks: np.ndarray, width: int) -> list[int]:
+    """Where units start, and the number of words: a unit ends at each rank 0, and at the lowest rank of any ``width`` words."""
+    ends = ranks == 0
+    if len(ranks) >= width:
+        # Backwards, so that of equal ranks the last one counts.
+        lowest = np.lib.stride_tricks.sliding_window_view(ranks[::-1], width).argmin(axis=1)
+        ends[len(ranks) - 1 - lowest - np.arange(len(lowest))] = True
+    return [0, *(np.flatnonzero(ends) + 1).tolist()]
+
+
+def unit_groups(text: str | None, least_words: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """(digest, start, end, first word, word after the last) of each three neighbouring units of a text, in order.
+
+    A unit has at most two fifths of ``least_words``, so a passage of that many
+    whole sentences' words has three units, and so has any run of 2.5 times as many.
+    """
+    found = list(_WORD.finditer(text or ""))
+    if not found:
+        return
+    words = [m[1].lower() for m in found]
+    closed = (w[-1] in ".!?" or m.end() > m.end(1) for w, m in zip(words, found))
+    ranks = np.fromiter((0 if c else _rank(w) for w, c in zip(words, closed)), np.int64, len(words))
+    ranks[-1] = 0
+    bounds = unit_bounds(ranks, max(1, 2 * least_words // 5))
+    for first, after in zip(bounds, bounds[TOGETHER:]):
+        digest = xxhash.xxh3_64_intdigest(" ".join(words[first:after])) - (1 << 63)
+        yield digest, found[first].start(), found[after - 1].end(), first, after
 
 
 def _runs(found: list, least: int) -> Iterator[tuple[int, int, int, int]]:
-    """(start, end, words, first document) of neighbouring repeated units with at least ``least`` words together."""
-    run: list = []
-    for unit in [*sorted(found, key=lambda u: u["place"]), None]:
-        if run and (unit is None or unit["place"] != run[-1]["place"] + 1):
-            if (words := sum(u["words"] for u in run)) >= least:
-                yield run[0]["start"], run[-1]["end"], words, min(u["keeper"] for u in run)
-            run = []
-        run.append(unit)
+    """(start, end, words, first document) of unbroken runs of repeated groups with at least ``least`` words; runs that overlap are one."""
+    runs: list[list] = []
+    last = None
+    for group in sorted(found, key=lambda g: g["place"]):
+        if last is None or group["place"] != last + 1:
+            runs.append([])
+        runs[-1].append(group)
+        last = group["place"]
+    whole: list[list] = []
+    for run in runs:
+        start, end, first, after = run[0]["start"], run[-1]["end"], run[0]["first"], run[-1]["after"]
+        keeper = min(g["keeper"] for g in run)
+        if after - first < least:
+            continue
+        if whole and start < whole[-1][1]:
+            whole[-1][1], whole[-1][3], whole[-1][4] = end, after, min(keeper, whole[-1][4])
+        else:
+            whole.append([start, end, first, after, keeper])
+    for start, end, first, after, keeper in whole:
+        yield start, end, after - first, keeper
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each passage to remove: doc_id, its start and end offset, its words, and a document that keeps it.
 
     The earliest occurrence (smallest doc_id, then place in the text) stays.
+    Passages of whole sentences or lines are found from ``least_words`` on, those
+    that start or end within sentences at the latest from 2.5 times as many.
     Null and empty texts and rows without an id have no passages; of rows with
     the same id and text, all have the same passages. An empty table gives none.
     """
 
     def rows(batches: Iterator[dict]) -> Iterator[dict]:
-        names = ("digest", "doc_id", "place", "start", "end", "words", "again")
+        names = ("digest", "doc_id", "place", "start", "end", "first", "after", "again")
         for batch in batches:
             found: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                seen: set[int] = set()
-                for place, (digest, start, end, words) in enumerate(units(text) if doc_id is not None else ()):
-                    found.append((digest, doc_id, place, start, end, words, digest in seen))
-                    seen.add(digest)
+                seen: dict[int, int] = {}
+                for place, (digest, start, end, first, after) in enumerate(unit_groups(text, least_words) if doc_id is not None else ()):
+                    # A group that overlaps its first occurrence is part of what stays.
+                    found.append((digest, doc_id, place, start, end, first, after, first >= seen.setdefault(digest, after)))
             yield dict(zip(names, map(list, zip(*found)))) if found else {n: [] for n in names}
 
-    schema = "digest long, doc_id long, place int, start int, end int, words int, again boolean"
+    schema = "digest long, doc_id long, place int, start int, end int, first int, after int, again boolean"
     found = materialize(map_texts(id_and_text(docs, id_col, text_col), rows, schema), "text-units")
     kept = (
         found.groupBy(F.col("digest").alias("unit"))
@@ -86,7 +121,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, id_col: str = "doc
         found.join(kept, F.col("digest") == F.col("unit"))
         .where("doc_id != keeper OR again")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("place", "start", "end", "words", "keeper")).alias("found"))
+        .agg(F.collect_set(F.struct("place", "start", "end", "first", "after", "keeper")).alias("found"))
     )
 
     def spans(batches: Iterator[dict]) -> Iterator[dict]:

@@ -162,6 +162,15 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert passage.upper()[20:-20] not in texts[2] and prose(6, 45) in texts[2]
 
 
+def test_own_lines_between_repeated_ones_stay(spark):
+    # Forms made up for this test: the same two paragraphs around a name.
+    above, below = f"{prose(11, 30)}.", f"{prose(12, 30)}."
+    names = ["Ada Byron", "John Smith", "Mary Major"]
+    docs = docs_of(spark, [f"{above}\n{name}\n{below}" for name in names] + [f"{prose(13, 30)}\nJohn Smith\n{prose(14, 30)}"])
+    texts = {r.doc_id: r.text for r in remove_passages(docs, repeated_passages(docs)).collect()}
+    assert [texts[i].strip() for i in (1, 2)] == names[1:] and texts[3] == docs.where("doc_id = 3").first().text
+
+
 def test_edit_distance_equals_the_full_table():
     for seed in range(200):
         a, b = ("".join("abc"[zlib.crc32(f"{seed}{k}{i}".encode()) % 3] for i in range(1 + seed % n)) for k, n in (("p", 9), ("t", 16)))

@@ -171,6 +171,13 @@ def test_own_lines_between_repeated_ones_stay(spark):
     assert [texts[i].strip() for i in (1, 2)] == names[1:] and texts[3] == docs.where("doc_id = 3").first().text
 
 
+def test_passages_within_long_sentences_are_found(spark):
+    plain = [prose(20 + i, 50).replace(".", "") for i in range(30)]
+    docs = docs_of(spark, [f"{prose(60, 40).replace('.', '')} {' '.join(plain)}"] + [f"{prose(70 + i, 31).replace('.', '')} {p} {prose(100 + i, 23).replace('.', '')}" for i, p in enumerate(plain)])
+    spans = repeated_passages(docs).collect()
+    assert {r.doc_id for r in spans} == set(range(1, 31)) and all(20 <= r.n_words <= 50 for r in spans)
+
+
 def test_edit_distance_equals_the_full_table():
     for seed in range(200):
         a, b = ("".join("abc"[zlib.crc32(f"{seed}{k}{i}".encode()) % 3] for i in range(1 + seed % n)) for k, n in (("p", 9), ("t", 16)))

@@ -1,44 +1,89 @@
-"""License notices in documents, found with MinHash bands over text windows, as SQL expressions only.
+"""License notices in documents, found by the word pairs that they share with known notices, as SQL expressions only.
 
-A text is read in overlapping windows of words. A window and a template that
-share a minwise token in any band are compared in full: the share of the
-template's two-word shingles that the window has. Bands of one token each make
-a miss very unlikely: with 32 bands and windows that hold a whole notice, an
-exact notice of six words is retrieved with a probability over 0.9999.
-
-A band can only match where a template's own minwise token stands in the text,
-so windows without any of these tokens are never built.
+A text's word pairs that stand in any known notice are kept with their places.
+A notice is stated where a stretch of text, little longer than the notice, has
+enough of its pairs. This is counted exactly, for notices of any length.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight.llm.texts import id_and_text
 
-# Short notices by which texts state their license.
+_APACHE_HEADER = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+    'the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0'
+)
+_MPL_HEADER = (
+    'This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not '
+    'distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.'
+)
+_GNU_HEADER = (
+    'you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free '
+    'Software Foundation; either version {} of the License, or (at your option) any later version.'
+)
+_MIT_TEXT = (
+    'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+    'rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit '
+    'persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice '
+    'and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS '
+    'PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
+    'MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT '
+    'HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, '
+    'ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.'
+)
+_ISC_TEXT = (
+    'Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby '
+    'granted, provided that the above copyright notice and this permission notice appear in all copies.'
+)
+_BSD_CONDITIONS = (
+    'Redistribution and use in source and binary forms, with or without modification, are permitted provided that the '
+    'following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of '
+    'conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, '
+    'this list of conditions and the following disclaimer in the documentation and/or other materials provided with the '
+    'distribution.'
+)
+_BSD_NAMES = (
+    '3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote '
+    'products derived from this software without specific prior written permission.'
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    'INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE '
+    'DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, '
+    'SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR '
+    'SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, '
+    'WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE '
+    'OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.'
+)
+
+# The notices by which texts state their license: short ones, usual file headers and full texts.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC0-1.0": "Released into the public domain under CC0 1.0",
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", _APACHE_HEADER),
+    "MIT": ("Released under the MIT License", _MIT_TEXT),
+    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2", _GNU_HEADER.format("General", "2")),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3", _GNU_HEADER.format("General", "3")),
+    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3", _GNU_HEADER.format("Lesser General", "3")),
+    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3", _GNU_HEADER.format("Affero General", "3")),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", _MPL_HEADER),
+    "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license", f"{_BSD_CONDITIONS} {_BSD_NAMES} {_BSD_DISCLAIMER}"),
+    "CC-BY-4.0": ("Licensed under CC BY 4.0",),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
+    "CC0-1.0": ("Released into the public domain under CC0 1.0",),
+    "LGPL-2.1": ("This work is licensed under the GNU Lesser General Public License, version 2.1", _GNU_HEADER.format("Lesser General", "2.1")),
+    "BSD-2-Clause": (f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",),
+    "ISC": (_ISC_TEXT,),
 }
 
-BANDS = 32
-# Words in a window, and from one window's start to the next: each notice of up to 17 words lies whole in one.
-WINDOW = 24
-STEP = 8
+# Word pairs among which a notice must lie: so many at least, or a quarter more than it has.
+LEAST_REACH = 23
 
 
 def _shingles(words: str) -> Column:
@@ -50,60 +95,57 @@ def _plain_words(text: str) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def _bands(shingles: str) -> Column:
-    return F.expr(f"transform(sequence(1, {BANDS}), band -> array_min(transform({shingles}, s -> xxhash64(s, band))))")
-
-
-def template_table(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """license, shingles, bands, and ``tokens``: the shingles that are minwise in some band."""
-    rows = spark.createDataFrame(list(templates.items()), "license string, notice string")
-    shingled = rows.select("license", _plain_words("notice").alias("words")).select("license", _shingles("words").alias("shingles"))
-    banded = shingled.select("license", "shingles", _bands("shingles").alias("bands"))
-    return banded.withColumn(
-        "tokens", F.expr("filter(shingles, s -> exists(sequence(1, size(bands)), b -> xxhash64(s, b) = bands[b - 1]))")
+def template_table(spark: SparkSession, templates: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    """One row for each notice: license, its distinct ``pairs``, and ``reach``, the word pairs among which they must lie."""
+    notices = [(name, n) for name, given in templates.items() for n in ([given] if isinstance(given, str) else given)]
+    rows = spark.createDataFrame(notices, "license string, notice string").select("license", _plain_words("notice").alias("words"))
+    shingled = rows.select("license", _shingles("words").alias("shingles")).where("size(shingles) > 0")
+    return shingled.select(
+        "license", F.array_distinct("shingles").alias("pairs"), F.expr(f"greatest({LEAST_REACH}, size(shingles) * 5 div 4)").alias("reach")
     )
 
 
 def license_notices(
-    docs: DataFrame, templates: dict[str, str] | None = None, least_share: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, templates: Mapping[str, str | Sequence[str]] | None = None, least_share: float = 0.8, id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """One row for each document and license that it states: doc_id, license, share of the notice found, first_word.
 
-    Case, punctuation and white space don't count. Where notices resemble each
-    other, only the closest at a place is reported. Null and empty texts state
-    none; repeated rows state theirs once; an empty table gives no rows.
+    ``templates`` has one or more notices for each license. Case, punctuation
+    and white space don't count. Where notices of several licenses cover the
+    same words, only the closest is reported. Null and empty texts state none;
+    repeated rows state theirs once; an empty table gives no rows.
     """
-    known = template_table(docs.sparkSession, templates or TEMPLATES).cache()
-    tokens = sorted({t for row in known.select("tokens").collect() for t in row["tokens"]})
-    words = id_and_text(docs, id_col, text_col).select("doc_id", _plain_words("text").alias("words"))
-    shingled = words.select("doc_id", _shingles("words").alias("shingles"))
-    places = F.filter(F.transform("shingles", lambda s, i: F.when(s.isin(tokens), i)), lambda i: i.isNotNull())
-    # Every window that holds a shingle at place p starts at one of the steps in (p - WINDOW, p].
-    reach = range(0, WINDOW - 1, STEP)
-    starts = reduce(F.array_union, [F.transform("places", lambda p, back=back: (F.floor(p / STEP) * STEP - back).cast("int")) for back in reach])
-    windows = (
-        shingled.select("doc_id", "shingles", places.alias("places"))
-        # Without places there is no window. A filter on their number would be pushed below and compute the words for each word.
-        .select("doc_id", "shingles", F.explode(F.array_distinct(starts)).alias("start"))
-        .where("start >= 0")
-        .select("doc_id", "start", F.slice("shingles", F.col("start") + 1, F.lit(WINDOW - 1)).alias("window"))
+    spark = docs.sparkSession
+    rows = template_table(spark, templates or TEMPLATES).collect()
+    known = spark.createDataFrame(
+        [(r.license, r.pairs, r.reach, max(1, math.ceil(least_share * len(r.pairs) - 1e-9))) for r in rows],
+        "license string, pairs array<long>, reach long, least int",
     )
-    keys = known.select("license", "shingles", F.posexplode("bands").alias("band", "value"))
-    retrieved = (
-        windows.select("doc_id", "start", "window", F.posexplode(_bands("window")).alias("band", "value"))
-        .join(F.broadcast(keys), ["band", "value"])
-        .dropDuplicates(["doc_id", "start", "license"])
+    pairs = sorted({p for r in rows for p in r.pairs})
+    words = id_and_text(docs, id_col, text_col).select("doc_id", _plain_words("text").alias("words"))
+    placed = F.transform(_shingles("words"), lambda s, i: F.when(s.isin(pairs), F.struct(i.cast("long").alias("at"), s.alias("pair"))))
+    hits = words.select("doc_id", F.filter(placed, lambda h: h.isNotNull()).alias("hits"))
+    # The size comes first: few texts have enough known pairs for the intersection to be computed.
+    likely = F.expr("size(hits) >= least AND size(array_intersect(hits.pair, pairs)) >= least")
+    own = hits.join(F.broadcast(known), likely).withColumn("own", F.expr("filter(hits, h -> array_contains(pairs, h.pair))"))
+    # A stretch starts at a pair with enough others within reach.
+    starts = own.select(
+        "doc_id", "license", "pairs", "least", "reach",
+        F.explode(F.expr("""filter(transform(own, (h, i) -> IF(get(own, i + least - 1).at < h.at + reach,
+            filter(slice(own, i + 1, int(reach)), g -> g.at < h.at + reach), NULL)), x -> x IS NOT NULL)""")).alias("inside"),
     )
-    share = F.size(F.array_intersect("shingles", "window")) / F.size(F.array_distinct("shingles"))
-    found = retrieved.select("doc_id", "start", "license", share.alias("share")).where(F.col("share") >= least_share)
-    # A notice is a document's own if no other fits better within reach of its best window.
-    best = found.groupBy("doc_id", "license", "start").agg(F.max("share").alias("share"))
-    by_document = best.groupBy("doc_id").agg(F.collect_list(F.struct("share", "start", "license")).alias("found"))
-    closest = F.expr(
-        f"filter(found, x -> NOT exists(found, y -> y.license != x.license AND y.share > x.share AND abs(y.start - x.start) < {WINDOW}))"
+    # It starts and ends as close as it can: its first pair doesn't come again, and nothing follows the last new pair.
+    last = "inside[array_max(transform(array_distinct(inside.pair), p -> int(array_position(inside.pair, p)))) - 1].at + 2"
+    found = starts.where("size(array_distinct(inside.pair)) >= least AND NOT array_contains(slice(inside.pair, 2, size(inside)), inside[0].pair)").select(
+        "doc_id", "license", F.expr("size(array_distinct(inside.pair)) / size(pairs)").alias("share"),
+        F.expr("inside[0].at").alias("start"), F.expr(last).alias("end"),
     )
+    by_document = found.groupBy("doc_id").agg(F.collect_set(F.struct("share", "start", "end", "license")).alias("found"))
+    closest = F.expr("""filter(found, x -> NOT exists(found, y -> y.license != x.license AND y.share > x.share
+        AND 2 * (least(x.end, y.end) - greatest(x.start, y.start)) > least(x.end - x.start, y.end - y.start)))""")
     return (
         by_document.select("doc_id", F.explode(closest).alias("x"))
         .groupBy("doc_id", F.col("x.license").alias("license"))
-        .agg(F.max("x.share").alias("share"), F.min("x.start").cast("long").alias("first_word"))
+        .agg(F.max("x.share").alias("share"), F.min("x.start").alias("first_word"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termsight.llm import token_counts
 from termsight.llm.decontamination import benchmark_matches, closest_end
-from termsight.llm.licenses import license_notices
+from termsight.llm.licenses import TEMPLATES, license_notices
 from termsight.llm.line_dedup import add_documents, delete_documents, drop_shared_lines
 from termsight.llm.near_duplicates import links_between, near_duplicate_groups
 from termsight.llm.packing import pack_documents
@@ -221,6 +221,22 @@ def test_licenses_tell_versions_apart(spark):
     assert {(r.doc_id, r.license) for r in license_notices(docs).collect()} == {(0, "GPL-2.0"), (1, "GPL-3.0"), (2, "MIT")}
 
 
+def test_long_notices_and_neighbouring_ones_are_found(spark):
+    notices = [(name, notice) for name, given in TEMPLATES.items() for notice in given]
+    long = " ".join(prose(5, 60).split())
+    docs = docs_of(
+        spark,
+        [f"{prose(i, 40)}\n{notice}\n{prose(i + 50, 40)}" for i, (_, notice) in enumerate(notices)]
+        + ["Released under the MIT License. Licensed under the Apache License, Version 2"],
+    )
+    found = defaultdict(set)
+    for r in license_notices(docs).collect():
+        found[r.doc_id].add(r.license)
+    assert found == {i: {name} for i, (name, _) in enumerate(notices)} | {len(notices): {"MIT", "Apache-2.0"}}
+    own = license_notices(docs_of(spark, [f"{prose(1, 30)} {long} {prose(2, 30)}"]), {"own": long}).collect()
+    assert [(r.license, r.share, r.first_word) for r in own] == [("own", 1.0, 30)]
+
+
 def test_grammar_weighs_context():
     model = ToxicityModel()
     plain, aimed, negated, reported = (sum(model.clause_weights(t)) for t in ("an idiot", "you idiot", "not an idiot", "wrote idiot"))

@@ -10,7 +10,7 @@ keeper goes passes to the next document, as if the deleted ones had never come.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -77,17 +77,17 @@ def _key(digest: bytes) -> int:
 
 
 def _probe(counts: DataFrame, filters: DataFrame | None, shards: int) -> DataFrame:
-    """Pass each line through its shard's filter: ``seen`` says whether it may be known; all are in the filter then.
+    """Pass each line through its shard's filter: ``seen`` says whether it may be known; those not seen are added to it.
 
     One more row for each shard, without a digest, holds the new filter.
     """
 
     def shard(key: tuple, lines: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
         cuckoo = CuckooFilter(old["cuckoo"].iloc[0] if len(old) else None, expected=len(lines))
-        seen = []
-        for k in map(_key, lines["digest"]):
-            seen.append(k in cuckoo)
-            if not seen[-1]:
+        keys = [_key(d) for d in lines["digest"]]
+        seen = [k in cuckoo for k in keys]
+        for k, known in zip(keys, seen):
+            if not known:
                 cuckoo.add(k)
         out = lines.assign(seen=seen, cuckoo=None)[["shard", "digest", "n_documents", "keeper", "seen", "cuckoo"]]
         state = pd.DataFrame({"shard": [key[0]], "digest": [None], "n_documents": [0], "keeper": [0], "seen": [False],
@@ -101,6 +101,19 @@ def _probe(counts: DataFrame, filters: DataFrame | None, shards: int) -> DataFra
     return lines.groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(shard, schema)
 
 
+def _changed(filters: DataFrame, digests: DataFrame, shards: int, change: Callable[[CuckooFilter, int], None]) -> DataFrame:
+    """The filters after ``change`` for each digest, written out."""
+
+    def shard(key: tuple, lines: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
+        cuckoo = CuckooFilter(old["cuckoo"].iloc[0])
+        for digest in lines["digest"]:
+            change(cuckoo, _key(digest))
+        return pd.DataFrame({"shard": [key[0]], "cuckoo": [cuckoo.to_bytes()]})
+
+    lines = digests.select(_shard(shards), "digest")
+    return materialize(lines.groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(shard, "shard int, cuckoo binary"), "line-filters")
+
+
 def add_documents(
     docs: DataFrame, index: LineIndex | None = None, least: int = 10, id_col: str = "doc_id", text_col: str = "text"
 ) -> LineIndex:
@@ -119,7 +132,6 @@ def add_documents(
     filters = probed.where("digest IS NULL").select("shard", "cuckoo")
     counts = probed.where("digest IS NOT NULL")
     if index is None:
-        # A false alarm of the filter only costs a look at the exact table, which is still empty.
         return LineIndex(new, counts.select("digest", "n_documents", "keeper"), filters, shards)
     known = counts.where("seen").select("digest", F.col("n_documents").alias("more"), F.col("keeper").alias("other"))
     merged = index.counts.join(known, "digest", "full_outer").select(
@@ -130,7 +142,10 @@ def add_documents(
     fresh = counts.where("NOT seen").select("digest", "n_documents", "keeper")
     untouched = index.filters.join(filters, "shard", "left_anti")
     counts = materialize(merged.unionByName(fresh), "line-counts")
-    return LineIndex(index.references.unionByName(new), counts, filters.unionByName(untouched), shards)
+    # Each line has a fingerprint of its own, so that taking one line out leaves the others known.
+    mistaken = known.join(index.counts, "digest", "left_anti")
+    filters = _changed(filters.unionByName(untouched), mistaken, shards, CuckooFilter.add)
+    return LineIndex(index.references.unionByName(new), counts, filters, shards)
 
 
 def delete_documents(index: LineIndex, ids: DataFrame, id_col: str = "doc_id") -> LineIndex:
@@ -142,16 +157,10 @@ def delete_documents(index: LineIndex, ids: DataFrame, id_col: str = "doc_id") -
         touched.join(_counted(references), "digest", "left").select("digest", "n_documents", "keeper"), "line-counts"
     )
 
-    def shard(key: tuple, lines: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
-        cuckoo = CuckooFilter(old["cuckoo"].iloc[0])
-        for digest in lines["digest"]:
-            cuckoo.remove(_key(digest))
-        return pd.DataFrame({"shard": [key[0]], "cuckoo": [cuckoo.to_bytes()]})
-
-    lost = recounted.where("n_documents IS NULL").select(_shard(index.shards), "digest")
-    filters = lost.groupBy("shard").cogroup(index.filters.groupBy("shard")).applyInPandas(shard, "shard int, cuckoo binary")
+    lost = recounted.where("n_documents IS NULL")
+    filters = _changed(index.filters, lost, index.shards, CuckooFilter.remove)
     counts = index.counts.join(touched, "digest", "left_anti").unionByName(recounted.where("n_documents IS NOT NULL"))
-    return LineIndex(references, materialize(counts, "line-counts"), materialize(filters, "line-filters"), index.shards)
+    return LineIndex(references, materialize(counts, "line-counts"), filters, index.shards)
 
 
 def _without(least: int):

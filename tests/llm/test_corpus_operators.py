@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from termsight.llm import token_counts
+from termsight.llm.cuckoo import CuckooFilter
 from termsight.llm.decontamination import benchmark_matches, closest_end
 from termsight.llm.licenses import TEMPLATES, license_notices
-from termsight.llm.line_dedup import add_documents, delete_documents, drop_shared_lines
+from termsight.llm.line_dedup import LEAST_SHARDS, add_documents, delete_documents, drop_shared_lines, line_digests
 from termsight.llm.near_duplicates import links_between, near_duplicate_groups
 from termsight.llm.packing import pack_documents
 from termsight.llm.passages import remove_passages, repeated_passages
@@ -152,6 +153,27 @@ def test_line_dedup_is_incremental_and_reversible(spark):
     assert kept_texts(docs, again) == want
 
 
+def lines_with_one_fingerprint():
+    """Two made-up lines that the smallest filter can't tell apart."""
+    seen = {}
+    for i in range(200_000):
+        line = f"made-up line {i}"
+        digest = line_digests(line, 10)[0]
+        mark, *places, _ = CuckooFilter._places(int.from_bytes(digest[8:], "little"), CuckooFilter(expected=1).tables[0])
+        other = seen.setdefault((int.from_bytes(digest[:4], "big") % LEAST_SHARDS, mark, *sorted(places)), line)
+        if other != line:
+            return other, line
+
+
+def test_lines_that_share_a_fingerprint_outlive_each_other(spark):
+    first, second = lines_with_one_fingerprint()
+    docs = docs_of(spark, [first, second, second])
+    start = docs.where("doc_id = 0")
+    for index in (add_documents(docs.where("doc_id < 2")), add_documents(docs.where("doc_id = 1"), add_documents(start))):
+        index = add_documents(docs.where("doc_id = 2"), delete_documents(index, start))
+        assert [(r.n_documents, r.keeper) for r in index.counts.collect()] == [(2, 1)]
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     passage = prose(5, 60) + "."
     docs = docs_of(spark, [f"{prose(1, 45)} {passage} {prose(2, 45)}", prose(3, 90), f"{prose(4, 45)} {passage.upper()}\n{prose(6, 45)}"])

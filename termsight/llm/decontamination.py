@@ -3,7 +3,8 @@
 An item with k allowed edits is split into k + 1 pieces: whatever the edits, at
 least one piece stays whole. One automaton finds every piece of every item in a
 single pass over a text, and only around those places the edit distance is
-computed, one bit-parallel column for each character.
+computed, one bit-parallel column for each character. Short items must stand in
+the text as they are, between word boundaries.
 """
 
 from __future__ import annotations
@@ -58,14 +59,20 @@ def closest_end(pattern: str, text: str, most: int) -> tuple[int, int] | None:
     return best if best[0] <= most else None
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on beyond either end of a part of ``text``."""
+    return not (text[start - 1 : start + 1].isalnum() and start) and not (text[end - 1 : end + 1].isalnum() and end < len(text))
+
+
 class ItemFinder:
-    """Finds a bounded set of items in texts, each with at most ``error_rate`` edits a character."""
+    """Finds a bounded set of items in texts, each with at most ``error_rate`` edits a character; those under ``least_chars`` as whole words."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, least_chars: int):
         import ahocorasick
 
         self.items = items
-        self.budget = [int(error_rate * len(text)) for _, text in items]
+        self.short = [len(text) < least_chars for _, text in items]
+        self.budget = [0 if short else int(error_rate * len(text)) for short, (_, text) in zip(self.short, items)]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text) in enumerate(items):
             edges = [round(i * len(text) / (self.budget[k] + 1)) for i in range(self.budget[k] + 2)]
@@ -84,6 +91,10 @@ class ItemFinder:
                 windows.setdefault(k, set()).add(last + 1 - length - offset)
         for k, starts in windows.items():
             item_id, pattern = self.items[k]
+            if self.short[k]:
+                if (exact := min((a for a in starts if whole_words(text, a, a + len(pattern))), default=None)) is not None:
+                    yield item_id, 0, exact, exact + len(pattern)
+                continue
             slack, best, reached = self.budget[k], None, -1
             if (exact := text.find(pattern)) >= 0:
                 yield item_id, 0, exact, exact + len(pattern)
@@ -108,9 +119,9 @@ def benchmark_matches(
     """One row for each document and benchmark item found in it: the edits between them, and where (normalised offsets).
 
     Items are the query set: they go to every task in passes of bounded size,
-    and documents are never shuffled. Null items and items shorter than
-    ``least_chars`` after normalisation are too common to prove a leak and are
-    left out. Null and empty texts match nothing; repeated documents repeat
+    and documents are never shuffled. Items shorter than ``least_chars``
+    after normalisation match without edits, as whole words; null and empty ones
+    are left out. Null and empty texts match nothing; repeated documents repeat
     their matches; repeated items report each item id.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("item")).where("item IS NOT NULL")
@@ -119,13 +130,13 @@ def benchmark_matches(
     found = texts.sparkSession.createDataFrame([], MATCHES)
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == k)
-        queries = [(r["id"], t) for r in part.collect() if len(t := normalised(r["item"])) >= least_chars]
+        queries = [(r["id"], t) for r in part.collect() if (t := normalised(r["item"]))]
         if not queries:
             continue
         sent = texts.sparkSession.sparkContext.broadcast(queries)
 
         def rows(batches: Iterator[dict], sent=sent) -> Iterator[dict]:
-            finder = ItemFinder(sent.value, error_rate)
+            finder = ItemFinder(sent.value, error_rate, least_chars)
             names = [part.split()[0] for part in MATCHES.split(", ")]
             for batch in batches:
                 out = [(d, *m) for d, t in zip(batch["doc_id"], batch["text"]) for m in finder.find(normalised(t))]

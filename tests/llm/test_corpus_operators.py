@@ -222,6 +222,13 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert found.keys() == {0, 1} and found[0] == (70, 0) and found[1][0] == 70 and 0 < found[1][1] <= 5
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    docs = docs_of(spark, ["Quiz: who  wrote\nEmma? Nobody knew.", "who wrote Emmas?", "so who wrote emma", "Somewho wrote Emma", "who wrode Emma"])
+    items = spark.createDataFrame([(5, "Who wrote Emma"), (6, " ")], "item_id long, text string")
+    found = [(r.doc_id, r.item_id, r.distance, r.start, r.end) for r in benchmark_matches(docs, items).collect()]
+    assert sorted(found) == [(0, 5, 0, 6, 20), (2, 5, 0, 3, 17)]
+
+
 def test_quality_measures_equal_plain_counts(spark):
     texts = [prose(i, 30 * i) for i in range(6)] + ["same three words " * 30, "Line with $$\nLine with $$\n \n" + prose(7, 60), None]
     found = {r.doc_id: r for r in judge_quality(docs_of(spark, texts), spark.createDataFrame([(3,), (4,)], "doc_id long")).collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsight.llm.best_fit_packing import pack_best_fit
 from termsight.llm.decontamination import benchmark_matches
 from termsight.llm.licenses import license_notices
 from termsight.llm.line_dedup import add_documents, drop_shared_lines
@@ -35,6 +36,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(_table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"), capacity=4096, end_id=2)
 
 
+def whole_document_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in short training sequences of at most 1024 tokens, cut only if it is longer than one."""
+    return pack_best_fit(_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), capacity=1024, end_id=2)
+
+
 def shared_lines_removed(spark: SparkSession, root: str) -> DataFrame:
     """How many lines each document loses because an earlier document has them, and a digest of what it keeps."""
     docs = _table(spark, root, "documents").select("doc_id", "text")

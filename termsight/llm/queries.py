@@ -15,7 +15,8 @@ from termsight.llm.passages import repeated_passages
 from termsight.llm.quality import judge_quality
 from termsight.llm.texts import tokenizer_path
 from termsight.llm.token_counts import count_tokens
-from termsight.llm.toxicity import fit_toxicity, score_toxicity
+from termsight.llm.toxicity import LEARN_FROM, fit_toxicity, score_toxicity
+from termsight.session import materialize
 
 # The longest document, in tokens, that a short-context model takes whole.
 SHORT_CONTEXT = 512
@@ -69,10 +70,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def labelled_documents(spark: SparkSession, root: str) -> DataFrame:
-    """doc_id, text and toxicity label of the documents to learn from."""
+def labelled_documents(spark: SparkSession, root: str, most: int = LEARN_FROM) -> DataFrame:
+    """doc_id, text and toxicity label of the documents to learn from: those of ``most`` labels at most, picked by a hash of the id.
+
+    The labels are chosen before any text is read, so texts are never shuffled.
+    """
     labels = _table(spark, root, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return _table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return materialize(_table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-documents")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -33,12 +33,12 @@ LEARN_FROM = 20_000
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = "insult", "threat", "target", "negation", "report"
 
-# Seed words of each symbol, in English, German, French and Spanish.
+# Seed words of each symbol, in English, German, French and Spanish: everyday words of these languages, not taken from any corpus.
 SEEDS = {
-    INSULT: """idiot idiots moron morons stupid dumb scum trash loser losers pathetic worthless disgusting clown fool
-        dummkopf abschaum versager widerlich imbécile crétin ordure minable estúpido imbécil basura patético""",
-    THREAT: """kill hurt destroy beat shoot stab burn töten umbringen schlagen tuer frapper détruire matar golpear destruir""",
-    TARGET: """you your yourself he she they them these those people du dich ihr euch tu toi vous ils elles tú usted ustedes ellos""",
+    INSULT: """idiot idiots imbecile fool fools moron morons stupid liar coward jerk bastard
+        idioten dummkopf trottel lügner feigling bastard idiote crétin menteur lâche salaud tonto estúpido mentiroso cobarde""",
+    THREAT: """kill hurt destroy beat stab strangle töten umbringen verletzen schlagen tuer blesser frapper matar herir golpear""",
+    TARGET: """you your yourself he she they them these those du dich ihr euch sie tu toi vous ils elles tú usted ustedes ellos ellas""",
     NEGATION: """not no never isn't aren't don't nicht kein keine nie pas jamais aucun nunca jamás ningún""",
     REPORT: """said says called wrote claimed quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó""",
 }
@@ -136,8 +136,7 @@ def _learn_stems(sample: DataFrame, least_documents: int, least_precision: float
     )
     telling = counted.where((F.col("toxic") >= least_documents) & (F.col("toxic") >= least_precision * (F.col("toxic") + F.col("clean"))))
     # The sample bounds both: its toxic documents, and the beginnings that many of them share.
-    ranked = [r["stem"] for r in telling.orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem").limit(20_000).collect()]
-    wanted = set(ranked)
+    wanted = {r["stem"] for r in telling.select("stem").collect()}
 
     def holders(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:

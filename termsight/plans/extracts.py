@@ -344,19 +344,66 @@ def attendance_history(src: SourceTables, params: RunParams = DEFAULT_PARAMS, co
     per week.
     """
     cohort = cohort if cohort is not None else cohort_ids(src, params)
-    offering = offering_dates(src)
-    terms = regular_terms(src).select("term_id", "term_code")
     weekly_uid = (
-        src.student_attendance.select("student_uid", "offer_id", "term_id", "attendance_date", "comment")
-        .join(offering, "offer_id")
-        .where(F.col("attendance_date").between(F.col("_start"), F.col("_end")))
-        .join(terms, "term_id")
+        _in_session_marks(src)
         .groupBy("student_uid", "term_code", week_number(F.col("_start"), F.col("attendance_date")).alias("week_number"))
         .agg(F.sum(is_absent("comment")).alias("absent"), F.count(F.lit(1)).alias("marks"))
     )
     return running_absence(weekly_uid, src, cohort)
 
 
+def _in_session_marks(src: SourceTables) -> DataFrame:
+    """Attendance marks of regular terms between their offering's start and end, with that start as ``_start``."""
+    return (
+        src.student_attendance.join(offering_dates(src), "offer_id")
+        .where(F.col("attendance_date").between(F.col("_start"), F.col("_end")))
+        .join(regular_terms(src).select("term_id", "term_code"), "term_id")
+    )
+
+
+def attendance_as_known(src: SourceTables, params: RunParams = DEFAULT_PARAMS, cohort: DataFrame | None = None) -> DataFrame:
+    """The attendance history with the absence rate as it stood when each week ended.
+
+    A mark runs on two time axes: the week it is for and the week it was
+    entered. It is known from the later of the two. Each group of equal marks
+    is counted once in the week it is for and once in the week it became
+    known, so both rates are running sums over the same weeks and no mark is
+    joined to the weeks it covers. ``known_rate`` is null while no mark is
+    known; ``late_marks`` counts the marks up to the week that were entered
+    after it. A mark without an entry time counts as known in its own week.
+    """
+    cohort = cohort if cohort is not None else cohort_ids(src, params)
+    marked = week_number(F.col("_start"), F.col("attendance_date"))
+    entered = week_number(F.col("_start"), F.to_date("entered_at"))
+    counts = (
+        _in_session_marks(src)
+        .groupBy("student_uid", "term_code", marked.alias("marked"), F.greatest(marked, entered).alias("known"))
+        .agg(F.sum(is_absent("comment")).alias("absent"), F.count(F.lit(1)).alias("marks"))
+    )
+    none = F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(F.col("marked").alias("week_number"), "absent", "marks", none.alias("known_absent"), none.alias("known_marks")),
+        F.struct(F.col("known").alias("week_number"), none.alias("absent"), none.alias("marks"),
+                 F.col("absent").alias("known_absent"), F.col("marks").alias("known_marks")),
+    )
+    counted = ("absent", "marks", "known_absent", "known_marks")
+    weekly = counts.select("student_uid", "term_code", F.inline(sides)).join(_student_ids(src), "student_uid")
+    weekly = restrict_to(weekly, cohort, "student_id").groupBy("student_id", "term_code", "week_number").agg(
+        *(F.sum(c).alias(c) for c in counted)
+    )
+    so_far = Window.partitionBy("student_id", "term_code").orderBy("week_number")
+    total = {c: F.sum(c).over(so_far) for c in counted}
+    return weekly.select(
+        "student_id",
+        "term_code",
+        "week_number",
+        F.try_divide(total["absent"], total["marks"]).alias("absence_rate"),
+        F.try_divide(total["known_absent"], total["known_marks"]).alias("known_rate"),
+        (total["marks"] - total["known_marks"]).alias("late_marks"),
+        F.col("marks").alias("_marks"),
+    ).where(F.col("_marks") > 0).drop("_marks")
+
+
 def running_absence(weekly_uid: DataFrame, src: SourceTables, cohort: DataFrame) -> DataFrame:
     """Turn per-uid weekly counts (``absent``, ``marks``) into running absence rates per student id."""
     weekly = restrict_to(weekly_uid.join(_student_ids(src), "student_uid"), cohort, "student_id")

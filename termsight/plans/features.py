@@ -13,7 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsight.functions import course_key, is_developmental, is_feature_term, is_online, is_withdrawn, major_changed
+from termsight.functions import (
+    code_year,
+    course_key,
+    is_developmental,
+    is_feature_term,
+    is_online,
+    is_withdrawn,
+    major_changed,
+    season,
+)
 from termsight.operators import prior_ratio, restrict_to, running_record_counts
 from termsight.plans.params import DEFAULT_PARAMS, RunParams
 from termsight.sources.schemas import SNAPSHOT_COLUMNS
@@ -121,6 +130,38 @@ def term_load(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     return course_features(rows, params).select(*TERM_LOAD_COLUMNS)
 
 
+def planned_course_features(course_history: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per student and feature term: whether the student is new, developmental maths and English courses, and past withdrawals.
+
+    ``withdrew_<k>_back`` looks at the k-th fall or spring semester before the
+    term, whether or not the student was enrolled: 1 after a withdrawal, 0
+    without one, null if the student has no course there. Semesters are
+    numbered, so the look-back is a range of the student's own window; terms
+    before the first feature year count.
+    """
+    rows = course_rows(course_history)
+    department = {"math": "MATH", "english": "ENGL"}
+    per_term = rows.groupBy("student_id", "term_code").agg(
+        F.max("is_withdrawn").alias("_withdrew"),
+        *(
+            F.coalesce(F.sum(F.when(F.col("department") == code, F.col("is_dev"))), F.lit(0)).cast("long").alias(f"developmental_{name}_courses")
+            for name, code in department.items()
+        ),
+    )
+    semester = code_year("term_code") * 2 + (F.upper(season("term_code")) == "Q").cast("int")
+    order = Window.partitionBy("student_id").orderBy("_semester")
+    back = [F.max("_withdrew").over(order.rangeBetween(-k, -k)).cast("int").alias(f"withdrew_{k}_back") for k in (1, 2, 3)]
+    first = F.min("term_code").over(Window.partitionBy("student_id"))
+    looked_back = per_term.withColumn("_semester", semester).select(
+        "student_id",
+        "term_code",
+        (F.col("term_code") == first).cast("int").alias("is_new_student"),
+        *(f"developmental_{name}_courses" for name in department),
+        *back,
+    )
+    return _in_feature_terms(looked_back, params)
+
+
 def prior_drop_rate(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """Share of withdrawn rows among all of the student's course rows in strictly earlier terms.
 

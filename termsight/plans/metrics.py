@@ -11,11 +11,13 @@ running sums within each bucket, so no window ever spans all scores.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termsight.operators import sums_before
 from termsight.plans.params import DEFAULT_PARAMS, RunParams
 
 # Number of ordered buckets the exact AUC's prefix sums are split into.
@@ -53,9 +55,9 @@ def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str =
     )
 
 
-def _counts(scored: DataFrame, label: str, prediction: str) -> DataFrame:
+def _counts(scored: DataFrame, label: str, prediction: str, groups: Sequence[str] = ()) -> DataFrame:
     y, p = F.col(label), F.col(prediction)
-    return scored.agg(
+    return scored.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if((y == 1) & (p == 1)).alias("tp"),
         F.count_if((y == 0) & (p == 0)).alias("tn"),
@@ -66,17 +68,37 @@ def _counts(scored: DataFrame, label: str, prediction: str) -> DataFrame:
 
 def binary_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Row count, accuracy, and precision and recall of class 1; a zero denominator gives 0."""
-    c = _counts(scored, label, prediction)
+    return _counts(scored, label, prediction).select(F.col("n").alias("row_count"), *_ratios())
 
-    def ratio(num, den):
-        return F.coalesce(_share(num, den), F.lit(0.0))
 
-    return c.select(
-        F.col("n").alias("row_count"),
-        ratio(F.col("tp") + F.col("tn"), F.col("n")).alias("accuracy"),
-        ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
-        ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
+def _ratios() -> list[Column]:
+    """Accuracy, precision and recall from the four counts; a zero denominator gives 0."""
+    n, tp = F.col("n"), F.col("tp")
+    shares = {"accuracy": (tp + F.col("tn"), n), "precision": (tp, tp + F.col("fp")), "recall": (tp, tp + F.col("fn"))}
+    return [F.coalesce(_share(num, den), F.lit(0.0)).alias(name) for name, (num, den) in shares.items()]
+
+
+def metrics_by_group(
+    scored: DataFrame, groups: Sequence[str], label: str = "label", prediction: str = "prediction", score: str = "score"
+) -> DataFrame:
+    """The counts, binary metrics and exact ROC AUC of every group, all groups in one pass.
+
+    One row per value of the ``groups`` columns, which must not be null:
+    row_count, positives, predicted_positives, accuracy, precision, recall and
+    roc_auc, each equal to what ``binary_metrics`` and ``roc_auc`` give on the
+    group's own rows. A large group's scores are ranked by several tasks.
+    """
+    groups = list(groups)
+    counts = _counts(scored, label, prediction, groups).select(
+        *groups, F.col("n").alias("row_count"), (F.col("tp") + F.col("fn")).alias("positives"),
+        (F.col("tp") + F.col("fp")).alias("predicted_positives"), *_ratios(),
+    )
+    ranked = sums_before(_per_score(scored, label, score, groups), groups, "score", ["neg"])
+    wins = F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0))
+    area = ranked.groupBy(*groups).agg(
+        F.try_divide(wins, F.sum("pos").cast("double") * F.sum("neg")).alias("roc_auc")
     )
+    return counts.join(area, groups, "left")
 
 
 def hard_label_auc(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -89,10 +111,10 @@ def hard_label_auc(scored: DataFrame, label: str = "label", prediction: str = "p
     )
 
 
-def _per_score(scored: DataFrame, label: str, score: str) -> DataFrame:
+def _per_score(scored: DataFrame, label: str, score: str, groups: Sequence[str] = ()) -> DataFrame:
     return (
         scored.where(F.col(score).isNotNull() & ~F.isnan(score))
-        .groupBy(F.col(score).cast("double").alias("score"))
+        .groupBy(*groups, F.col(score).cast("double").alias("score"))
         .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     )
 

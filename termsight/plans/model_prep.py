@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Imputer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsight.plans.features import DEMOGRAPHIC_COLUMNS
 from termsight.plans.params import DEFAULT_PARAMS, RunParams
+from termsight.session import materialize
 
 # The twelve numeric features of a snapshot row, in model order.
 FEATURE_COLUMNS = (
@@ -32,17 +32,9 @@ FEATURE_COLUMNS = (
     "absence_rate",
 )
 
-# The most vocabulary entries a one-hot encoding may hold; the vocabulary is
-# collected to build the indicator expressions, so its size must be bounded.
-MAX_VOCABULARY = 10_000
-
 SPLITS = ("train", "validation", "test")
 
 
-class VocabularyTooLargeError(ValueError):
-    """The categorical columns hold more distinct values than an encoding allows."""
-
-
 def vocabulary(df: DataFrame, columns: Sequence[str] = DEMOGRAPHIC_COLUMNS) -> DataFrame:
     """One-hot vocabulary: per column, distinct values in binary order from position 1.
 
@@ -75,19 +67,30 @@ def vocabulary(df: DataFrame, columns: Sequence[str] = DEMOGRAPHIC_COLUMNS) -> D
 
 
 def kept_entries(vocab: DataFrame, columns: Sequence[str] = DEMOGRAPHIC_COLUMNS) -> list[tuple[str, str]]:
-    """The kept (column, category) entries in encoding order, collected after a size check."""
-    kept = vocab.where("kept").select("source_column", "category", "position")
-    rows = kept.limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise VocabularyTooLargeError(f"more than {MAX_VOCABULARY} categories to encode")
+    """The kept (column, category) entries in encoding order, for reports that name every indicator."""
     order = {c: i for i, c in enumerate(columns)}
-    rows.sort(key=lambda r: (order[r["source_column"]], r["position"]))
-    return [(r["source_column"], r["category"]) for r in rows]
+    rows = vocab.where("kept").select("source_column", "category", "position").collect()
+    return [(r[0], r[1]) for r in sorted(rows, key=lambda r: (order[r[0]], r[2]))]
+
 
+def with_indicators(rows: DataFrame, vocab: DataFrame, columns: Sequence[str] = DEMOGRAPHIC_COLUMNS) -> DataFrame:
+    """``rows`` with ``indicators``: one 0/1 integer per kept entry, 1 where the row's value equals the category exactly.
 
-def indicator_columns(entries: Sequence[tuple[str, str]]) -> list:
-    """0/1 integer columns, one per kept entry: the row's value equals the category exactly."""
-    return [F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0)) for c, v in entries]
+    Each column's position is joined from the vocabulary, which may hold any
+    number of categories. A value outside the vocabulary gets 0 everywhere.
+    """
+    vocab = materialize(vocab.where("kept"), "vocabulary")
+    sizes = {r["source_column"]: r["n"] for r in vocab.groupBy("source_column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    given, start, places = rows.columns, 0, []
+    for i, c in enumerate(columns):
+        entries = vocab.where(F.col("source_column") == c).select(
+            F.col("category").alias(f"_category{i}"), (F.col("position") - 2 + start).alias(f"_place{i}")
+        )
+        rows = rows.join(entries, rows[c].cast("string") == F.col(f"_category{i}"), "left")
+        places.append(F.coalesce(F.col(f"_place{i}"), F.lit(-1)))
+        start += sizes.get(c, 0)
+    zeros = F.array_repeat(F.lit(0), start)
+    return rows.select(*given, F.transform(zeros, lambda _, at: F.array_contains(F.array(*places), at).cast("int")).alias("indicators"))
 
 
 def model_matrix(snapshot: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -96,10 +99,9 @@ def model_matrix(snapshot: DataFrame, vocab: DataFrame) -> DataFrame:
     Missing feature values become NaN and are left to the model step. A
     category missing from ``vocab`` gets 0 in every indicator of its column.
     """
-    entries = kept_entries(vocab)
-    numeric = [F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in FEATURE_COLUMNS]
-    indicators = [c.cast("double") for c in indicator_columns(entries)]
-    return snapshot.select("student_id", "term_code", "target", F.array(*numeric, *indicators).alias("features"))
+    numeric = F.array(*(F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in FEATURE_COLUMNS))
+    features = F.concat(numeric, F.col("indicators").cast("array<double>"))
+    return with_indicators(snapshot, vocab).select("student_id", "term_code", "target", features.alias("features"))
 
 
 def split_of(term_code, params: RunParams = DEFAULT_PARAMS):
@@ -145,10 +147,15 @@ def class_weight(split_rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_gpa_imputer(train_rows: DataFrame):
-    """Fit the mean of the previous cumulative GPA on training rows only."""
-    imputer = Imputer(strategy="mean", inputCols=["last_cum_gpa"], outputCols=["last_cum_gpa_filled"])
-    return imputer.fit(train_rows.select("last_cum_gpa"))
+def fit_gpa_fill(train_rows: DataFrame) -> float:
+    """The mean previous cumulative GPA of the training rows; 0 if none of them has one."""
+    gpa = F.col("last_cum_gpa").cast("double")
+    return train_rows.agg(F.avg(F.when(~F.isnan(gpa), gpa))).first()[0] or 0.0
+
+
+def filled_gpa(fill: float) -> Column:
+    """The previous cumulative GPA, or ``fill`` where it is null or NaN."""
+    return F.coalesce(F.nanvl(F.col("last_cum_gpa").cast("double"), F.lit(None).cast("double")), F.lit(fill))
 
 
 def gpa_imputation(snapshot: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
@@ -157,12 +164,11 @@ def gpa_imputation(snapshot: DataFrame, params: RunParams = DEFAULT_PARAMS) -> D
     Changing validation or test rows never changes the constant.
     """
     rows = with_split(snapshot, params)
-    model = fit_gpa_imputer(rows.where(F.col("split") == "train"))
-    filled = model.transform(rows.withColumn("last_cum_gpa", F.col("last_cum_gpa").cast("double")))
-    return filled.select(
+    fill = fit_gpa_fill(rows.where(F.col("split") == "train"))
+    return rows.select(
         "student_id",
         "term_code",
         "split",
         F.col("last_cum_gpa").isNull().cast("int").alias("last_cum_gpa_missing"),
-        F.col("last_cum_gpa_filled").cast("double"),
+        filled_gpa(fill).alias("last_cum_gpa_filled"),
     )

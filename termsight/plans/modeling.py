@@ -11,19 +11,22 @@ concurrently as separate Spark jobs.
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from termsight.operators import stack
 from termsight.plans import metrics as MT
-from termsight.plans.model_prep import FEATURE_COLUMNS, fit_gpa_imputer, indicator_columns, kept_entries, with_split
+from termsight.plans.features import DEMOGRAPHIC_COLUMNS
+from termsight.plans.model_prep import FEATURE_COLUMNS, filled_gpa, fit_gpa_fill, kept_entries, with_indicators, with_split
 from termsight.plans.params import DEFAULT_PARAMS, RunParams
-from termsight.session import materialize
+from termsight.session import materialize, run_folder
 from termsight.sources.files import write_csv
 
 # The searched space: name, low, high, integer or not.
@@ -87,10 +90,15 @@ def sample_settings(trials: int, seed: int) -> list[TreeSettings]:
 
 @dataclass
 class Encoder:
-    """What encoding a row needs: the kept vocabulary entries and the GPA fill fitted on training rows."""
+    """What encoding a row needs: the vocabulary and the GPA fill learned from training rows."""
 
-    entries: list[tuple[str, str]]
-    imputer: object
+    vocab: DataFrame
+    gpa_fill: float
+
+    @property
+    def entries(self) -> list[tuple[str, str]]:
+        """The (column, category) of every indicator, in order."""
+        return kept_entries(self.vocab)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``indicators`` (0/1 ints) and ``model_features`` (a vector).
@@ -99,25 +107,15 @@ class Encoder:
         filled by its training mean, then a missing-GPA flag, then the
         demographic indicators.
         """
-        rows = rows.withColumn("last_cum_gpa", F.col("last_cum_gpa").cast("double"))
-        filled = self.imputer.transform(rows)
-        indicators = indicator_columns(self.entries)
-        numeric = [
-            (F.col("last_cum_gpa_filled") if c == "last_cum_gpa" else F.col(c)).cast("double")
-            for c in FEATURE_COLUMNS
-        ]
+        numeric = [filled_gpa(self.gpa_fill) if c == "last_cum_gpa" else F.col(c).cast("double") for c in FEATURE_COLUMNS]
         missing = F.col("last_cum_gpa").isNull().cast("double")
-        indicator_array = (
-            F.array(*indicators) if indicators else F.array().cast(T.ArrayType(T.IntegerType()))
-        ).alias("indicators")
-        vector = array_to_vector(F.array(*numeric, missing, *[c.cast("double") for c in indicators]))
-        return filled.select(*rows.columns, indicator_array, vector.alias("model_features"))
+        features = F.concat(F.array(*numeric, missing), F.col("indicators").cast("array<double>"))
+        return with_indicators(rows, self.vocab).withColumn("model_features", array_to_vector(features))
 
 
 def fit_encoder(snapshot: DataFrame, vocab: DataFrame, params: RunParams = DEFAULT_PARAMS) -> Encoder:
-    """Fit the GPA fill on the training split; the vocabulary is given."""
-    train = with_split(snapshot, params).where(F.col("split") == "train")
-    return Encoder(kept_entries(vocab), fit_gpa_imputer(train.withColumn("last_cum_gpa", F.col("last_cum_gpa").cast("double"))))
+    """Learn the GPA fill from the training split; the vocabulary is given."""
+    return Encoder(vocab, fit_gpa_fill(with_split(snapshot, params).where(F.col("split") == "train")))
 
 
 @dataclass
@@ -168,6 +166,102 @@ def fit_default_model(data: ModelInput, seed: int = DEFAULT_PARAMS.seed) -> GBTC
     return gbt.fit(data.split("train"))
 
 
+def backtest(
+    snapshot: DataFrame, vocab: DataFrame, params: RunParams = DEFAULT_PARAMS, parallelism: int = 4
+) -> DataFrame:
+    """How well the default model would have predicted each term up to the validation term, learning from earlier terms only.
+
+    A window that grows by one term at a time: every term with both outcomes
+    before it gets its own GPA fill and its own fit, so no row of the term or
+    of a later one takes part. Fits run ``parallelism`` at a time. One row per
+    term with the counts of both sides and the metrics of its predictions.
+    """
+    known = snapshot.where(F.col("term_code") <= params.valid_term)
+    sizes = known.groupBy("term_code").agg(F.count(F.lit(1)).alias("n"), F.sum("target").cast("long").alias("w")).orderBy("term_code")
+    folds, rows, withdrawals = [], 0, 0
+    for term in sizes.collect():  # at most one row per calendar term
+        if 0 < withdrawals < rows:
+            folds.append((term["term_code"], rows, withdrawals))
+        rows, withdrawals = rows + term["n"], withdrawals + term["w"]
+
+    def predict(fold: tuple[str, int, int]) -> DataFrame:
+        data = model_input(known.where(F.col("term_code") <= fold[0]), vocab, replace(params, valid_term=fold[0]))
+        return materialize(validation_scores(fit_default_model(data, params.seed), data), "backtest")
+
+    schema = "term_code string, train_rows long, train_withdrawals long"
+    history = snapshot.sparkSession.createDataFrame(folds, schema)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scored = list(pool.map(predict, folds))
+    empty = snapshot.sparkSession.createDataFrame([], "term_code string, target int, prediction int, probability double")
+    scored = stack(empty, *(s.select(empty.columns) for s in scored))
+    metrics = MT.metrics_by_group(scored, ["term_code"], "target", "prediction", "probability")
+    return history.join(metrics, "term_code").select(
+        "term_code", "train_rows", "train_withdrawals", "row_count", F.col("positives").alias("withdrawals"),
+        "accuracy", "precision", "recall", "roc_auc",
+    )
+
+
+def metrics_by_attribute(scored: DataFrame, attributes: Sequence[str] = DEMOGRAPHIC_COLUMNS) -> DataFrame:
+    """The metrics of scored rows for every category of every attribute column, compared exactly. Null categories are left out."""
+    long = scored.unpivot(["target", "prediction", "probability"], list(attributes), "attribute", "category")
+    metrics = MT.metrics_by_group(long.where("category IS NOT NULL"), ["attribute", "category"], "target", "prediction", "probability")
+    return metrics.withColumnsRenamed({"positives": "withdrawals", "predicted_positives": "predicted_withdrawals"})
+
+
+def feature_importance(model: GBTClassificationModel, encoder: Encoder) -> DataFrame:
+    """Each model-matrix feature's share of the improvement that the model's splits bring on the training rows.
+
+    The missing-GPA flag counts towards the GPA. All shares are 0 if the model never splits.
+    """
+    gains = model.featureImportances.toArray().tolist()
+    gpa, flag = FEATURE_COLUMNS.index("last_cum_gpa"), len(FEATURE_COLUMNS)
+    gains[gpa] += gains.pop(flag)
+    total = sum(gains) or 1.0
+    names = [*FEATURE_COLUMNS, *(f"{c}_{v}" for c, v in encoder.entries)]
+    rows = [(i + 1, name, gain / total) for i, (name, gain) in enumerate(zip(names, gains))]
+    return encoder.vocab.sparkSession.createDataFrame(rows, "position int, feature_name string, importance double")
+
+
+def fit_rule_tree(data: ModelInput, depth: int = 4) -> DecisionTreeRegressionModel:
+    """One binary tree of the withdrawal rate on the training split; its transform adds each row's ``leaf``."""
+    return DecisionTreeRegressor(featuresCol="model_features", labelCol="target", maxDepth=depth, leafCol="leaf").fit(data.split("train"))
+
+
+def tree_rules(model: DecisionTreeRegressionModel, data: ModelInput) -> DataFrame:
+    """The tree's leaves as rules, with the outcomes of the training and validation rows in each.
+
+    ``conditions`` names each feature of the path once, with the interval
+    above < value <= up_to that all its splits leave open.
+    """
+    spark = data.rows.sparkSession
+    path = run_folder(spark, "rule-tree")
+    model.save(path)
+    # A tree of depth d has fewer than 2^(d+1) nodes, numbered in preorder, as leaves are.
+    nodes = {n["id"]: n for n in spark.read.parquet(f"{path}/data").select("id", "leftChild", "rightChild", "split").collect()}
+    names = [*FEATURE_COLUMNS, "last_cum_gpa_missing", *(f"{c}_{v}" for c, v in data.encoder.entries)]
+    paths: dict[int, dict[str, tuple[float | None, float | None]]] = {0: {}}
+    leaves = []
+    for i in sorted(nodes):
+        node, bounds = nodes[i], paths.pop(i)
+        if node["leftChild"] < 0:
+            leaves.append((len(leaves) + 1, [(feature, *interval) for feature, interval in bounds.items()]))
+            continue
+        feature, at = names[node["split"]["featureIndex"]], node["split"]["leftCategoriesOrThreshold"][0]
+        above, up_to = bounds.get(feature, (None, None))
+        paths[node["leftChild"]] = bounds | {feature: (above, at)}
+        paths[node["rightChild"]] = bounds | {feature: (at, up_to)}
+    rules = spark.createDataFrame(leaves, "leaf_id int, conditions array<struct<feature:string,above:double,up_to:double>>")
+    in_split = {s: F.col("split") == s for s in ("train", "validation")}
+    outcomes = model.transform(data.rows.where("split IN ('train', 'validation')")).groupBy((F.col("leaf") + 1).cast("int").alias("leaf_id")).agg(
+        *(F.count_if(rows).alias(f"{s}_rows") for s, rows in in_split.items()),
+        *(F.count_if(rows & (F.col("target") == 1)).alias(f"{s}_withdrawals") for s, rows in in_split.items()),
+    )
+    return rules.join(outcomes, "leaf_id").select(
+        "leaf_id", "conditions", "train_rows", "train_withdrawals",
+        F.try_divide("train_withdrawals", "train_rows").alias("withdrawal_rate"), "validation_rows", "validation_withdrawals",
+    )
+
+
 def _objective(model: GBTClassificationModel, valid: DataFrame) -> float | None:
     scored = score(model, valid).select(F.col("target").alias("label"), "prediction")
     return MT.hard_label_auc(scored).first()["hard_label_auc"]

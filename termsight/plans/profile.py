@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termsight.operators import sums_before
+
 # Numeric snapshot columns that the statistics cover, in snapshot order.
 PROFILE_COLUMNS = (
     "student_id",
@@ -99,10 +101,10 @@ def snapshot_overview(df: DataFrame, keys: Sequence[str] = ("student_id", "term_
     )
 
 
-def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value) rows for the present, non-NaN values of numeric columns, as doubles."""
-    wide = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    long = wide.unpivot([], list(columns), "column_name", "value")
+def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """(column_name, value) rows for the present, non-NaN values of numeric columns, as doubles, beside the ``keep`` columns."""
+    wide = df.select(*keep, *[F.col(c).cast("double").alias(c) for c in columns])
+    long = wide.unpivot(list(keep), list(columns), "column_name", "value")
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
@@ -326,21 +328,22 @@ def top_values(df: DataFrame, columns: Sequence[str] = DISCRETE_COLUMNS, k: int
     )
 
 
-def _average_ranks(pairs: DataFrame, side: str) -> DataFrame:
-    """Average rank (ties share their mean rank) of ``side`` values within each pair's counted values."""
-    counts = pairs.groupBy("_pair", side).agg(F.sum("_n").alias("_n"))
-    w = Window.partitionBy("_pair").orderBy(side).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("_n").over(w), F.lit(0))
-    return counts.select("_pair", side, (before + (F.col("_n") + 1) / 2.0).alias(f"_rank{side}"))
+def _average_ranks(counted: DataFrame) -> DataFrame:
+    """Average rank (ties share their mean rank) of both sides' values within each pair's counted rows."""
+    sides = F.inline(F.array(*(F.struct(F.lit(s).alias("_side"), F.col(s).alias("_value")) for s in ("x", "y"))))
+    counts = counted.select("_pair", "_n", sides).groupBy("_pair", "_side", "_value").agg(F.sum("_n").alias("_n"))
+    return sums_before(counts, ["_pair", "_side"], "_value", ["_n"]).select(
+        "_pair", "_side", "_value", (F.col("_n_before") + (F.col("_n") + 1) / 2.0).alias("_rank")
+    )
 
 
 def correlations(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson and Spearman correlation of every column pair, over rows where both are present.
 
     Spearman is Pearson on average ranks, computed within each pair's rows.
-    Ranks are found from value counts: the ranking window holds one row per
-    distinct value of a pair's column, not one per row. Null when a column
-    is constant over the pair's rows or fewer than two rows remain.
+    Ranks are found from value counts, summed up in ranges of values, so no task
+    sorts a whole column. Null when a column is constant over the pair's rows
+    or fewer than two rows remain.
     """
     cols = list(columns)
     pair_list = list(combinations(range(len(cols)), 2))
@@ -372,7 +375,10 @@ def correlations(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) ->
         )
 
     pearson = corr_of(pairs, "x", "y", "pearson")
-    ranked = counted.join(_average_ranks(counted, "x"), ["_pair", "x"]).join(_average_ranks(counted, "y"), ["_pair", "y"])
+    ranks, ranked = _average_ranks(counted), counted
+    for side in ("x", "y"):
+        of_side = ranks.where(F.col("_side") == side).select("_pair", F.col("_value").alias(side), F.col("_rank").alias(f"_rank{side}"))
+        ranked = ranked.join(of_side, ["_pair", side])
     # Average ranks of n rows always have the mean (n + 1) / 2, so plain weighted sums give their correlation.
     n, x, y = F.col("_n"), F.col("_rankx"), F.col("_ranky")
     sums = ranked.groupBy("_pair").agg(
@@ -397,6 +403,30 @@ def correlations(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) ->
     )
 
 
+def distribution_shift(df: DataFrame, columns: Sequence[str], split: str = "split", before: str = "train", after: str = "test") -> DataFrame:
+    """How far each column's distribution in one split lies from that in another.
+
+    ``distance`` is the largest difference, over all values v, between the two
+    shares of rows with a value of at most v (the Kolmogorov-Smirnov
+    distance). It is exact: value counts are summed up in ranges, so no task
+    sorts a whole column. Nulls and NaN don't count; without values on either
+    side the distance is null. One row per column.
+    """
+    sides = {"n_before": before, "n_after": after}
+    values = long_values(df.where(F.col(split).isin(before, after)), columns, keep=[split])
+    counted = values.groupBy("column_name", "value").agg(*(F.count_if(F.col(split) == side).alias(n) for n, side in sides.items()))
+    running = sums_before(counted, ["column_name"], "value", list(sides))
+    totals = counted.groupBy("column_name").agg(*(F.sum(n).alias(f"{n}_total") for n in sides))
+    shares = [F.try_divide(F.col(f"{n}_before") + F.col(n), F.col(f"{n}_total")) for n in sides]
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _order int")
+    distances = running.join(totals, "column_name").groupBy("column_name").agg(
+        F.max("n_before_total").alias("n_before"), F.max("n_after_total").alias("n_after"), F.max(F.abs(shares[0] - shares[1])).alias("distance")
+    )
+    return names.join(distances, "column_name", "left").orderBy("_order").select(
+        "column_name", *(F.coalesce(n, F.lit(0)).alias(f"{side}_count") for n, side in sides.items()), "distance"
+    )
+
+
 def snapshot_preview(df: DataFrame, n: int = 5, keys: Sequence[str] = ("student_id", "term_code")) -> DataFrame:
     """The first n rows ordered by the keys and then every other column, ascending with nulls first."""
     rest = [c for c in df.columns if c not in keys]

@@ -21,6 +21,7 @@ from termsight.plans import modeling as ML
 from termsight.plans import profile as PR
 from termsight.plans import snapshots as SN
 from termsight.plans.params import DEFAULT_PARAMS, RunParams
+from termsight.plans.weekly_run import run_week
 from termsight.session import materialize, run_folder
 from termsight.sources.files import read_csv, write_csv
 from termsight.sources.ingest import ingest_source_tables as _ingest
@@ -102,6 +103,11 @@ def attendance_marks(spark: SparkSession, root: str) -> DataFrame:
     return X.attendance_marks(load(spark, root))
 
 
+def attendance_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Absence rates as they stood when each week ended, beside the final ones."""
+    return X.attendance_as_known(load(spark, root))
+
+
 def cohort_join_losses(spark: SparkSession, root: str) -> DataFrame:
     return X.cohort_join_losses(load(spark, root))
 
@@ -129,6 +135,11 @@ def term_load(spark: SparkSession, root: str) -> DataFrame:
     return FT.term_load(_course_rows(spark, root))
 
 
+def planned_course_features(spark: SparkSession, root: str) -> DataFrame:
+    """New students, developmental maths and English courses, and withdrawals in the last three semesters."""
+    return FT.planned_course_features(X.course_history(load(spark, root)))
+
+
 def prior_drop_rate(spark: SparkSession, root: str) -> DataFrame:
     return FT.prior_drop_rate(_course_rows(spark, root))
 
@@ -255,6 +266,11 @@ def correlations(spark: SparkSession, root: str) -> DataFrame:
     return PR.correlations(_snapshot(spark, root))
 
 
+def feature_shift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature's distribution in the current term lies from that of the training terms."""
+    return PR.distribution_shift(MP.with_split(_snapshot(spark, root)), MP.FEATURE_COLUMNS)
+
+
 def snapshot_preview(spark: SparkSession, root: str) -> DataFrame:
     return PR.snapshot_preview(_snapshot(spark, root))
 
@@ -285,7 +301,7 @@ def model_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
-    return MP.temporal_split(model_matrix(spark, root))
+    return MP.temporal_split(feature_snapshot(spark, root))
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -345,6 +361,36 @@ def fit_default_model(spark: SparkSession, root: str) -> DataFrame:
     return ML.validation_scores(ML.fit_default_model(data), data)
 
 
+def validation_metrics_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """The default model's validation metrics for every ethnicity, gender and Hispanic flag."""
+    data = _model_data(spark, root)
+    scored = ML.score(ML.fit_default_model(data), data.split("validation"))
+    return ML.metrics_by_attribute(materialize(scored.select(*FT.DEMOGRAPHIC_COLUMNS, "target", "prediction", "probability")))
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Which features the default model relies on, as shares that sum to one."""
+    data = _model_data(spark, root)
+    return ML.feature_importance(ML.fit_default_model(data), data.encoder)
+
+
+def decision_tree_rules(spark: SparkSession, root: str) -> DataFrame:
+    """A single decision tree for withdrawal, as readable rules with their outcomes."""
+    data = _model_data(spark, root)
+    return ML.tree_rules(ML.fit_rule_tree(data), data)
+
+
+def term_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well the default model would have predicted each past term from the terms before it."""
+    snap = _snapshot(spark, root)
+    return ML.backtest(snap, MP.vocabulary(snap))
+
+
+def weekly_risk_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole weekly run into a new folder under the shared folder; returns the current term's predictions."""
+    return run_week(load(spark, root), run_folder(spark, "weekly-run")).predictions
+
+
 def default_model_confusion(spark: SparkSession, root: str) -> DataFrame:
     """The default model's confusion matrix on the validation term, written as a table."""
     scored = fit_default_model(spark, root).select(F.col("target").alias("label"), "prediction")

@@ -291,6 +291,31 @@ SELECT student_id, term_code, offer_id, attendance_date, week_number, is_absent
 
 ATTENDANCE_HISTORY_SQL = _with(TERMS_CTE, SIDS_CTE, MARKS_CTE, ATTENDANCE_CTE) + "SELECT * FROM ah"
 
+ATTENDANCE_AS_KNOWN_SQL = _with(TERMS_CTE, SIDS_CTE) + f""",
+entered AS (
+    SELECT s.student_id, tc.term_code,
+           {_week_number('o.start_date', 'a.attendance_date')} AS week_number,
+           {_week_number('o.start_date', 'CAST(a.entered_at AS DATE)')} AS entered_week,
+           CASE WHEN a.comment ILIKE '%abs%' THEN 1 ELSE 0 END AS is_absent
+    FROM student_attendance a
+    JOIN course_offering o ON a.offer_id = o.offer_id
+    JOIN student s ON a.student_uid = s.student_uid
+    JOIN term_calendar tc ON tc.term_id = a.term_id
+    WHERE a.attendance_date BETWEEN o.start_date AND o.end_date
+      AND length(rtrim(tc.term_code)) = 4
+      AND tc.term_name NOT ILIKE '%wk%'
+      AND s.student_id IN (SELECT student_id FROM sids)
+),
+student_weeks AS (SELECT DISTINCT student_id, term_code, week_number FROM entered)
+SELECT w.student_id, w.term_code, w.week_number,
+       CAST(sum(m.is_absent) AS DOUBLE) / count(*) AS absence_rate,
+       CAST(sum(m.is_absent) FILTER (m.entered_week <= w.week_number) AS DOUBLE)
+           / nullif(count(*) FILTER (m.entered_week <= w.week_number), 0) AS known_rate,
+       CAST(count(*) FILTER (m.entered_week > w.week_number) AS BIGINT) AS late_marks
+FROM student_weeks w
+JOIN entered m ON m.student_id = w.student_id AND m.term_code = w.term_code AND m.week_number <= w.week_number
+GROUP BY w.student_id, w.term_code, w.week_number"""
+
 GPA_HISTORY_SQL = _with(TERMS_CTE, SIDS_CTE, GPA_CTE) + "SELECT * FROM gpa ORDER BY student_id, term_code"
 
 COHORT_JOIN_LOSSES_SQL = _with(TERMS_CTE) + """,
@@ -326,6 +351,25 @@ _COURSE_CTES = (TERMS_CTE, SIDS_CTE, COURSE_HISTORY_CTE, FLAGS_CTE, FEATURE_TERM
 
 TERM_LOAD_SQL = _with(*_COURSE_CTES) + "SELECT * FROM tl"
 
+# The semester k before a term, as the number 2 * year + 1 in fall and 2 * year in spring.
+_SEMESTER = "(2 * CAST(substring({t}.term_code, 2, 2) AS INTEGER) + CASE WHEN {t}.term_code LIKE '%Q' THEN 1 ELSE 0 END)"
+_BACK = ", ".join(
+    f"(SELECT CAST(max(CASE WHEN p.grade = 'W' THEN 1 ELSE 0 END) AS INTEGER) FROM ch p WHERE p.student_id = tl.student_id "
+    f"AND {_SEMESTER.format(t='p')} = {_SEMESTER.format(t='tl')} - {k}) AS withdrew_{k}_back"
+    for k in (1, 2, 3)
+)
+
+PLANNED_COURSE_FEATURES_SQL = _with(*_COURSE_CTES) + f"""
+SELECT tl.student_id, tl.term_code,
+       CASE WHEN EXISTS (SELECT 1 FROM ch p WHERE p.student_id = tl.student_id AND p.term_code < tl.term_code)
+            THEN 0 ELSE 1 END AS is_new_student,
+       (SELECT count(*) FROM ch p WHERE p.student_id = tl.student_id AND p.term_code = tl.term_code
+            AND p.course_number LIKE '0%' AND p.department = 'MATH') AS developmental_math_courses,
+       (SELECT count(*) FROM ch p WHERE p.student_id = tl.student_id AND p.term_code = tl.term_code
+            AND p.course_number LIKE '0%' AND p.department = 'ENGL') AS developmental_english_courses,
+       {_BACK}
+FROM tl"""
+
 PRIOR_DROP_RATE_SQL = _with(*_COURSE_CTES, PRIOR_DROP_CTE) + "SELECT * FROM pdr"
 
 PRIOR_ATTEMPTS_SQL = _with(*_COURSE_CTES, PRIOR_ATTEMPTS_CTE) + """
@@ -574,6 +618,31 @@ _SPLIT_CTE = f""",
 split_rows AS (SELECT *, {_SPLIT_EXPR} AS split FROM snapshot WHERE {_SPLIT_EXPR} IS NOT NULL)
 """
 
+_FEATURE_NAMES = _CORR_COLUMNS[:-1]
+
+FEATURE_SHIFT_SQL = _SNAPSHOT_PREFIX + _SPLIT_CTE + """,
+feature_values AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, split, CAST({c} AS DOUBLE) AS v FROM split_rows WHERE {c} IS NOT NULL AND split <> 'validation'"
+    for c in _FEATURE_NAMES
+) + """),
+sizes AS (
+    SELECT column_name, count_if(split = 'train') AS train_count, count_if(split = 'test') AS test_count
+    FROM feature_values GROUP BY column_name
+),
+points AS (
+    SELECT p.column_name, p.v,
+           count_if(q.split = 'train') AS train_below, count_if(q.split = 'test') AS test_below
+    FROM (SELECT DISTINCT column_name, v FROM feature_values) p
+    JOIN feature_values q ON q.column_name = p.column_name AND q.v <= p.v
+    GROUP BY p.column_name, p.v
+)
+SELECT s.column_name, CAST(s.train_count AS BIGINT) AS train_count, CAST(s.test_count AS BIGINT) AS test_count,
+       max(abs(CAST(p.train_below AS DOUBLE) / nullif(s.train_count, 0) - CAST(p.test_below AS DOUBLE) / nullif(s.test_count, 0)))
+           AS distance
+FROM sizes s JOIN points p ON p.column_name = s.column_name
+GROUP BY s.column_name, s.train_count, s.test_count"""
+
 CLASS_BALANCE_SQL = _SNAPSHOT_PREFIX + _SPLIT_CTE + """
 SELECT split, CAST(count(*) AS BIGINT) AS row_count, CAST(sum(target) AS BIGINT) AS positives,
        1 - CAST(sum(target) AS DOUBLE) / count(*) AS baseline_accuracy
@@ -677,6 +746,9 @@ QUERY_SQL: dict[str, str] = {
     "major_history": MAJOR_HISTORY_SQL,
     "attendance_marks": ATTENDANCE_MARKS_SQL,
     "attendance_history": ATTENDANCE_HISTORY_SQL,
+    "attendance_as_known": ATTENDANCE_AS_KNOWN_SQL,
+    "planned_course_features": PLANNED_COURSE_FEATURES_SQL,
+    "feature_shift": FEATURE_SHIFT_SQL,
     "gpa_history": GPA_HISTORY_SQL,
     "cohort_join_losses": COHORT_JOIN_LOSSES_SQL,
     "label_rate_by_term": LABEL_RATE_BY_TERM_SQL,

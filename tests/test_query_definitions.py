@@ -22,6 +22,8 @@ FAST = [
     "major_history",
     "attendance_marks",
     "attendance_history",
+    "attendance_as_known",
+    "planned_course_features",
     "gpa_history",
     "cohort_join_losses",
     "label_rate_by_term",
@@ -47,6 +49,7 @@ SNAPSHOT_BASED = [
     "numeric_histograms",
     "top_values",
     "correlations",
+    "feature_shift",
     "snapshot_preview",
     "snapshot_duplicate_keys",
     "demographic_vocabulary",

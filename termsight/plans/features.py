@@ -162,6 +162,26 @@ def planned_course_features(course_history: DataFrame, params: RunParams = DEFAU
     return _in_feature_terms(looked_back, params)
 
 
+def course_drop_rate_features(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per student and feature term: how often all students withdrew in earlier terms from the courses now taken.
+
+    A course's rate is known per term from its own earlier terms, so rows are
+    reduced to one per course and term before any is joined back.
+    ``new_courses`` counts the rows of courses that no earlier term had, or
+    without a course key; the mean and maximum leave them out.
+    """
+    taken = rows.groupBy("student_id", "term_code", "course").agg(F.count(F.lit(1)).alias("n"), F.sum("is_withdrawn").alias("w"))
+    per_course = taken.where(F.col("course").isNotNull()).groupBy("course", "term_code").agg(F.sum("n").alias("_n"), F.sum("w").alias("_w"))
+    rates = prior_ratio(per_course, "course", "term_code", "_w", "_n", "_rate").select("course", "term_code", "_rate")
+    rated = _in_feature_terms(taken, params).join(rates, ["course", "term_code"], "left")
+    known = F.when(F.col("_rate").isNotNull(), F.col("n"))
+    return rated.groupBy("student_id", "term_code").agg(
+        F.try_divide(F.sum(known * F.col("_rate")), F.sum(known)).alias("mean_course_drop_rate"),
+        F.max("_rate").alias("max_course_drop_rate"),
+        F.sum(F.when(F.col("_rate").isNull(), F.col("n")).otherwise(0)).alias("new_courses"),
+    )
+
+
 def prior_drop_rate(rows: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """Share of withdrawn rows among all of the student's course rows in strictly earlier terms.
 

@@ -180,6 +180,26 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", bucke
     )
 
 
+def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """The full ROC curve: one point per distinct score, which flags all rows with that score or a higher one.
+
+    Straight lines through the points enclose the exact area that ``roc_auc``
+    gives. Rows below a score are summed up in ranges, so no task sorts all
+    scores. A rate is null when no row has its class.
+    """
+    points = sums_before(_per_score(scored, label, score), [], "score", ["pos", "neg"])
+    total = points.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("pos"), F.coalesce(F.sum("neg"), F.lit(0)).alias("neg")).first()
+    caught, false = (F.lit(total[c]) - F.col(f"{c}_before") for c in ("pos", "neg"))
+    return points.select(
+        F.col("score").alias("threshold"),
+        (caught + false).alias("flagged"),
+        caught.alias("caught"),
+        F.try_divide(caught, caught + false).alias("precision"),
+        F.try_divide(caught, F.lit(total["pos"])).alias("true_positive_rate"),
+        F.try_divide(false, F.lit(total["neg"])).alias("false_positive_rate"),
+    )
+
+
 def binned_roc_auc(
     scored: DataFrame, label: str = "label", score: str = "score", bins: int = 400, relative_error: float = 1e-4
 ) -> DataFrame:

@@ -11,14 +11,14 @@ concurrently as separate Spark jobs.
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight.operators import stack
@@ -166,41 +166,91 @@ def fit_default_model(data: ModelInput, seed: int = DEFAULT_PARAMS.seed) -> GBTC
     return gbt.fit(data.split("train"))
 
 
-def backtest(
-    snapshot: DataFrame, vocab: DataFrame, params: RunParams = DEFAULT_PARAMS, parallelism: int = 4
+def validate_each(
+    inputs: dict[object, tuple[DataFrame, DataFrame, RunParams]], key: str, key_type: str, parallelism: int = 4
 ) -> DataFrame:
+    """Fit the default model on each input's training split and measure it on its validation split.
+
+    ``inputs`` has a snapshot, its vocabulary and the parameters that split it,
+    by a value of the ``key`` column. Every input gets a GPA fill and a fit of
+    its own, ``parallelism`` at a time. Returns ``metrics_by_group`` of all keys.
+    """
+    columns = [key, "target", "prediction", "probability"]
+
+    def scored(value: object) -> DataFrame:
+        data = model_input(*inputs[value])
+        rows = validation_scores(fit_default_model(data, inputs[value][2].seed), data)
+        return materialize(rows.withColumn(key, F.lit(value).cast(key_type)).select(columns), "validation-scores")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return MT.metrics_by_group(stack(*pool.map(scored, inputs)), [key], "target", "prediction", "probability")
+
+
+BACKTEST_SCHEMA = """term_code string, train_rows long, train_withdrawals long, row_count long, withdrawals long,
+    accuracy double, precision double, recall double, roc_auc double"""
+
+
+def backtest(snapshot: DataFrame, vocab: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """How well the default model would have predicted each term up to the validation term, learning from earlier terms only.
 
-    A window that grows by one term at a time: every term with both outcomes
-    before it gets its own GPA fill and its own fit, so no row of the term or
-    of a later one takes part. Fits run ``parallelism`` at a time. One row per
-    term with the counts of both sides and the metrics of its predictions.
+    A window that grows by one term at a time: no row of a term or of a later
+    one takes part in its fit. Terms without both outcomes before them are
+    left out. One row per term with the counts of both sides and the metrics.
     """
-    known = snapshot.where(F.col("term_code") <= params.valid_term)
+    spark, known = snapshot.sparkSession, snapshot.where(F.col("term_code") <= params.valid_term)
     sizes = known.groupBy("term_code").agg(F.count(F.lit(1)).alias("n"), F.sum("target").cast("long").alias("w")).orderBy("term_code")
     folds, rows, withdrawals = [], 0, 0
     for term in sizes.collect():  # at most one row per calendar term
         if 0 < withdrawals < rows:
             folds.append((term["term_code"], rows, withdrawals))
         rows, withdrawals = rows + term["n"], withdrawals + term["w"]
+    if not folds:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    inputs = {t: (known.where(F.col("term_code") <= t), vocab, replace(params, valid_term=t)) for t, *_ in folds}
+    metrics = validate_each(inputs, "term_code", "string").withColumnRenamed("positives", "withdrawals").drop("predicted_positives")
+    return spark.createDataFrame(folds, "term_code string, train_rows long, train_withdrawals long").join(metrics, "term_code")
 
-    def predict(fold: tuple[str, int, int]) -> DataFrame:
-        data = model_input(known.where(F.col("term_code") <= fold[0]), vocab, replace(params, valid_term=fold[0]))
-        return materialize(validation_scores(fit_default_model(data, params.seed), data), "backtest")
 
-    schema = "term_code string, train_rows long, train_withdrawals long"
-    history = snapshot.sparkSession.createDataFrame(folds, schema)
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scored = list(pool.map(predict, folds))
-    empty = snapshot.sparkSession.createDataFrame([], "term_code string, target int, prediction int, probability double")
-    scored = stack(empty, *(s.select(empty.columns) for s in scored))
-    metrics = MT.metrics_by_group(scored, ["term_code"], "target", "prediction", "probability")
-    return history.join(metrics, "term_code").select(
-        "term_code", "train_rows", "train_withdrawals", "row_count", F.col("positives").alias("withdrawals"),
+def quality_by_week(weekly: DataFrame, labels: DataFrame, vocabulary_of: Callable[[DataFrame], DataFrame], params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """How early withdrawals can be predicted: the default model fitted and validated anew on each week's features.
+
+    ``weekly`` holds snapshot rows with a ``week_number``. ``withdrawals_missed``
+    counts the students who withdrew in the validation term but have no
+    features in that week. Weeks without validation rows, or whose training
+    rows lack an outcome, are left out.
+    """
+    valid = F.col("term_code") == params.valid_term
+    train, withdrew = F.col("term_code") < params.valid_term, F.col("target") == 1
+    everyone = labels.where(valid & withdrew).agg(F.count_distinct("student_id")).first()[0]
+    sizes = weekly.groupBy("week_number").agg(
+        F.count_if(train).alias("train_rows"), F.count_if(train & withdrew).alias("_withdrew"), F.count_if(valid).alias("_rows"),
+        (F.lit(everyone) - F.count_distinct(F.when(valid & withdrew, F.col("student_id")))).alias("withdrawals_missed"),
+    ).where("_rows > 0 AND _withdrew > 0 AND _withdrew < train_rows").drop("_rows", "_withdrew")
+    inputs = {}
+    for (week,) in sizes.select("week_number").orderBy("week_number").collect():  # a term has few weeks
+        rows = weekly.where(F.col("week_number") == week).drop("week_number")
+        inputs[week] = (rows, vocabulary_of(rows), params)
+    metrics = validate_each(inputs, "week_number", "int")
+    return sizes.join(metrics, "week_number").select(
+        "week_number", "train_rows", "row_count", F.col("positives").alias("withdrawals"), "withdrawals_missed",
         "accuracy", "precision", "recall", "roc_auc",
     )
 
 
+def save_model(model: GBTClassificationModel, encoder: Encoder, path: str) -> None:
+    """Write all that scoring needs under ``path``: the trees, the vocabulary and the GPA fill. An earlier model there is replaced."""
+    model.write().overwrite().save(f"{path}/trees")
+    encoder.vocab.write.mode("overwrite").parquet(f"{path}/vocabulary")
+    fill = encoder.vocab.sparkSession.createDataFrame([(encoder.gpa_fill,)], "gpa_fill double")
+    fill.coalesce(1).write.mode("overwrite").parquet(f"{path}/fill")
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[GBTClassificationModel, Encoder]:
+    """The model and the encoder that ``save_model`` wrote."""
+    fill = spark.read.parquet(f"{path}/fill").first()["gpa_fill"]
+    return GBTClassificationModel.load(f"{path}/trees"), Encoder(spark.read.parquet(f"{path}/vocabulary"), fill)
+
+
 def metrics_by_attribute(scored: DataFrame, attributes: Sequence[str] = DEMOGRAPHIC_COLUMNS) -> DataFrame:
     """The metrics of scored rows for every category of every attribute column, compared exactly. Null categories are left out."""
     long = scored.unpivot(["target", "prediction", "probability"], list(attributes), "attribute", "category")

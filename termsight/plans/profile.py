@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termsight.operators import sums_before
+from termsight.session import materialize
 
 # Numeric snapshot columns that the statistics cover, in snapshot order.
 PROFILE_COLUMNS = (
@@ -108,70 +109,27 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def interpolated_quantiles(
-    long: DataFrame, probs: Sequence[float] = QUANTILES, accuracy: int = 100_000
-) -> DataFrame:
-    """Exact quantiles per ``column_name`` of a long (column_name, value) table, without collecting a column.
+def interpolated_quantiles(long: DataFrame, probs: Sequence[float] = QUANTILES) -> DataFrame:
+    """Exact quantiles per ``column_name`` of a long (column_name, value) table, without sorting a column in one task.
 
     The quantile at q interpolates linearly between the values at ranks
-    floor(h) and floor(h) + 1, h = q·(n − 1). A first pass counts the values
-    and finds, with mergeable sketches of relative error 1/accuracy, a
-    bracket of values around each wanted rank; a column with fewer than
-    2·accuracy values takes its whole range as the bracket. A second pass
-    counts the values below each bracket and the distinct values inside it,
-    so one ranking task holds at most about 6·n/accuracy + 2 distinct values
-    (or 2·accuracy for a small column), never a whole column.
+    floor(h) and floor(h) + 1, h = q·(n − 1). Every distinct value is counted
+    once and knows how many values lie below it, so it knows which of the
+    wanted ranks it holds.
     """
-    eps = 1.0 / accuracy
-    lows = [max(0.0, q - 3 * eps) for q in probs]
-    highs = [min(1.0, q + 3 * eps) for q in probs]
-    sketch = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-        F.percentile_approx("value", lows, accuracy).alias("_lo"),
-        F.percentile_approx("value", highs, accuracy).alias("_hi"),
-    )
-    small = F.col("_n") < F.lit(2 * accuracy)
-    brackets = sketch.select(
-        "column_name",
-        "_n",
-        F.posexplode(F.array(*[F.lit(q) for q in probs])).alias("_qi", "_q"),
-        "_min",
-        "_max",
-        "_lo",
-        "_hi",
-    ).select(
-        "column_name",
-        "_qi",
-        "_n",
-        (F.col("_q") * (F.col("_n") - 1)).alias("_h"),
-        F.when(small, F.col("_min")).otherwise(F.col("_lo")[F.col("_qi")]).alias("_from"),
-        F.when(small, F.col("_max")).otherwise(F.col("_hi")[F.col("_qi")]).alias("_to"),
-    )
-    # One row per column and quantile, so this side is small by construction.
-    joined = long.join(F.broadcast(brackets), "column_name").where(F.col("value") <= F.col("_to"))
-    # Values below the bracket fold into one null-valued group per column and quantile.
-    inside = F.when(F.col("value") >= F.col("_from"), F.col("value"))
-    counted = joined.groupBy("column_name", "_qi", "_n", "_h", inside.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("column_name", "_qi").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = counted.withColumn("_upto", F.sum("_c").over(w)).where(F.col("_v").isNotNull())
-    r0 = F.floor("_h")
-    r1 = F.least(r0 + 1, F.col("_n") - 1)
-    first = F.col("_upto") - F.col("_c")
+    counted = sums_before(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")), ["column_name"], "value", ["n"])
+    sizes = counted.groupBy("column_name").agg(F.sum("n").alias("_n"))
+    ranked = counted.join(F.broadcast(sizes), "column_name")  # one row per column
 
-    def at(rank):
-        return F.max(F.when((first <= rank) & (rank < F.col("_upto")), F.col("_v")))
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("n_before") <= rank) & (rank < F.col("n_before") + F.col("n")), F.col("value")))
 
-    picked = ranked.groupBy("column_name", "_qi").agg(
-        at(r0).alias("_v0"), at(r1).alias("_v1"), F.first("_h").alias("_h")
-    )
-    value = F.col("_v0") + (F.col("_h") - F.floor("_h")) * (F.col("_v1") - F.col("_v0"))
-    return picked.groupBy("column_name").agg(
-        F.array(*[F.max(F.when(F.col("_qi") == i, value)) for i in range(len(probs))]).alias("_q")
-    )
+    wanted, values = [F.lit(q) * (F.col("_n") - 1) for q in probs], []
+    for i, h in enumerate(wanted):
+        values += [at(F.floor(h)).alias(f"_low{i}"), at(F.least(F.floor(h) + 1, F.col("_n") - 1)).alias(f"_high{i}")]
+    found = ranked.groupBy("column_name", "_n").agg(*values)
+    between = [F.col(f"_low{i}") + (h - F.floor(h)) * (F.col(f"_high{i}") - F.col(f"_low{i}")) for i, h in enumerate(wanted)]
+    return found.select("column_name", F.array(*between).alias("_q"))
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, exact_quantiles: bool = True) -> DataFrame:
@@ -455,3 +413,29 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str] = ("student_id", "term_cod
         .where(F.col("row_count") >= 2)
     )
 
+
+# The parts of the full report, by the name of their table.
+REPORT_PARTS = {
+    "snapshot_overview": snapshot_overview,
+    "null_counts": null_counts,
+    "column_profile": column_profile,
+    "numeric_histograms": numeric_histograms,
+    "top_values": top_values,
+    "correlations": correlations,
+    "snapshot_preview": snapshot_preview,
+}
+
+
+def write_report(snapshot: DataFrame, root: str) -> DataFrame:
+    """Write every part of the profile of one snapshot under ``root/<part_name>``, replacing an earlier report whole.
+
+    The snapshot is computed once, so all parts describe the same rows.
+    Returns one row per part with the rows written.
+    """
+    spark = snapshot.sparkSession
+    snapshot = materialize(snapshot, "profiled-snapshot")
+    written = []
+    for name, part in REPORT_PARTS.items():
+        part(snapshot).write.mode("overwrite").parquet(f"{root}/{name}")
+        written.append((name, spark.read.parquet(f"{root}/{name}").count()))
+    return spark.createDataFrame(written, "part_name string, row_count long")

@@ -140,6 +140,11 @@ def planned_course_features(spark: SparkSession, root: str) -> DataFrame:
     return FT.planned_course_features(X.course_history(load(spark, root)))
 
 
+def course_drop_rate_features(spark: SparkSession, root: str) -> DataFrame:
+    """How often students withdrew in earlier terms from the courses that each student now takes."""
+    return FT.course_drop_rate_features(_course_rows(spark, root))
+
+
 def prior_drop_rate(spark: SparkSession, root: str) -> DataFrame:
     return FT.prior_drop_rate(_course_rows(spark, root))
 
@@ -386,6 +391,31 @@ def term_backtest(spark: SparkSession, root: str) -> DataFrame:
     return ML.backtest(snap, MP.vocabulary(snap))
 
 
+def prediction_quality_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """How early in a term withdrawals can be predicted, from week 1 to 16."""
+    extracts_root = run_folder(spark, "extracts")
+    SN.run_extracts(load(spark, root), extracts_root)
+    weekly = SN.backfill_snapshots(spark, extracts_root, run_folder(spark, "snapshots"), range(1, 17))
+    return ML.quality_by_week(weekly, SN.read_extract(spark, extracts_root, "withdrawal_labels"), MP.vocabulary)
+
+
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """The default model's full ROC curve on the validation term."""
+    return MT.roc_curve(fit_default_model(spark, root), "target", "probability")
+
+
+def score_with_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and save the default model, then score the current term's rows from the saved files alone."""
+    snap, path = _snapshot(spark, root), run_folder(spark, "saved-model")
+    train = MP.with_split(snap).where("split = 'train'").drop("split")
+    data = ML.model_input(train, MP.vocabulary(train))
+    ML.save_model(ML.fit_default_model(data), data.encoder, path)
+    model, encoder = ML.load_model(spark, path)
+    arrived = snap.where(F.col("term_code") == DEFAULT_PARAMS.test_term).drop("target")
+    scored = ML.score(model, encoder.encode(arrived)).select("student_id", "term_code", "probability", "prediction")
+    return materialize(scored, "saved-model-scores")
+
+
 def weekly_risk_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole weekly run into a new folder under the shared folder; returns the current term's predictions."""
     return run_week(load(spark, root), run_folder(spark, "weekly-run")).predictions

@@ -370,6 +370,18 @@ SELECT tl.student_id, tl.term_code,
        {_BACK}
 FROM tl"""
 
+COURSE_DROP_RATE_FEATURES_SQL = _with(*_COURSE_CTES) + """,
+rated AS (
+    SELECT f.student_id, f.term_code,
+           (SELECT CAST(sum(p.is_withdrawn) AS DOUBLE) / count(*) FROM flags p
+            WHERE p.course = f.course AND p.term_code < f.term_code) AS rate
+    FROM flags f
+    WHERE f.term_code IN (SELECT term_code FROM ft)
+)
+SELECT student_id, term_code, avg(rate) AS mean_course_drop_rate, max(rate) AS max_course_drop_rate,
+       CAST(count(*) - count(rate) AS BIGINT) AS new_courses
+FROM rated GROUP BY student_id, term_code"""
+
 PRIOR_DROP_RATE_SQL = _with(*_COURSE_CTES, PRIOR_DROP_CTE) + "SELECT * FROM pdr"
 
 PRIOR_ATTEMPTS_SQL = _with(*_COURSE_CTES, PRIOR_ATTEMPTS_CTE) + """
@@ -747,6 +759,7 @@ QUERY_SQL: dict[str, str] = {
     "attendance_marks": ATTENDANCE_MARKS_SQL,
     "attendance_history": ATTENDANCE_HISTORY_SQL,
     "attendance_as_known": ATTENDANCE_AS_KNOWN_SQL,
+    "course_drop_rate_features": COURSE_DROP_RATE_FEATURES_SQL,
     "planned_course_features": PLANNED_COURSE_FEATURES_SQL,
     "feature_shift": FEATURE_SHIFT_SQL,
     "gpa_history": GPA_HISTORY_SQL,

@@ -33,9 +33,15 @@ _CSV_OPTIONS = {
 _EMPTY_MARK = "\u0000"
 
 
+CSV_ROWS_PER_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as CSV files with a header row and no index column."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Overwrite ``path`` with ``df`` as CSV files with a header row and no index column.
+
+    Values may span lines, so a file is read by one task; the rows of a file are limited for it.
+    """
+    df.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens: Sequence[str] = ()) -> DataFrame:

@@ -122,14 +122,13 @@ def test_default_model_is_reproducible(spark, tables, validation_scores):
     assert a == b
 
 
-@pytest.mark.parametrize("accuracy", [50, 100_000])
-def test_interpolated_quantiles_equal_sorting(spark, accuracy):
+def test_interpolated_quantiles_equal_sorting(spark):
     rng = np.random.default_rng(11)
     # Continuous values, a value repeated a third of the time, and a tiny column.
     big = np.concatenate([rng.normal(0, 5, 4000), np.full(2000, 2.5)])
     rows = [("big", float(v)) for v in big] + [("tiny", 7.0), ("pair", 1.0), ("pair", 4.0)]
     long = spark.createDataFrame(rows, "column_name string, value double")
-    got = {r["column_name"]: r["_q"] for r in PR.interpolated_quantiles(long, accuracy=accuracy).collect()}
+    got = {r["column_name"]: r["_q"] for r in PR.interpolated_quantiles(long).collect()}
     for name, data in (("big", big), ("tiny", np.array([7.0])), ("pair", np.array([1.0, 4.0]))):
         want = np.quantile(data, PR.QUANTILES, method="linear")
         assert got[name] == pytest.approx(list(want), abs=1e-9)

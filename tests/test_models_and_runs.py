@@ -130,3 +130,43 @@ def test_the_latest_week_belongs_to_the_term(spark):
     assert latest_week(history, "B23Q") == 5
     with pytest.raises(NoAttendanceError):
         latest_week(history, "B24C")
+
+
+def test_the_curve_encloses_the_exact_area(spark):
+    draw = random.Random(5)
+    scored = spark.createDataFrame([(int(draw.random() < 0.4), draw.randint(0, 30) / 30) for _ in range(300)], "label int, score double")
+    points = [(0.0, 0.0), *((r.false_positive_rate, r.true_positive_rate) for r in MT.roc_curve(scored).orderBy(F.desc("threshold")).collect())]
+    area = sum((x1 - x0) * (y0 + y1) / 2 for (x0, y0), (x1, y1) in zip(points, points[1:]))
+    assert points[-1] == (1, 1) and len(points) == 1 + scored.select("score").distinct().count()
+    assert area == pytest.approx(MT.roc_auc(scored).first()["roc_auc"])
+
+
+def test_a_saved_model_scores_as_before_and_knows_no_new_category(spark, data, scratch):
+    model = ML.fit_default_model(data)
+    ML.save_model(model, data.encoder, scratch)
+    loaded, encoder = ML.load_model(spark, scratch)
+    snapshot = spark.createDataFrame(made_up_rows(), SNAPSHOT_SCHEMA).where("term_code = 'B23Q'").drop("target")
+    before = {r.student_id: r.probability for r in ML.score(model, data.split("test")).collect()}
+    assert {r.student_id: r.probability for r in ML.score(loaded, encoder.encode(snapshot)).collect()} == before
+    unseen = ML.score(loaded, encoder.encode(snapshot.withColumn("gender", F.lit("new")).limit(1))).first()
+    assert set(unseen.indicators) == {0} and 0 <= unseen.probability <= 1
+
+
+def test_quality_by_week_counts_students_without_features(spark):
+    snapshot = spark.createDataFrame(made_up_rows(), SNAPSHOT_SCHEMA)
+    later = snapshot.where("term_code < 'B23C' OR student_id % 3 = 0")
+    weekly = snapshot.withColumn("week_number", F.lit(1)).unionByName(later.withColumn("week_number", F.lit(2)))
+    weekly = weekly.unionByName(snapshot.where("term_code = 'B23C'").withColumn("week_number", F.lit(3)))
+    withdrew = snapshot.where("term_code = 'B23C' AND target = 1")
+    found = {r.week_number: r for r in ML.quality_by_week(weekly, snapshot, MP.vocabulary).collect()}
+    assert {w: (r.train_rows, r.row_count) for w, r in found.items()} == {1: (120, 60), 2: (120, 20)}
+    assert found[1].withdrawals_missed == 0 and found[2].withdrawals_missed == withdrew.where("student_id % 3 != 0").count()
+
+
+def test_a_report_replaces_the_one_before(spark, scratch):
+    snapshot = spark.createDataFrame(made_up_rows(), SNAPSHOT_SCHEMA)
+    PR.write_report(snapshot, scratch)
+    # Every column is constant or empty in a single row.
+    found = {r.part_name: r.row_count for r in PR.write_report(snapshot.limit(1), scratch).collect()}
+    assert found["snapshot_preview"] == 1 and found["column_profile"] == 14 and len(found) == 7
+    assert PR.write_report(snapshot.limit(0), scratch).count() == 7

@@ -24,6 +24,7 @@ FAST = [
     "attendance_history",
     "attendance_as_known",
     "planned_course_features",
+    "course_drop_rate_features",
     "gpa_history",
     "cohort_join_losses",
     "label_rate_by_term",

@@ -7,7 +7,7 @@ import pytest
 from termsight.operators import spread_join
 from termsight.plans.profile import column_profile
 from termsight.sources.tables import SourceTables
-from termsight.streaming.changelog import changelog_writer, latest_rows
+from termsight.streaming.changelog import changelog_writer, latest_rows, merge_changes
 
 
 def test_size_check_follows_its_limit(spark):
@@ -22,16 +22,20 @@ def test_spread_join_equals_a_plain_join(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, marks.join(offers, "offer").collect()))
 
 
-def test_changelog_state_survives_compaction_and_replays(spark, scratch):
+def test_changelog_state_survives_merges_and_replays(spark, scratch):
     schema = spark.createDataFrame([], "k long, v long").schema
-    write, state = changelog_writer(scratch, schema, ["k"], compact_every=2), {}
+    changes, merged = f"{scratch}/changes", None
+    write, state = changelog_writer(changes), {}
     for batch in range(6):
         changed = {k: 10 * batch + k for k in range(batch, batch + 3)}
         state |= changed
         # Every batch arrives twice, as after a failure before its commit.
         for _ in range(2):
             write(spark.createDataFrame(list(changed.items()), schema), batch)
-        assert {r.k: r.v for r in latest_rows(spark, scratch, schema, ["k"]).collect()} == state
+        assert {r.k: r.v for r in latest_rows(spark, changes, schema, ["k"], merged).collect()} == state
+        if batch % 2:
+            merge_changes(spark, changes, schema, ["k"], f"{scratch}/merged-{batch}", merged)
+            merged = f"{scratch}/merged-{batch}"
 
 
 @pytest.mark.parametrize("values, mean", [

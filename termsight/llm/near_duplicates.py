@@ -141,8 +141,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
                     out["b"].append(b)
             yield out
 
-    one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).hint("merge")
+    two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).hint("merge")
     joined = pairs.select("a", "b").join(two, "b").join(one, "a").select("a", "b", "text_a", "text_b")
     return map_texts(joined, rows, "a long, b long")
 
@@ -200,7 +200,7 @@ def _links_across_groups(sets: DataFrame, members: DataFrame, groups: DataFrame,
         for batch in batches:
             yield {"id": batch["doc_id"], "shingles": [shingle_set(t, size).tobytes() for t in batch["text"]]}
 
-    wanted = texts.join(placed.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    wanted = texts.join(placed.select("doc_id").distinct(), "doc_id")
     blocks = materialize(
         placed.join(map_texts(wanted, shingles, "id long, shingles binary"), F.col("doc_id") == F.col("id"))
         .groupBy("node", "in_main", "block").agg(F.collect_list(F.struct("doc_id", "group", "shingles")).alias("sets")),
@@ -237,8 +237,10 @@ def near_duplicate_groups(
     sets = materialize(found.join(firsts, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "sketch"), "sets")
     members = _members(sets)
     pairs = materialize(_candidates(sets, members, percent), "close-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    near = materialize(texts.join(ends, "doc_id").dropDuplicates(["doc_id"]), "near-texts")
+    # Whole texts are shuffled once, to pick out those that any comparison needs. Their ids grow with the documents, so
+    # they are merged, never broadcast, whatever their number.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(members.where(F.col("n") > SMALL_NODE).select("doc_id"))
+    near = materialize(texts.join(needed.distinct().hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "near-texts")
 
     # A set's closest partner settles most groups; only pairs that still lie in two groups need a look of their own.
     closest = pairs.groupBy("b").agg(F.expr("max_by(a, closeness)").alias("a"))
@@ -252,7 +254,7 @@ def near_duplicate_groups(
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
     )
     links = links.unionByName(_confirmed(open_pairs, near, shingle_words, percent)).unionByName(
-        _links_across_groups(sets, members, groups, texts, shingle_words, percent)
+        _links_across_groups(sets, members, groups, near, shingle_words, percent)
     )
     same = found.join(equal, "set_id").where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     groups = connected_components(materialize(links, "links"))

@@ -92,6 +92,23 @@ def word_pieces(texts: DataFrame, tokenizer_file: str) -> DataFrame:
     return map_texts(words, count, "word string, n_docs long, pieces long")
 
 
+def _common_from(pieces: DataFrame) -> int:
+    """The least number of documents from which on at most COMMON_WORDS words are as common.
+
+    Words are counted by steps of an eighth of a power of two, so only a few
+    hundred counts reach the driver, however many words there are.
+    """
+    step = F.floor(8 * F.log2("n_docs"))
+    steps = pieces.groupBy(step.alias("step")).agg(F.count("*").alias("n"), F.min("n_docs").alias("from")).orderBy(F.desc("step")).collect()
+    least, words = 1 << 62, 0
+    for row in steps:
+        words += row["n"]
+        if words > COMMON_WORDS:
+            break
+        least = row["from"]
+    return least
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_bytes (UTF-8) and n_tokens.
 
@@ -101,7 +118,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     """
     texts = id_and_text(docs, id_col, text_col)
     pieces = materialize(word_pieces(texts, tokenizer_file), "word-pieces")
-    common = pieces.orderBy(F.desc("n_docs"), "word").limit(COMMON_WORDS).select("word", "pieces").collect()
+    common = pieces.where(F.col("n_docs") >= _common_from(pieces)).select("word", "pieces").collect()
     known = docs.sparkSession.sparkContext.broadcast(dict(map(tuple, common)))
 
     def rows(batches: Iterator[dict]) -> Iterator[dict]:

@@ -17,8 +17,10 @@ from termsight.plans import metrics as MT
 from termsight.plans import model_prep as MP
 from termsight.plans import modeling as ML
 from termsight.plans import profile as PR
-from termsight.plans.weekly_run import NoAttendanceError, latest_week
+from termsight.plans.weekly_run import NoAttendanceError, latest_week, run_week
+from termsight.sources.files import read_snapshot_store, write_snapshot
 from termsight.sources.schemas import COURSE_HISTORY_SCHEMA, SNAPSHOT_SCHEMA
+from termsight.sources.tables import read_sources
 
 
 @pytest.fixture(scope="module")
@@ -170,3 +172,17 @@ def test_a_report_replaces_the_one_before(spark, scratch):
     found = {r.part_name: r.row_count for r in PR.write_report(snapshot.limit(1), scratch).collect()}
     assert found["snapshot_preview"] == 1 and found["column_profile"] == 14 and len(found) == 7
     assert PR.write_report(snapshot.limit(0), scratch).count() == 7
+
+
+def test_the_weekly_run_writes_every_output_and_keeps_other_weeks(spark, tables, scratch):
+    write_snapshot(spark.createDataFrame(made_up_rows(), SNAPSHOT_SCHEMA), f"{scratch}/snapshots", week=1)
+    run = run_week(read_sources(spark, tables["odd"]), scratch)
+    history = spark.read.parquet(f"{scratch}/extracts/attendance_history").where("term_code = 'B23Q'")
+    assert run.week == history.agg(F.max("week_number")).first()[0] > 3
+    store = read_snapshot_store(spark, f"{scratch}/snapshots", SNAPSHOT_SCHEMA)
+    assert store.where("week_number = 1").count() == 240
+    wanted = store.where((F.col("week_number") == run.week) & (F.col("term_code") == "B23Q"))
+    columns = ["week_number", "student_id", "target", "absence_rate"]
+    assert sorted(run.predictions.select(columns).collect()) == sorted(wanted.select(columns).collect()) != []
+    assert run.predictions.where("(probability > 0.5) != (prediction = 1)").count() == 0
+    assert {r.split for r in run.report.collect()} == {"validation", "test"} and run.class_balance.count() == 3

@@ -184,6 +184,37 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert passage.upper()[20:-20] not in texts[2] and prose(6, 45) in texts[2]
 
 
+def test_repeated_lines_equal_a_plain_search(spark):
+    """Texts made up for this test, of lines from a small stock, against a loop over all lines."""
+    stock = [f"{prose(200 + i, 8)}\n" for i in range(40)]
+    texts = ["".join(stock[zlib.crc32(f"{d}/{k}".encode()) % 40] for k in range(d % 7)) + f"{prose(300 + d, 9)}\n" for d in range(30)]
+    kept_by, wanted = {}, {}
+    for doc_id, text in enumerate(texts):
+        run, at = [], 0
+        for line in [*text.splitlines(keepends=True), None]:
+            if line in kept_by:
+                run.append((at, at + len(line), kept_by[line]))
+            else:
+                if len(run) >= 3:  # 24 words
+                    wanted[doc_id] = wanted.get(doc_id, []) + run
+                run = []
+                kept_by[line] = doc_id
+            at += len(line or "")
+        assert kept_by.pop(None) == doc_id
+    found = defaultdict(dict)
+    for r in repeated_passages(docs_of(spark, texts)).collect():
+        found[r.doc_id] |= {i: r.first_doc_id for i in range(r.start, r.end)}
+    assert wanted and found == {d: {i: keeper for a, b, keeper in run for i in range(a, b)} for d, run in wanted.items()}
+
+
+def test_each_repeated_sentence_has_a_true_keeper(spark):
+    a, b, c, d = (f"{prose(400 + i, 12).replace('.', '')}. " for i in range(4))
+    docs = spark.createDataFrame([(1, a + b + c), (3, a + b + c + d), (5, b + c + d)], "doc_id long, text string")
+    spans = repeated_passages(docs)
+    assert {(r.doc_id, r.n_words, r.first_doc_id) for r in spans.collect()} == {(3, 36, 1), (5, 24, 1), (5, 12, 3)}
+    assert {r.doc_id: r.text for r in remove_passages(docs, spans).collect()} == {1: a + b + c, 3: d, 5: ""}
+
+
 def test_own_lines_between_repeated_ones_stay(spark):
     # Forms made up for this test: the same two paragraphs around a name.
     above, below = f"{prose(11, 30)}.", f"{prose(12, 30)}."

@@ -20,7 +20,9 @@ from termsight.plans import model_prep as MP
 from termsight.plans import modeling as ML
 from termsight.plans import profile as PR
 from termsight.plans import snapshots as SN
+from termsight.plans.every_student import risk_for_every_student as _risk_for_every_student
 from termsight.plans.params import DEFAULT_PARAMS, RunParams
+from termsight.plans.reasons import prediction_reasons as _prediction_reasons
 from termsight.plans.weekly_run import run_week
 from termsight.session import materialize, run_folder
 from termsight.sources.files import read_csv, write_csv
@@ -379,6 +381,19 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return ML.feature_importance(ML.fit_default_model(data), data.encoder)
 
 
+def prediction_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """How much every feature raises or lowers each current-term student's predicted risk."""
+    data = _model_data(spark, root)
+    return _prediction_reasons(ML.fit_default_model(data), data.encoder, data.split("test"))
+
+
+def risk_for_every_student(spark: SparkSession, root: str) -> DataFrame:
+    """A prediction for each student of the current term, also for those whom the feature table drops, as a written table."""
+    frames = extract_frames(load(spark, root))
+    risks = _risk_for_every_student(FT.feature_parts(frames), FT.feature_terms(frames["course_history"]))
+    return materialize(risks, "risk-for-every-student")
+
+
 def decision_tree_rules(spark: SparkSession, root: str) -> DataFrame:
     """A single decision tree for withdrawal, as readable rules with their outcomes."""
     data = _model_data(spark, root)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from itertools import permutations
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from fixtures import D, sources
@@ -17,6 +20,8 @@ from termsight.plans import metrics as MT
 from termsight.plans import model_prep as MP
 from termsight.plans import modeling as ML
 from termsight.plans import profile as PR
+from termsight.plans.every_student import PARTS, risk_for_every_student
+from termsight.plans.reasons import prediction_reasons
 from termsight.plans.weekly_run import NoAttendanceError, latest_week, run_week
 from termsight.sources.files import read_snapshot_store, write_snapshot
 from termsight.sources.schemas import COURSE_HISTORY_SCHEMA, SNAPSHOT_SCHEMA
@@ -186,3 +191,62 @@ def test_the_weekly_run_writes_every_output_and_keeps_other_weeks(spark, tables,
     assert sorted(run.predictions.select(columns).collect()) == sorted(wanted.select(columns).collect()) != []
     assert run.predictions.where("(probability > 0.5) != (prediction = 1)").count() == 0
     assert {r.split for r in run.report.collect()} == {"validation", "test"} and run.class_balance.count() == 3
+
+
+def test_reasons_average_over_all_orders_of_learning_the_features(spark, data, scratch):
+    """Against a walk down the stored trees for every order of the features that a small model uses."""
+    model = GBTClassifier(featuresCol="model_features", labelCol="target", maxIter=2, maxDepth=2, seed=3).fit(data.split("train"))
+    model.save(f"{scratch}/model")
+    nodes = {(n.treeID, n.id): n for n in spark.read.parquet(f"{scratch}/model/data").select("treeID", "nodeData.*").collect()}
+    gpa, flag = MP.FEATURE_COLUMNS.index("last_cum_gpa"), len(MP.FEATURE_COLUMNS)
+
+    def feature(node):
+        index = node["split"]["featureIndex"]
+        return gpa if index == flag else index - (index > flag)
+
+    def expected(tree, at, row, known):
+        node = nodes[tree, at]
+        if node.leftChild < 0:
+            return node.prediction
+        left, right = (expected(tree, child, row, known) for child in (node.leftChild, node.rightChild))
+        if feature(node) in known:
+            return left if row[node["split"]["featureIndex"]] <= node["split"]["leftCategoriesOrThreshold"][0] else right
+        share = nodes[tree, node.leftChild].rawCount / node.rawCount
+        return share * left + (1 - share) * right
+
+    def log_odds(row, known):
+        return 2 * sum(w * expected(tree, 0, row, known) for tree, w in enumerate(model.treeWeights))
+
+    used = sorted({feature(n) for n in nodes.values() if n.leftChild >= 0})
+    rows = data.split("validation").orderBy("student_id").limit(5)
+    vectors = {(r.student_id, r.term_code): r.model_features.toArray() for r in rows.collect()}
+    orders = list(permutations(used))
+    for r in prediction_reasons(model, data.encoder, rows).collect():
+        row, found = vectors[r.student_id, r.term_code], [x.contribution for x in r.reasons]
+        for i, value in enumerate(found):
+            steps = [log_odds(row, {*order[: order.index(i)], i}) - log_odds(row, set(order[: order.index(i)])) for order in orders if i in order]
+            assert value == pytest.approx(np.mean(steps) if steps else 0, abs=1e-9)
+        assert r.baseline + sum(found) == pytest.approx(np.log(r.probability / (1 - r.probability)), abs=1e-9)
+
+
+def test_every_enrolled_student_gets_a_prediction(spark):
+    # Made-up students: 40 in a past term; in the current one, one with all parts, one in a first term, one without any, and one with two majors.
+    past, now = [(i, "B20C") for i in range(40)], [(1, "B23Q"), (2, "B23Q"), (4, "B23Q")]
+
+    def table(rows, columns):
+        return spark.createDataFrame(rows, f"student_id long, term_code string, {columns}")
+
+    parts = FT.FeatureParts(
+        courses=table([(*k, 9.0, 0, 20 + k[0] % 5, 0, 0, 0.0, 0.0, None if k == now[1] else 0.1) for k in past + now],
+                      "credits_attempted double, is_full_time int, age int, developmental_courses long, online_courses long, "
+                      "repeat_rate double, plain_repeat_share double, prior_drop_rate double"),
+        major_term_features=table([(*k, 0, 1, 1) for k in past + now] + [(4, "B23Q", 1, 2, 2)], "major_changed int, major_records long, distinct_majors long"),
+        gpa_history=table([(*k, 3.0 if k[0] % 2 else None) for k in past + now], "last_cum_gpa double"),
+        absence_at_week=table([(*k, k[0] % 4 / 4) for k in past[5:] + now], "absence_rate double"),
+        withdrawal_labels=table([(*k, int(k[0] % 4 == 3)) for k in [*past, *now, (3, "B23Q")]], "target int"),
+        demographics=spark.createDataFrame([(i, "x", "F", "N") for i in range(40) if i != 3], "student_id long, ethnicity string, gender string, is_hispanic string"),
+    )
+    terms = spark.createDataFrame([("B20C",), ("B23Q",)], "term_code string")
+    found = {r.student_id: r for r in risk_for_every_student(parts, terms).collect()}
+    assert {i: r.missing_parts for i, r in found.items()} == {1: [], 2: ["prior_drop_rate"], 3: list(PARTS), 4: []}
+    assert all(0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5) for r in found.values())

@@ -1,6 +1,7 @@
-"""License notices in documents, found by the word pairs that they share with known notices, as SQL expressions only.
+"""License notices in documents, found by MinHash bands and verified by exact containment, as SQL expressions only.
 
 A text's word pairs that stand in any known notice are kept with their places.
+Overlapping windows, sized to each notice, retrieve it by bands of MinHashes.
 A notice is stated where a stretch of text, little longer than the notice, has
 enough of its pairs. This is counted exactly, for notices of any length.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight.llm.texts import id_and_text
+from termsight.session import materialize
 
 _APACHE_HEADER = (
     'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
@@ -85,6 +87,10 @@ TEMPLATES = {
 # Word pairs among which a notice must lie: so many at least, or a quarter more than it has.
 LEAST_REACH = 23
 
+# A window with four fifths of a notice's pairs misses all bands with a chance of (1 - 0.8²)^12, five in a million.
+BANDS = 12
+BAND_ROWS = 2
+
 
 def _shingles(words: str) -> Column:
     """Hashes of a word array's neighbouring pairs."""
@@ -105,6 +111,29 @@ def template_table(spark: SparkSession, templates: Mapping[str, str | Sequence[s
     )
 
 
+def notice_bands(known: DataFrame) -> DataFrame:
+    """notice, reach, band, row and pair: for each row of each band, the pair of the notice with the smallest hash.
+
+    Among the pairs that a window shares with the notice, the smallest is the
+    same exactly if the window has this pair. So other words in the window,
+    such as a second license beside the first, don't keep a band from matching.
+    """
+    smallest = f"""transform(sequence(0, {BANDS * BAND_ROWS - 1}),
+        seed -> array_min(transform(pairs, p -> struct(xxhash64(p, seed) AS hash, p AS pair))).pair)"""
+    rows = known.select("notice", "reach", F.posexplode(F.expr(smallest)).alias("seed", "pair"))
+    return rows.select("notice", "reach", "pair", F.expr(f"seed div {BAND_ROWS}").alias("band"), F.expr(f"seed % {BAND_ROWS}").alias("row"))
+
+
+def retrieved(hits: DataFrame, bands: DataFrame) -> DataFrame:
+    """doc_id and notice where all rows of a band match in one window; each window overlaps half of the next."""
+    marks = hits.select("doc_id", F.explode("hits").alias("hit")).select("doc_id", "hit.at", "hit.pair")
+    placed = marks.join(F.broadcast(bands), "pair").select(
+        "doc_id", "notice", "band", "row", F.explode(F.expr("array(at div reach, at div reach - 1)")).alias("window")
+    )
+    matches = placed.groupBy("doc_id", "notice", "window", "band").agg(F.bit_or(F.expr("shiftleft(1, row)")).alias("rows"))
+    return matches.where(F.col("rows") == (1 << BAND_ROWS) - 1).select("doc_id", "notice").distinct()
+
+
 def license_notices(
     docs: DataFrame, templates: Mapping[str, str | Sequence[str]] | None = None, least_share: float = 0.8, id_col: str = "doc_id",
     text_col: str = "text",
@@ -113,22 +142,25 @@ def license_notices(
 
     ``templates`` has one or more notices for each license. Case, punctuation
     and white space don't count. Where notices of several licenses cover the
-    same words, only the closest is reported. Null and empty texts state none;
-    repeated rows state theirs once; an empty table gives no rows.
+    same words, only the closest is reported. Null and empty texts and rows
+    without an id state none; repeated rows state theirs once; an empty table
+    gives no rows.
     """
     spark = docs.sparkSession
     rows = template_table(spark, templates or TEMPLATES).collect()
+    least = [max(1, math.ceil(least_share * len(r.pairs) - 1e-9)) for r in rows]
     known = spark.createDataFrame(
-        [(r.license, r.pairs, r.reach, max(1, math.ceil(least_share * len(r.pairs) - 1e-9))) for r in rows],
-        "license string, pairs array<long>, reach long, least int",
+        [(i, r.license, r.pairs, r.reach, least[i]) for i, r in enumerate(rows)],
+        "notice int, license string, pairs array<long>, reach long, least int",
     )
     pairs = sorted({p for r in rows for p in r.pairs})
     words = id_and_text(docs, id_col, text_col).select("doc_id", _plain_words("text").alias("words"))
     placed = F.transform(_shingles("words"), lambda s, i: F.when(s.isin(pairs), F.struct(i.cast("long").alias("at"), s.alias("pair"))))
     hits = words.select("doc_id", F.filter(placed, lambda h: h.isNotNull()).alias("hits"))
-    # The size comes first: few texts have enough known pairs for the intersection to be computed.
-    likely = F.expr("size(hits) >= least AND size(array_intersect(hits.pair, pairs)) >= least")
-    own = hits.join(F.broadcast(known), likely).withColumn("own", F.expr("filter(hits, h -> array_contains(pairs, h.pair))"))
+    hits = materialize(hits.where(F.size("hits") >= min(least, default=1)), "license-words")
+    candidates = retrieved(hits, notice_bands(known)).join(F.broadcast(known), "notice")
+    likely = F.expr("size(array_intersect(hits.pair, pairs)) >= least")
+    own = hits.join(candidates, "doc_id").where(likely).withColumn("own", F.expr("filter(hits, h -> array_contains(pairs, h.pair))"))
     # A stretch starts at a pair with enough others within reach.
     starts = own.select(
         "doc_id", "license", "pairs", "least", "reach",

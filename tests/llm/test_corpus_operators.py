@@ -297,6 +297,25 @@ def test_long_notices_and_neighbouring_ones_are_found(spark):
     assert [(r.license, r.share, r.first_word) for r in own] == [("own", 1.0, 30)]
 
 
+def test_licenses_equal_a_search_of_every_stretch(spark):
+    """Damaged notices, made up for this test, against a count of their word pairs in every stretch of the text."""
+    notices = {name: " ".join(prose(500 + i, n).replace(".", "").split()) for i, (name, n) in enumerate([("short", 7), ("middle", 24), ("long", 90)])}
+    texts = []
+    for i, notice in enumerate(list(notices.values()) * 12):
+        words = [w if zlib.crc32(f"{i}.{k}".encode()) % 100 >= i // 3 else "other" for k, w in enumerate(notice.split())]
+        texts.append(" ".join([prose(i, 30), *words, prose(i + 50, 30)]).replace(".", ""))
+    wanted = set()
+    for name, notice in notices.items():
+        given = notice.split()
+        pairs = set(zip(given, given[1:]))
+        reach = max(23, (len(given) - 1) * 5 // 4)
+        for doc_id, text in enumerate(texts):
+            found = list(zip(text.split(), text.split()[1:]))
+            if max(len(pairs & set(found[at : at + reach])) for at in range(len(found))) >= 0.8 * len(pairs):
+                wanted.add((doc_id, name))
+    assert 12 < len(wanted) < 36 and {(r.doc_id, r.license) for r in license_notices(docs_of(spark, texts), notices).collect()} == wanted
+
+
 def test_grammar_weighs_context():
     model = ToxicityModel()
     plain, aimed, negated, reported = (sum(model.clause_weights(t)) for t in ("an idiot", "you idiot", "not an idiot", "wrote idiot"))

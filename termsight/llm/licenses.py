@@ -157,7 +157,8 @@ def license_notices(
     words = id_and_text(docs, id_col, text_col).select("doc_id", _plain_words("text").alias("words"))
     placed = F.transform(_shingles("words"), lambda s, i: F.when(s.isin(pairs), F.struct(i.cast("long").alias("at"), s.alias("pair"))))
     hits = words.select("doc_id", F.filter(placed, lambda h: h.isNotNull()).alias("hits"))
-    hits = materialize(hits.where(F.size("hits") >= min(least, default=1)), "license-words")
+    # Written unfiltered: a filter here would make Spark split the text again for every word.
+    hits = materialize(hits, "license-words")
     candidates = retrieved(hits, notice_bands(known)).join(F.broadcast(known), "notice")
     likely = F.expr("size(array_intersect(hits.pair, pairs)) >= least")
     own = hits.join(candidates, "doc_id").where(likely).withColumn("own", F.expr("filter(hits, h -> array_contains(pairs, h.pair))"))

@@ -3,8 +3,8 @@
 The index has three parts. ``references`` holds which document has which line,
 ``counts`` the exact number of documents of each line and the smallest id among
 them, its keeper. Cuckoo filters, one for each shard of the digests, tell in a
-few bytes a line which lines of new documents may be known; only those meet the
-exact table. Deleting documents takes their references back, so a line whose
+few bytes a line which lines of new documents may be known. Only those are looked
+up in the exact tables; all others are new and simply appended. Deleting documents takes their references back, so a line whose
 keeper goes passes to the next document, as if the deleted ones had never come.
 """
 
@@ -22,7 +22,7 @@ from termsight.llm.cuckoo import CuckooFilter
 from termsight.llm.texts import id_and_text, map_texts
 from termsight.session import materialize
 
-# Distinct lines for which a new index plans one filter shard, and the fewest shards; filters grow beyond it.
+# Distinct lines for which an index plans one filter shard, and the fewest shards. At twice as many lines it is dealt anew.
 SHARD_LINES = 50_000
 LEAST_SHARDS = 16
 
@@ -101,16 +101,18 @@ def _probe(counts: DataFrame, filters: DataFrame | None, shards: int) -> DataFra
     return lines.groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(shard, schema)
 
 
-def _changed(filters: DataFrame, digests: DataFrame, shards: int, change: Callable[[CuckooFilter, int], None]) -> DataFrame:
-    """The filters after ``change`` for each digest, written out."""
+def _changed(filters: DataFrame | None, digests: DataFrame, shards: int, change: Callable[[CuckooFilter, int], None]) -> DataFrame:
+    """The filters after ``change`` for each digest, written out; without ``filters``, new ones."""
 
     def shard(key: tuple, lines: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
-        cuckoo = CuckooFilter(old["cuckoo"].iloc[0])
+        cuckoo = CuckooFilter(old["cuckoo"].iloc[0] if len(old) else None, expected=len(lines))
         for digest in lines["digest"]:
             change(cuckoo, _key(digest))
         return pd.DataFrame({"shard": [key[0]], "cuckoo": [cuckoo.to_bytes()]})
 
     lines = digests.select(_shard(shards), "digest")
+    if filters is None:
+        filters = lines.sparkSession.createDataFrame([], "shard int, cuckoo binary")
     return materialize(lines.groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(shard, "shard int, cuckoo binary"), "line-filters")
 
 
@@ -124,28 +126,53 @@ def add_documents(
     holds, count once.
     """
     new = _references(id_and_text(docs, id_col, text_col), least).dropDuplicates(["digest", "doc_id"])
-    if index is not None:
-        new = new.join(index.references, ["digest", "doc_id"], "left_anti")
     new = materialize(new, "line-references")
-    shards = index.shards if index else max(LEAST_SHARDS, new.count() // SHARD_LINES)
-    probed = materialize(_probe(_counted(new), index and index.filters, shards), "line-counts")
-    filters = probed.where("digest IS NULL").select("shard", "cuckoo")
-    counts = probed.where("digest IS NOT NULL")
+    n_lines = new.count() + (index.counts.count() if index else 0)
+    shards, filters = max(LEAST_SHARDS, n_lines // SHARD_LINES), None
+    if index and shards < 2 * index.shards:
+        shards, filters = index.shards, index.filters
+    elif index:
+        filters = _changed(None, index.counts, shards, CuckooFilter.add)
+    probed = materialize(_probe(_counted(new), filters, shards), "line-counts")
+    changed = probed.where("digest IS NULL").select("shard", "cuckoo")
+    fresh = probed.where("digest IS NOT NULL AND NOT seen").select("digest", "n_documents", "keeper")
     if index is None:
-        return LineIndex(new, counts.select("digest", "n_documents", "keeper"), filters, shards)
-    known = counts.where("seen").select("digest", F.col("n_documents").alias("more"), F.col("keeper").alias("other"))
-    merged = index.counts.join(known, "digest", "full_outer").select(
+        return LineIndex(new, fresh, changed, shards)
+
+    # Only lines that the filters know are looked up. They are the build side of each join, so a small addition moves no index rows.
+    seen = probed.where("seen").select("digest")
+    met = materialize(index.counts.join(seen, "digest", "left_semi"), "line-counts")
+    suspects = new.join(seen, "digest", "left_semi")
+    again = materialize(index.references.join(suspects, ["digest", "doc_id"], "left_semi"), "line-references")
+    more = _counted(suspects.join(again, ["digest", "doc_id"], "left_anti")).toDF("digest", "more", "other")
+    merged = met.join(more, "digest", "full_outer").select(
         "digest",
         (F.coalesce("n_documents", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("n_documents"),
         F.least("keeper", "other").alias("keeper"),
     )
-    fresh = counts.where("NOT seen").select("digest", "n_documents", "keeper")
-    untouched = index.filters.join(filters, "shard", "left_anti")
-    counts = materialize(merged.unionByName(fresh), "line-counts")
+    counts = index.counts.join(met.select("digest"), "digest", "left_anti").unionByName(merged).unionByName(fresh)
     # Each line has a fingerprint of its own, so that taking one line out leaves the others known.
-    mistaken = known.join(index.counts, "digest", "left_anti")
-    filters = _changed(filters.unionByName(untouched), mistaken, shards, CuckooFilter.add)
-    return LineIndex(index.references.unionByName(new), counts, filters, shards)
+    mistaken = seen.join(met, "digest", "left_anti")
+    untouched = filters.join(changed, "shard", "left_anti")
+    return LineIndex(
+        index.references.unionByName(new.join(again, ["digest", "doc_id"], "left_anti")),
+        materialize(counts, "line-counts"),
+        _changed(changed.unionByName(untouched), mistaken, shards, CuckooFilter.add),
+        shards,
+    )
+
+
+def index_in_parts(docs: DataFrame, parts: int = 2, least: int = 10, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
+    """A new index of ``docs``, added in ``parts`` dealt by a hash of the id.
+
+    The result is that of adding all at once. Each step shuffles only its own
+    part, and of the lines before it looks up only those that the filters know.
+    """
+    part = F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(parts))
+    index = None
+    for i in range(parts):
+        index = add_documents(docs.where(part == i), index, least, id_col, text_col)
+    return index
 
 
 def delete_documents(index: LineIndex, ids: DataFrame, id_col: str = "doc_id") -> LineIndex:
@@ -195,11 +222,13 @@ def drop_shared_lines(
     dropped = (
         index.references.join(shared, "digest")
         .where("doc_id != keeper")
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.collect_list("digest").alias("_dropped"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("digest").alias("dropped"))
     )
-    joined = docs.drop(report).join(dropped, docs[id_col] == F.col("_id"), "left")
-    kept = joined.withColumn("_kept", _without(least)(F.col(text_col), "_dropped"))
-    return kept.withColumns({text_col: F.col("_kept.text"), report: F.struct("_kept.n_lines", "_kept.n_dropped")}).drop(
-        "_id", "_dropped", "_kept"
+    # The table's own columns stay in one struct, so that none can clash with the others.
+    rows = docs.drop(report).select(F.struct("*").alias("row"))
+    kept = rows.join(dropped, F.col("row").getField(id_col) == F.col("doc_id"), "left").select(
+        "row", _without(least)(F.col("row").getField(text_col), "dropped").alias("kept")
     )
+    own = [F.col("kept.text" if c == text_col else f"row.`{c}`").alias(c) for c in rows.schema["row"].dataType.names]
+    return kept.select(*own, F.struct("kept.n_lines", "kept.n_dropped").alias(report))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termsight.llm.best_fit_packing import pack_best_fit
 from termsight.llm.decontamination import benchmark_matches
 from termsight.llm.licenses import license_notices
-from termsight.llm.line_dedup import add_documents, drop_shared_lines
+from termsight.llm.line_dedup import drop_shared_lines, index_in_parts
 from termsight.llm.near_duplicates import near_duplicate_groups
 from termsight.llm.packing import pack_documents
 from termsight.llm.passages import repeated_passages
@@ -45,7 +45,7 @@ def whole_document_sequences(spark: SparkSession, root: str) -> DataFrame:
 def shared_lines_removed(spark: SparkSession, root: str) -> DataFrame:
     """How many lines each document loses because an earlier document has them, and a digest of what it keeps."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    kept = drop_shared_lines(docs, add_documents(docs))
+    kept = drop_shared_lines(docs, index_in_parts(docs))
     return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

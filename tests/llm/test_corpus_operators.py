@@ -10,11 +10,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from termsight.llm import token_counts
+from termsight.llm import line_dedup, token_counts
 from termsight.llm.cuckoo import CuckooFilter
 from termsight.llm.decontamination import benchmark_matches, closest_end
 from termsight.llm.licenses import TEMPLATES, license_notices
-from termsight.llm.line_dedup import LEAST_SHARDS, add_documents, delete_documents, drop_shared_lines, line_digests
+from termsight.llm.line_dedup import LEAST_SHARDS, add_documents, delete_documents, drop_shared_lines, index_in_parts, line_digests
 from termsight.llm.near_duplicates import links_between, near_duplicate_groups
 from termsight.llm.packing import pack_documents
 from termsight.llm.passages import remove_passages, repeated_passages
@@ -153,6 +153,34 @@ def test_line_dedup_is_incremental_and_reversible(spark):
     assert kept_texts(docs, again) == want
 
 
+def test_shared_lines_equal_a_plain_loop(spark, monkeypatch):
+    """Also when parts are added one by one, documents come twice, and the filters are dealt anew as the index grows."""
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 3)
+    stock = [f"  Stock LINE {i}\t" if i % 3 else f"stock line {i}" for i in range(60)] + ["short", "", "İstanbul é", "stock line 1"]
+    texts = ["\n".join(stock[zlib.crc32(f"{d}:{k}".encode()) % 64] for k in range(d % 9)) for d in range(50)] + [None]
+    keys = [[x.strip(" \t\n\x0b\f\r").translate({c: c + 32 for c in range(65, 91)}) for x in (t or "").split("\n")] for t in texts]
+    first = {}
+    for doc_id, lines in enumerate(keys):
+        for key in lines:
+            first.setdefault(key, doc_id)
+    wanted = {
+        d: "\n".join(x for x, key in zip((t or "").split("\n"), lines) if len(key) < 10 or first[key] == d)
+        for d, (t, lines) in enumerate(zip(texts, keys))
+    }
+    docs = docs_of(spark, texts)
+    index = index_in_parts(docs, parts=3)
+    assert index.shards > LEAST_SHARDS and kept_texts(docs, index) == wanted
+    assert kept_texts(docs, add_documents(docs.where("doc_id < 20"), index)) == wanted
+
+
+def test_columns_of_any_name_stay_when_lines_go(spark):
+    line = "A line that both documents hold"
+    docs = spark.createDataFrame([(1, line, 5, 6, 7, 8), (2, line, 5, 6, 7, 8)], "key int, text string, _id int, dropped int, doc_id int, `a.b` int")
+    found = drop_shared_lines(docs, add_documents(docs, id_col="key"), id_col="key").orderBy("key")
+    assert found.columns == [*docs.columns, "lines"]
+    assert [tuple(r)[:6] for r in found.collect()] == [(1, line, 5, 6, 7, 8), (2, "", 5, 6, 7, 8)]
+
+
 def lines_with_one_fingerprint():
     """Two made-up lines that the smallest filter can't tell apart."""
     seen = {}

@@ -18,8 +18,6 @@ BUCKETS = 1 << 16
 TRUSTED = 20_000
 # Added to every bucket's count, as a share of the mean bucket.
 SMOOTHING = 0.1
-# Positions take the low bits of a window's sort key.
-_PLACE_BITS = 26
 
 
 def _hashed(text: str) -> Column:
@@ -37,7 +35,6 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Null and empty texts have no words and zeros throughout.
     """
-    place = (1 << _PLACE_BITS) - 1
     words = id_and_text(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     words = words.select("doc_id", "text", _hashed("text").alias("words"))
     lines = F.filter(F.split("text", "\n", -1), lambda line: F.translate(line, SPACE_CHARS, "") != "")
@@ -51,18 +48,19 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             "slice(transform(words, (h, i) -> xxhash64(h, get(words, i + 1), get(words, i + 2))), 1, greatest(0, size(words) - 2))"
         ).alias("windows"),
     )
-    # Equal windows become neighbours when sorted by hash, with their place in the low bits.
+    # Equal windows become neighbours when sorted by hash, with their place in as many low bits as the text's length needs.
+    place = "(shiftleft(1L, length(bin(size(windows)))) - 1)"
     sorted_windows = measured.select(
         "doc_id", "words", "n_words", "word_chars", "n_symbols", "windows",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr(
             f"IF(size(array_distinct(windows)) = size(windows), CAST(array() AS ARRAY<BIGINT>), "
-            f"sort_array(transform(windows, (h, i) -> (h & ~{place}L) | i)))"
+            f"sort_array(transform(windows, (h, i) -> (h & ~{place}) | i)))"
         ).alias("keys"),
     )
-    same = f"coalesce(windows[CAST(k & {place}L AS INT)] = windows[CAST(get(keys, i {{}} 1) & {place}L AS INT)], false)"
+    same = f"coalesce(windows[CAST(k & {place} AS INT)] = windows[CAST(get(keys, i {{}} 1) & {place} AS INT)], false)"
     repeated = sorted_windows.withColumn(
-        "places", F.expr(f"sort_array(transform(filter(keys, (k, i) -> {same.format('-')} OR {same.format('+')}), k -> k & {place}L))")
+        "places", F.expr(f"sort_array(transform(filter(keys, (k, i) -> {same.format('-')} OR {same.format('+')}), k -> k & {place}))")
     )
     covered = F.expr("aggregate(transform(places, (p, i) -> least(3L, coalesce(get(places, i + 1) - p, 3L))), 0L, (a, x) -> a + x)")
     return repeated.select(
@@ -70,14 +68,17 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
-def trusted_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def trusted_ratios(
+    docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_trusted: int = TRUSTED
+) -> DataFrame:
     """One row with ``ratios``, the log ratio of trusted to corpus probability for every n-gram bucket.
 
-    All documents count for the corpus; of the trusted ids, TRUSTED at most.
+    All documents count for the corpus; of the trusted ids, ``most_trusted``
+    at most.
     With no trusted document every ratio is near zero.
     """
     ids = trusted_ids.select(F.col(id_col).cast("long").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct()
-    ids = F.broadcast(ids.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED))
+    ids = F.broadcast(ids.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(most_trusted))
     words = id_and_text(docs, id_col, text_col).select("doc_id", _hashed("text").alias("words"))
     marked = words.join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
     grams = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"), F.explode(F.expr(f"transform(words, (h, i) -> {_ONE}) || transform(words, (h, i) -> {_TWO})")).alias("bucket"))
@@ -88,23 +89,24 @@ def trusted_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_i
         F.array_sort(F.collect_list(F.struct("bucket", F.coalesce("corpus", F.lit(0)).alias("corpus"), F.coalesce("trusted", F.lit(0)).alias("trusted")))).alias("t"),
         F.coalesce(F.sum("corpus"), F.lit(0)).alias("corpus"), F.coalesce(F.sum("trusted"), F.lit(0)).alias("trusted"),
     )
-    share = "ln((x.{0} + {1} * ({0} + 1) / {2}) / (({0} + 1) * (1 + {1})))"
+    share = "ln((x.{0} + {1}D * ({0} + 1) / {2}) / (({0} + 1) * (1 + {1}D)))"
     ratio = share.format("trusted", SMOOTHING, BUCKETS) + " - " + share.format("corpus", SMOOTHING, BUCKETS)
     return table.select(F.expr(f"transform(t, x -> CAST({ratio} AS FLOAT))").alias("ratios"))
 
 
 def judge_quality(
     docs: DataFrame, trusted_ids: DataFrame, least_words: int = 50, most_repeated: int = 50, least_score: float = -0.1,
-    id_col: str = "doc_id", text_col: str = "text",
+    id_col: str = "doc_id", text_col: str = "text", most_trusted: int = TRUSTED,
 ) -> DataFrame:
     """One row per document: the text measures, base_failed, score (mean log ratio) and kept.
 
     A document fails the base rules with fewer than ``least_words`` words, or
     when more than ``most_repeated`` in a hundred of its words lie in repeated
     three-word windows. Others are kept when their score reaches
-    ``least_score``. Texts without words score zero and fail the base rules.
+    ``least_score``. ``most_trusted`` bounds the trusted documents that are
+    counted; corpus counts and scores cover every document. Texts without words score zero and fail the base rules.
     """
-    ratios = trusted_ratios(docs, trusted_ids, id_col, text_col).scalar()
+    ratios = trusted_ratios(docs, trusted_ids, id_col, text_col, most_trusted).scalar()
     measures = text_measures(docs, id_col, text_col).select("*", ratios.alias("ratios"))
     total = F.expr(f"aggregate(transform(words, (h, i) -> ratios[{_ONE}] + ratios[{_TWO}]), 0D, (a, x) -> a + x)")
     scored = measures.withColumn("score", F.coalesce(total / F.nullif(2 * F.col("n_words"), F.lit(0)), F.lit(0.0)))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from termsight.llm import line_dedup, token_counts
@@ -18,7 +20,7 @@ from termsight.llm.line_dedup import LEAST_SHARDS, add_documents, delete_documen
 from termsight.llm.near_duplicates import links_between, near_duplicate_groups
 from termsight.llm.packing import pack_documents
 from termsight.llm.passages import remove_passages, repeated_passages
-from termsight.llm.quality import judge_quality
+from termsight.llm.quality import BUCKETS, SMOOTHING, judge_quality
 from termsight.llm.texts import load_tokenizer, shingle_set, tokenizer_path
 from termsight.llm.token_counts import count_tokens
 from termsight.llm.tool_calls import link_tool_calls
@@ -303,6 +305,30 @@ def test_quality_measures_equal_plain_counts(spark):
         assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_quality_scores_equal_plain_multinomials(spark):
+    texts = [prose(i, 25 * i) for i in range(8)] + ["one", "", None]
+    trusted, grams = {2, 5}, []
+
+    def hashed(data, seed=42):
+        return xxhash.xxh64_intdigest(data, seed=seed)
+
+    for text in texts:
+        words = [hashed(w.encode()).to_bytes(8, "little") for w in (text or "").split()]
+        pairs = [hashed(b, hashed(a)) if b else hashed(a) for a, b in zip(words, [*words[1:], None])]
+        grams.append([int.from_bytes(w, "little") % BUCKETS for w in words] + [p % BUCKETS for p in pairs])
+    corpus, good = Counter(g for doc in grams for g in doc), Counter(g for i in trusted for g in grams[i])
+
+    def log_share(counts, bucket):
+        return math.log((counts[bucket] + SMOOTHING * (counts.total() + 1) / BUCKETS) / ((counts.total() + 1) * (1 + SMOOTHING)))
+
+    ids = spark.createDataFrame([(i,) for i in trusted], "doc_id long")
+    for row in judge_quality(docs_of(spark, texts), ids).collect():
+        own = grams[row.doc_id]
+        score = sum(log_share(good, g) - log_share(corpus, g) for g in own) / max(1, len(own))
+        assert row.score == pytest.approx(score, abs=1e-5)
+        assert row.kept == (not row.base_failed and score >= -0.1)
+
+
 def test_licenses_tell_versions_apart(spark):
     notice = "This work is licensed under the GNU General Public License, version {}."
     docs = docs_of(spark, [f"{prose(1, 33)} {notice.format(2)}", f"{notice.format(3)}\n{prose(2, 50)}", f"{prose(3, 7)}\nreleased under the  MIT license", prose(4, 99)])

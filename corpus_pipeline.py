@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, root), where root is the folder of tables, and
 works on all documents that the one before it kept. All but the last return the
-columns of documents. Documents without an id are never taken for copies.
+columns of documents. Null and empty texts pass every stage and are packed as a
+lone end token. Documents without an id are never taken for copies. Rows with the
+same id count as one document: they stay or go together, with the same lines.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight.llm.decontamination import benchmark_matches
-from termsight.llm.line_dedup import add_documents, drop_shared_lines
+from termsight.llm.line_dedup import drop_shared_lines, index_in_parts
 from termsight.llm.near_duplicates import near_duplicate_groups
 from termsight.llm.packing import pack_documents
 from termsight.llm.queries import labelled_documents
@@ -28,7 +30,7 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without the lines that an earlier one has; n_chars follows the text."""
-    kept = drop_shared_lines(docs, add_documents(docs), report="_lines")
+    kept = drop_shared_lines(docs, index_in_parts(docs), report="_lines")
     changed = F.col("_lines.n_dropped") > 0
     return kept.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 

@@ -22,6 +22,13 @@ def test_spread_join_equals_a_plain_join(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, marks.join(offers, "offer").collect()))
 
 
+def test_spread_join_never_broadcasts_its_copies(spark, capsys):
+    marks, offers = (spark.range(100).withColumnRenamed("id", "offer") for _ in range(2))
+    spread_join(marks.withColumn("student", marks.offer), offers, "offer", by="student").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_changelog_state_survives_merges_and_replays(spark, scratch):
     schema = spark.createDataFrame([], "k long, v long").schema
     changes, merged = f"{scratch}/changes", None

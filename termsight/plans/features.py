@@ -323,14 +323,16 @@ def feature_table(parts: FeatureParts, keep_all: bool = False) -> DataFrame:
     ``keep_all`` the parts are left-joined to the course load instead and
     missing groups stay null. Several matching rows multiply; exact duplicate
     rows are then removed, so student and term is not a unique key.
+
+    Parts are merge-joined: their files are so well compressed that Spark would broadcast millions of rows.
     """
     how = "left" if keep_all else "inner"
     keys = ["student_id", "term_code"]
     courses = parts.courses.drop("plain_repeat_share")
     joined = courses if keep_all else courses.where(F.col("prior_drop_rate").isNotNull())
     for part in (parts.major_term_features, parts.gpa_history, parts.absence_at_week, parts.withdrawal_labels):
-        joined = joined.join(part, keys, how)
-    joined = joined.join(parts.demographics, "student_id", how)
+        joined = joined.join(part.hint("merge"), keys, how)
+    joined = joined.join(parts.demographics.hint("merge"), "student_id", how)
     return joined.select(*SNAPSHOT_COLUMNS).distinct()
 
 

@@ -86,7 +86,8 @@ def weekly_feature_tables(extracts: dict[str, DataFrame], weeks: Iterable[int],
     """The feature tables of several weeks in one plan, with ``week_number`` first.
 
     Only the absence rate depends on the week, so every other part is
-    computed once and joined to the absence rows of all requested weeks.
+    computed once and joined to the absence rows of all requested weeks, by
+    merge joins as in ``feature_table``.
     """
     weeks = sorted(set(weeks))
     parts = FT.feature_parts(extracts, params)
@@ -97,9 +98,9 @@ def weekly_feature_tables(extracts: dict[str, DataFrame], weeks: Iterable[int],
     )
     keys = ["student_id", "term_code"]
     joined = parts.courses.drop("plain_repeat_share").where(F.col("prior_drop_rate").isNotNull())
-    for part in (parts.major_term_features, parts.gpa_history):
-        joined = joined.join(part, keys)
-    joined = joined.join(absence, keys).join(parts.withdrawal_labels, keys).join(parts.demographics, "student_id")
+    for part in (parts.major_term_features, parts.gpa_history, absence, parts.withdrawal_labels):
+        joined = joined.join(part.hint("merge"), keys)
+    joined = joined.join(parts.demographics.hint("merge"), "student_id")
     return joined.select(WEEK_COLUMN, *SNAPSHOT_COLUMNS).distinct()
 
 

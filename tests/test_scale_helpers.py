@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from termsight.operators import spread_join
+from termsight.plans.features import feature_parts, feature_table
 from termsight.plans.profile import column_profile
+from termsight.plans.snapshots import weekly_feature_tables
+from termsight.sources.schemas import EXTRACT_SCHEMAS
 from termsight.sources.tables import SourceTables
 from termsight.streaming.changelog import changelog_writer, latest_rows, merge_changes
 
@@ -29,6 +33,19 @@ def test_spread_join_never_broadcasts_its_copies(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def _small_tables(spark, schemas):
+    """One small table per schema, which Spark would broadcast if nothing told it otherwise."""
+    cells = {name: [F.col("id").cast("string").try_cast(f.dataType).alias(f.name) for f in schema] for name, schema in schemas.items()}
+    return {name: spark.range(5).select(*columns) for name, columns in cells.items()}
+
+
+@pytest.mark.parametrize("build", [lambda x: feature_table(feature_parts(x)), lambda x: weekly_feature_tables(x, [3, 4])])
+def test_feature_tables_broadcast_no_part(spark, capsys, build):
+    build(_small_tables(spark, EXTRACT_SCHEMAS)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 5 and "Broadcast" not in plan
+
+
 def test_changelog_state_survives_merges_and_replays(spark, scratch):
     schema = spark.createDataFrame([], "k long, v long").schema
     changes, merged = f"{scratch}/changes", None

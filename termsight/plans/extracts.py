@@ -128,7 +128,8 @@ def student_cohort(src: SourceTables, params: RunParams = DEFAULT_PARAMS) -> Dat
 
     Inner joins: a student without a demographics row, or whose ethnic origin
     is null or not in the glossary, is left out. Two differing demographics
-    rows, or two uids of one id, can give a student several rows.
+    rows, or two uids of one id, can give a student several rows. Tables of
+    all students are merge-joined, since small files can hold too many rows to broadcast.
     """
     glossary = src.lookup("glossary").select(
         F.col("glossary_id").alias("ethnic_origin_id"), F.col("display_text").alias("ethnicity")
@@ -136,8 +137,8 @@ def student_cohort(src: SourceTables, params: RunParams = DEFAULT_PARAMS) -> Dat
     demo = src.student_demographics.select("student_uid", "gender", "is_hispanic", "ethnic_origin_id")
     return (
         _cohort_uids(src, params)
-        .join(_student_ids(src), "student_uid")
-        .join(demo, "student_uid")
+        .join(_student_ids(src).hint("merge"), "student_uid")
+        .join(demo.hint("merge"), "student_uid")
         .join(glossary, "ethnic_origin_id")
         .select("student_id", "ethnicity", "gender", "is_hispanic")
         .distinct()

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from termsight.operators import spread_join
+from termsight.plans.extracts import student_cohort
 from termsight.plans.features import feature_parts, feature_table
 from termsight.plans.profile import column_profile
 from termsight.plans.snapshots import weekly_feature_tables
-from termsight.sources.schemas import EXTRACT_SCHEMAS
+from termsight.sources.schemas import EXTRACT_SCHEMAS, SOURCE_SCHEMAS
 from termsight.sources.tables import SourceTables
 from termsight.streaming.changelog import changelog_writer, latest_rows, merge_changes
 
@@ -46,6 +47,13 @@ def test_feature_tables_broadcast_no_part(spark, capsys, build):
     assert plan.count("SortMergeJoin") == 5 and "Broadcast" not in plan
 
 
+def test_cohort_broadcasts_only_fixed_lookups(spark, capsys):
+    student_cohort(SourceTables(spark, frames=_small_tables(spark, SOURCE_SCHEMAS))).explain()
+    plan = capsys.readouterr().out
+    # The calendar and the glossary are broadcast; students and their demographics are merged.
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 2
+
+
 def test_changelog_state_survives_merges_and_replays(spark, scratch):
     schema = spark.createDataFrame([], "k long, v long").schema
     changes, merged = f"{scratch}/changes", None

@@ -2,9 +2,10 @@
 
 Every extract is a lazy DataFrame over the raw tables for one ``as_of`` date.
 Fixed lookups (calendar, glossary, majors) are broadcast after a size check;
-everything keyed by student is left to shuffle joins, which AQE may turn into
-broadcasts at run time. Rows are aggregated before they are shuffled wherever
-the result allows, so a hot offering or student collapses map-side.
+tables that grow with the number of students are merge-joined, since their
+files compress so well that Spark would broadcast millions of rows. Rows are
+aggregated before they are shuffled wherever the result allows, so a hot
+offering or student collapses map-side.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ def regular_terms(src: SourceTables, fall_spring_only: bool = False) -> DataFram
 
 
 def _student_ids(src: SourceTables) -> DataFrame:
-    return src.student.select("student_uid", "student_id")
+    return src.student.select("student_uid", "student_id").hint("merge")
 
 
 # ---------------------------------------------------------------------------
@@ -128,8 +129,7 @@ def student_cohort(src: SourceTables, params: RunParams = DEFAULT_PARAMS) -> Dat
 
     Inner joins: a student without a demographics row, or whose ethnic origin
     is null or not in the glossary, is left out. Two differing demographics
-    rows, or two uids of one id, can give a student several rows. Tables of
-    all students are merge-joined, since small files can hold too many rows to broadcast.
+    rows, or two uids of one id, can give a student several rows.
     """
     glossary = src.lookup("glossary").select(
         F.col("glossary_id").alias("ethnic_origin_id"), F.col("display_text").alias("ethnicity")
@@ -137,7 +137,7 @@ def student_cohort(src: SourceTables, params: RunParams = DEFAULT_PARAMS) -> Dat
     demo = src.student_demographics.select("student_uid", "gender", "is_hispanic", "ethnic_origin_id")
     return (
         _cohort_uids(src, params)
-        .join(_student_ids(src).hint("merge"), "student_uid")
+        .join(_student_ids(src), "student_uid")
         .join(demo.hint("merge"), "student_uid")
         .join(glossary, "ethnic_origin_id")
         .select("student_id", "ethnicity", "gender", "is_hispanic")
@@ -242,10 +242,10 @@ def course_history(src: SourceTables, params: RunParams = DEFAULT_PARAMS, cohort
         src.enrollment.select("student_uid", "term_id", "offer_id", "grade")
         .join(offering, "offer_id")
         .join(terms, "term_id")
-        .join(status.join(load, "load_status_id"), ["student_uid", "term_id"])
-        .join(students, "student_uid")
+        .join(status.join(load, "load_status_id").hint("merge"), ["student_uid", "term_id"])
+        .join(students.hint("merge"), "student_uid")
     )
-    rows = restrict_to(rows, cohort, "student_id")
+    rows = restrict_to(rows, cohort.hint("merge"), "student_id")
     return rows.select(
         "term_name",
         "term_code",
@@ -286,11 +286,11 @@ def major_history(src: SourceTables, params: RunParams = DEFAULT_PARAMS, cohort:
     rows = (
         src.student_status.select("status_id", "student_uid", "term_id")
         .join(terms, "term_id")
-        .join(src.student_program.select("status_id", "major_id"), "status_id")
+        .join(src.student_program.select("status_id", "major_id").hint("merge"), "status_id")
         .join(majors, "major_id")
         .join(_student_ids(src), "student_uid")
     )
-    rows = restrict_to(rows.select("student_id", "term_code", "major"), cohort, "student_id")
+    rows = restrict_to(rows.select("student_id", "term_code", "major"), cohort.hint("merge"), "student_id")
     with_prev = previous_value(
         rows, "student_id", [F.col("term_code"), F.col("major")], "major", "last_major", default=F.col("major")
     )
@@ -324,16 +324,16 @@ def offering_dates(src: SourceTables) -> DataFrame:
 def _marks(src: SourceTables, attendance: DataFrame, cohort: DataFrame) -> DataFrame:
     offering = offering_dates(src)
     terms = regular_terms(src).select("term_id", "term_code")
-    rows = (
+    students = restrict_to(_student_ids(src), cohort.hint("merge"), "student_id")
+    return (
         attendance.select("student_uid", "offer_id", "term_id", "attendance_date", "comment")
         .join(offering, "offer_id")
         .where(F.col("attendance_date").between(F.col("_start"), F.col("_end")))
         .join(terms, "term_id")
-        .join(_student_ids(src), "student_uid")
+        .join(students.hint("merge"), "student_uid")
         .withColumn("week_number", week_number(F.col("_start"), F.col("attendance_date")))
         .withColumn("is_absent", is_absent("comment"))
     )
-    return restrict_to(rows, cohort, "student_id")
 
 
 def attendance_history(src: SourceTables, params: RunParams = DEFAULT_PARAMS, cohort: DataFrame | None = None) -> DataFrame:
@@ -389,7 +389,7 @@ def attendance_as_known(src: SourceTables, params: RunParams = DEFAULT_PARAMS, c
     )
     counted = ("absent", "marks", "known_absent", "known_marks")
     weekly = counts.select("student_uid", "term_code", F.inline(sides)).join(_student_ids(src), "student_uid")
-    weekly = restrict_to(weekly, cohort, "student_id").groupBy("student_id", "term_code", "week_number").agg(
+    weekly = restrict_to(weekly, cohort.hint("merge"), "student_id").groupBy("student_id", "term_code", "week_number").agg(
         *(F.sum(c).alias(c) for c in counted)
     )
     so_far = Window.partitionBy("student_id", "term_code").orderBy("week_number")
@@ -407,7 +407,7 @@ def attendance_as_known(src: SourceTables, params: RunParams = DEFAULT_PARAMS, c
 
 def running_absence(weekly_uid: DataFrame, src: SourceTables, cohort: DataFrame) -> DataFrame:
     """Turn per-uid weekly counts (``absent``, ``marks``) into running absence rates per student id."""
-    weekly = restrict_to(weekly_uid.join(_student_ids(src), "student_uid"), cohort, "student_id")
+    weekly = restrict_to(weekly_uid.join(_student_ids(src), "student_uid"), cohort.hint("merge"), "student_id")
     weekly = weekly.groupBy("student_id", "term_code", "week_number").agg(
         F.sum("absent").alias("absent"), F.sum("marks").alias("marks")
     )
@@ -437,7 +437,7 @@ def gpa_history(
         .join(terms, "term_id")
         .join(_student_ids(src), "student_uid")
     )
-    rows = restrict_to(rows.select("student_id", "term_code", "cum_gpa"), cohort, "student_id")
+    rows = restrict_to(rows.select("student_id", "term_code", "cum_gpa"), cohort.hint("merge"), "student_id")
     w = Window.partitionBy("student_id").orderBy(F.col("term_code"), F.col("cum_gpa").asc_nulls_first())
     out = rows.select("student_id", "term_code", F.lag("cum_gpa", 1, 0.0).over(w).alias("last_cum_gpa"))
     return out.orderBy("student_id", "term_code") if ordered else out

@@ -4,7 +4,9 @@ histograms, frequent values, correlations and a preview.
 Column statistics run on a long (column, value) form grouped by column, so
 the columns are profiled in parallel and every aggregate is partial
 (map-side) except the exact quantiles. ``approx_quantiles`` is the variant
-for tables too large for exact ones.
+for tables too large for exact ones. Results are merge-joined, and a number per
+column is looked up in a scalar subquery: a broadcast of even a few rows takes
+a whole memory page (up to 64 MB) on Spark's driver and on every executor.
 """
 
 from __future__ import annotations
@@ -109,6 +111,12 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def _of_column(rows: DataFrame, value: Column) -> Column:
+    """The ``value`` that ``rows``, a table of one row per ``column_name``, holds for the current row's column."""
+    by_name = F.map_from_entries(F.collect_list(F.struct("column_name", value.alias("value"))))
+    return rows.agg(by_name).scalar()[F.col("column_name")]
+
+
 def interpolated_quantiles(long: DataFrame, probs: Sequence[float] = QUANTILES) -> DataFrame:
     """Exact quantiles per ``column_name`` of a long (column_name, value) table, without sorting a column in one task.
 
@@ -119,7 +127,7 @@ def interpolated_quantiles(long: DataFrame, probs: Sequence[float] = QUANTILES)
     """
     counted = sums_before(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")), ["column_name"], "value", ["n"])
     sizes = counted.groupBy("column_name").agg(F.sum("n").alias("_n"))
-    ranked = counted.join(F.broadcast(sizes), "column_name")  # one row per column
+    ranked = counted.withColumn("_n", _of_column(sizes, F.col("_n")))
 
     def at(rank: Column) -> Column:
         return F.max(F.when((F.col("n_before") <= rank) & (rank < F.col("n_before") + F.col("n")), F.col("value")))
@@ -142,10 +150,9 @@ def column_profile(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, exac
     and kurtosis below 4 values, and both are null for a constant column.
     """
     long = long_values(df, columns)
-    # One row per profiled column, so the powers of ten are small enough to broadcast.
     most = long.groupBy("column_name").agg(F.max(F.abs("value")).alias("_most"))
     power = F.when(F.col("_most") > 0, F.pow(F.lit(10.0), F.floor(F.log10("_most")))).otherwise(1.0)
-    scaled = long.join(F.broadcast(most.select("column_name", power.alias("_power"))), "column_name")
+    scaled = long.withColumn("_power", _of_column(most, power))
     share = (F.col("value") / F.col("_power")).try_cast(MEAN_TYPE)
     n = F.count(F.lit(1))
     moments = [
@@ -163,7 +170,7 @@ def column_profile(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, exac
         F.kurtosis("value").alias("_g2"),
     ]
     if exact_quantiles:
-        stats = scaled.groupBy("column_name").agg(*moments).join(interpolated_quantiles(long), "column_name", "left")
+        stats = scaled.groupBy("column_name").agg(*moments).join(interpolated_quantiles(long).hint("merge"), "column_name", "left")
     else:
         stats = scaled.groupBy("column_name").agg(
             *moments, F.percentile_approx("value", list(QUANTILES), 10000).alias("_q")
@@ -178,8 +185,7 @@ def column_profile(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, exac
     order = {c: i for i, c in enumerate(columns)}
     names = df.sparkSession.createDataFrame(list(order.items()), "column_name string, _order int")
     return (
-        F.broadcast(names)
-        .join(stats, "column_name", "left")
+        names.join(stats.hint("merge"), "column_name", "left")
         .select(
             "column_name",
             F.coalesce("value_count", F.lit(0)).cast("long").alias("value_count"),
@@ -211,8 +217,7 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, ac
     )
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _order int")
     return (
-        F.broadcast(names)
-        .join(sketches, "column_name", "left")
+        names.join(sketches.hint("merge"), "column_name", "left")
         .select("column_name", *[F.col("_q")[i].alias(name) for i, name in enumerate(QUANTILE_NAMES)], "_order")
         .orderBy("_order")
         .drop("_order")
@@ -228,10 +233,9 @@ def numeric_histograms(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS,
     """
     long = long_values(df, columns)
     bounds = long.groupBy("column_name").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    # One row per profiled column, so the bounds are small enough to broadcast.
-    bounds = F.broadcast(bounds)
     width = F.col("_hi") - F.col("_lo")
-    binned = long.join(bounds, "column_name").select(
+    within = long.withColumn("_bounds", _of_column(bounds, F.struct("_lo", "_hi")))
+    binned = within.select("column_name", "value", "_bounds.*").select(
         "column_name",
         F.when(width == 0, F.lit(1))
         .when(F.col("value") >= F.col("_hi"), F.lit(bins))
@@ -248,7 +252,7 @@ def numeric_histograms(df: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS,
     )
     low = F.when(width == 0, F.col("_lo")).otherwise(F.col("_lo") + width * (F.col("bin") - 1) / F.lit(bins))
     high = F.when(width == 0, F.col("_hi")).otherwise(F.col("_lo") + width * F.col("bin") / F.lit(bins))
-    return grid.join(counts, ["column_name", "bin"], "left").select(
+    return grid.join(counts.hint("merge"), ["column_name", "bin"], "left").select(
         "column_name",
         "bin",
         low.alias("bin_low"),
@@ -336,7 +340,7 @@ def correlations(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) ->
     ranks, ranked = _average_ranks(counted), counted
     for side in ("x", "y"):
         of_side = ranks.where(F.col("_side") == side).select("_pair", F.col("_value").alias(side), F.col("_rank").alias(f"_rank{side}"))
-        ranked = ranked.join(of_side, ["_pair", side])
+        ranked = ranked.join(of_side.hint("merge"), ["_pair", side])
     # Average ranks of n rows always have the mean (n + 1) / 2, so plain weighted sums give their correlation.
     n, x, y = F.col("_n"), F.col("_rankx"), F.col("_ranky")
     sums = ranked.groupBy("_pair").agg(
@@ -354,8 +358,7 @@ def correlations(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) ->
         "method string, _pair int, column_a string, column_b string, _order int",
     )
     return (
-        F.broadcast(grid)
-        .join(pearson.unionByName(spearman), ["method", "_pair"], "left")
+        grid.join(pearson.unionByName(spearman).hint("merge"), ["method", "_pair"], "left")
         .orderBy("_order", "_pair")
         .select("method", "column_a", "column_b", "correlation")
     )

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from termsight.operators import spread_join
-from termsight.plans.extracts import student_cohort
+from termsight.plans import extracts as X
+from termsight.plans import profile as PR
 from termsight.plans.features import feature_parts, feature_table
-from termsight.plans.profile import column_profile
 from termsight.plans.snapshots import weekly_feature_tables
-from termsight.sources.schemas import EXTRACT_SCHEMAS, SOURCE_SCHEMAS
+from termsight.sources.schemas import EXTRACT_SCHEMAS, SNAPSHOT_SCHEMA, SOURCE_SCHEMAS
 from termsight.sources.tables import SourceTables
 from termsight.streaming.changelog import changelog_writer, latest_rows, merge_changes
 
@@ -48,12 +48,29 @@ def test_feature_tables_broadcast_no_part(spark, capsys, build):
 
 
 def test_cohort_broadcasts_only_fixed_lookups(spark, capsys):
-    student_cohort(SourceTables(spark, frames=_small_tables(spark, SOURCE_SCHEMAS))).explain()
+    X.student_cohort(SourceTables(spark, frames=_small_tables(spark, SOURCE_SCHEMAS))).explain()
     plan = capsys.readouterr().out
     # The calendar and the glossary are broadcast; students and their demographics are merged.
     assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 2
 
 
+@pytest.mark.parametrize("extract, lookups", [
+    (X.withdrawal_labels, 1), (X.attendance_history, 2), (X.major_history, 2), (X.course_history, 3), (X.gpa_history, 1),
+])
+def test_extracts_broadcast_only_fixed_lookups(spark, capsys, extract, lookups):
+    frames = _small_tables(spark, SOURCE_SCHEMAS)
+    cohort = {} if extract is X.withdrawal_labels else {"cohort": frames["student"].select("student_id")}
+    extract(SourceTables(spark, frames=frames), **cohort).explain()
+    assert capsys.readouterr().out.count("BroadcastHashJoin") == lookups
+
+
+@pytest.mark.parametrize("part", PR.REPORT_PARTS.values(), ids=PR.REPORT_PARTS)
+def test_report_parts_broadcast_nothing(spark, capsys, part):
+    snapshot = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    part(spark.range(5).join(snapshot, F.lit(False), "left").select(*snapshot.columns)).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_changelog_state_survives_merges_and_replays(spark, scratch):
     schema = spark.createDataFrame([], "k long, v long").schema
     changes, merged = f"{scratch}/changes", None
@@ -75,4 +92,4 @@ def test_changelog_state_survives_merges_and_replays(spark, scratch):
 ])
 def test_profile_mean_covers_all_doubles(spark, values, mean):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    assert column_profile(df, ["x"]).first()["mean"] == (None if mean is None else pytest.approx(mean, rel=1e-12))
+    assert PR.column_profile(df, ["x"]).first()["mean"] == (None if mean is None else pytest.approx(mean, rel=1e-12))
